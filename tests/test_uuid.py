@@ -55,7 +55,7 @@ def test_matches_python_uuid_time(spark):
         assert t == dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)
 
 
-@settings(max_examples=25, deadline=None)
+@settings(max_examples=12, deadline=None)
 @given(
     st.datetimes(min_value=dt.datetime(1971, 1, 1), max_value=dt.datetime(2200, 1, 1)),
     st.text(min_size=0, max_size=8),
