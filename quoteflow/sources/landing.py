@@ -10,6 +10,10 @@ from quoteflow.functions.payload import utf8_text
 from quoteflow.operators.landing import CANDIDATE_GLOB
 
 
+# Columns of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
 def _shape(df: DataFrame) -> DataFrame:
     return df.select(
         "path",
@@ -37,7 +41,7 @@ def stream_landing(
     """New files under ``path`` as a stream; each file is read once across restarts (the source's
     log lives in the query checkpoint).  With ``candidates_only`` the source lists only names that
     can be snapshots, so skipped files are never opened."""
-    r = spark.readStream.format("binaryFile")
+    r = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     if candidates_only:
         r = r.option("pathGlobFilter", CANDIDATE_GLOB)
     if max_files_per_trigger:

@@ -46,15 +46,16 @@ def stream_messages(
     dump_path: str | None = None,
     max_offsets_per_trigger: int | None = None,
     max_files_per_trigger: int | None = None,
-    dedupe_delay: str = "1 day",
+    dedupe_delay: str | None = None,
     extra_options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Subscribe to ``topic`` from the earliest offset, as a streaming DataFrame.
 
     With ``bootstrap_servers`` this is Spark's Kafka source (``subscribe``, ``startingOffsets =
     earliest``, ``maxOffsetsPerTrigger`` as given).  With ``dump_path`` the records come from a
-    Parquet dump read as a file stream; records repeated by overlapping exports are dropped with
-    state bounded by a watermark on the broker time (copies share it).
+    Parquet dump read as a file stream.  A dump made of overlapping exports repeats records; with
+    ``dedupe_delay`` such copies are dropped with state bounded by a watermark on the broker time
+    (copies share it), which also drops records arriving later than the delay.
     """
     if bootstrap_servers:
         reader = (
@@ -74,4 +75,6 @@ def stream_messages(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.load(dump_path).where(F.col("topic") == F.lit(topic))
+    if dedupe_delay is None:
+        return stream
     return stream.withWatermark("timestamp", dedupe_delay).dropDuplicates(MESSAGE_ID + ["timestamp"])

@@ -35,12 +35,18 @@ def latest_quote_stream(quotes: DataFrame) -> DataFrame:
     )
 
 
-def hourly_ohlc_stream(quotes: DataFrame, delay: str = "2 hours") -> DataFrame:
-    """Hourly bars per symbol, for append mode: each hour is written once the watermark closes it."""
+def hourly_ohlc_stream(quotes: DataFrame, delay: str | None = None) -> DataFrame:
+    """Hourly bars per symbol, for append mode: each hour is written once the watermark closes it.
+
+    ``quotes`` from :func:`dedupe_stream` already carry a watermark on ``event_time``; give
+    ``delay`` only for an input without one.  Quotes later than the watermark are dropped (the
+    late-quote report lists them).
+    """
     rows = quotes.where(F.col("symbol").isNotNull() & F.col("price").isNotNull())
+    if delay is not None:
+        rows = rows.withWatermark("event_time", delay)
     return (
-        rows.withWatermark("event_time", delay)
-        .groupBy("symbol", F.window("event_time", "1 hour").alias("w"))
+        rows.groupBy("symbol", F.window("event_time", "1 hour").alias("w"))
         .agg(*ohlc_window_aggregates())
         .select("symbol", F.col("w.start").alias("hour_start"), "open", "high", "low", "close", "quotes")
     )
