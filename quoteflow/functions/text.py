@@ -37,27 +37,38 @@ def is_padded(c: Column) -> Column:
     return c.isNotNull() & ~c.rlike(_BLANK) & c.rlike(_PADDED)
 
 
+def rank_from_trimmed(t: Column) -> Column:
+    """Integer rank of already trimmed text: only digits, else NULL."""
+    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
+
+
 def parse_rank(c: Column) -> Column:
     """Integer rank when the trimmed text is only digits, else NULL."""
-    t = trim_ws(c)
-    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
+    return rank_from_trimmed(trim_ws(c))
 
 
-def _money_digits(c: Column) -> Column:
+def money_digits(c: Column) -> Column:
     """Trimmed money text without one leading '$', the spaces after it, and all commas."""
     t = trim_ws(c)
     t = F.regexp_replace(t, r"^\$ *", "")
     return F.regexp_replace(t, ",", "")
 
 
+_money_digits = money_digits
+
+
 _NUMBER = r"^(?=[0-9]*\.?[0-9]*$)(?=.*[0-9]).+$"
 
 
+def money_from_digits(t: Column, dtype=MONEY_TYPE) -> Column:
+    """Decimal of money text already reduced by :func:`money_digits`; no suffix allowed."""
+    return F.when(t.rlike(_NUMBER), t.try_cast(dtype))
+
+
 def parse_money(c: Column, dtype=MONEY_TYPE) -> Column:
     """Exact decimal of a money text such as ``$13,879,561,515``; NULL unless digits with at most
     one decimal point remain.  No suffix is allowed."""
-    t = _money_digits(c)
-    return F.when(t.rlike(_NUMBER), t.try_cast(dtype))
+    return money_from_digits(money_digits(c), dtype)
 
 
 def parse_price(c: Column) -> Column:
@@ -71,7 +82,11 @@ def parse_market_cap(c: Column) -> Column:
     The suffix is rewritten as a decimal exponent before the cast, so no multiplication (and no
     loss of scale) happens.
     """
-    t = _money_digits(c)
+    return cap_from_digits(money_digits(c))
+
+
+def cap_from_digits(t: Column) -> Column:
+    """Market cap of money text already reduced by :func:`money_digits`."""
     suffix = F.regexp_extract(t, r"[KMBT]$", 0)
     body = F.regexp_replace(t, r"[KMBT]$", "")
     exponent = (
@@ -86,7 +101,11 @@ def parse_market_cap(c: Column) -> Column:
 
 def parse_percent(c: Column) -> Column:
     """Signed percent change as ``decimal(12,4)``, rounded half up; NULL for anything else."""
-    t = trim_ws(c)
+    return percent_from_trimmed(trim_ws(c))
+
+
+def percent_from_trimmed(t: Column) -> Column:
+    """Percent change of already trimmed text."""
     return F.when(t.rlike(r"^[+-]?(?=\.?[0-9])[0-9]*\.?[0-9]*$"), t.try_cast(PERCENT_TYPE))
 
 

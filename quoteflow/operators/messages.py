@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from quoteflow.functions import text as tx
 from quoteflow.functions.payload import json_text_kind, parse_payload, utf8_text
-from quoteflow.functions.uuid import quote_id, uuid_node, uuid_timestamp
-from quoteflow.schema import QUOTE_FIELDS
+from quoteflow.functions.uuid import GREGORIAN_OFFSET_TICKS, quote_id, uuid_hex, uuid_ticks, uuid_timestamp
+from quoteflow.schema import PRICE_TYPE, QUOTE_FIELDS
 
 
 def decode_message(messages: DataFrame) -> DataFrame:
@@ -92,6 +92,44 @@ def typed_columns() -> dict[str, F.Column]:
     }
 
 
+def _typed(parsed: DataFrame, keep: list[str]) -> DataFrame:
+    """Typed values in two projections: the cleaned texts first, then the parses of them.
+
+    Spark keeps the projections apart because the cleaned texts are used several times, so each
+    regular expression runs once per field instead of once per use.
+    """
+    q = F.col("q")
+    clean = parsed.select(
+        *keep,
+        tx.trim_ws(q.getField("Symbol")).alias("symbol"),
+        tx.trim_ws(q.getField("Name")).alias("name"),
+        tx.trim_ws(q.getField("Rank")).alias("_rank"),
+        tx.money_digits(q.getField("Price")).alias("_price"),
+        tx.money_digits(q.getField("Market Cap")).alias("_cap"),
+        tx.money_digits(q.getField("Volume")).alias("_volume"),
+        tx.trim_ws(q.getField("Change (1h)")).alias("_c1"),
+        tx.trim_ws(q.getField("Change (24h)")).alias("_c24"),
+        tx.trim_ws(q.getField("Change (7d)")).alias("_c7"),
+        uuid_hex(q.getField("uuid")).alias("_uh"),
+    )
+    ticks = uuid_ticks(F.col("_uh")) - F.lit(GREGORIAN_OFFSET_TICKS)
+    micros = F.floor(ticks.cast("decimal(20,0)") / F.lit(10)).cast("bigint")
+    return clean.select(
+        *keep,
+        "symbol",
+        "name",
+        tx.rank_from_trimmed(F.col("_rank")).alias("rank"),
+        tx.money_from_digits(F.col("_price"), PRICE_TYPE).alias("price"),
+        tx.cap_from_digits(F.col("_cap")).alias("market_cap"),
+        tx.money_from_digits(F.col("_volume")).alias("volume"),
+        tx.percent_from_trimmed(F.col("_c1")).alias("change_1h"),
+        tx.percent_from_trimmed(F.col("_c24")).alias("change_24h"),
+        tx.percent_from_trimmed(F.col("_c7")).alias("change_7d"),
+        F.timestamp_micros(micros).alias("event_time"),
+        F.lower(F.col("_uh")).alias("quote_id"),
+    )
+
+
 TYPED_VALUES = [
     "symbol",
     "name",
@@ -108,8 +146,7 @@ TYPED_VALUES = [
 
 def typed_quote_rows(messages: DataFrame) -> DataFrame:
     """Every message with its typed quote values, id columns and broker time."""
-    parsed = with_payload(messages)
-    return parsed.select("topic", "partition", "offset", "timestamp", *[c.alias(n) for n, c in typed_columns().items()])
+    return _typed(with_payload(messages), ["topic", "partition", "offset", "timestamp"])
 
 
 def typed_quotes(messages: DataFrame) -> DataFrame:

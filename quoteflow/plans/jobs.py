@@ -50,7 +50,7 @@ def landing_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def pages(spark: SparkSession, folder: str) -> DataFrame:
     """Stored pages, one per (crawl_id, page_no)."""
-    return pg.distinct_pages(read_table(spark, folder, "quote_pages"))
+    return pg.distinct_pages(read_table(spark, folder, "quote_pages", ["crawl_id", "page_no"]))
 
 
 def history(spark: SparkSession, folder: str) -> DataFrame:

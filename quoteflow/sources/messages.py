@@ -21,7 +21,10 @@ def read_message_dump(spark: SparkSession, path: str, topic: str = DEFAULT_TOPIC
 
     The topic predicate is pushed to the Parquet scan.
     """
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(path).where(F.col("topic") == F.lit(topic))
+    from quoteflow.sources.tables import spread
+
+    scan = spark.read.schema(MESSAGE_SCHEMA).parquet(path).where(F.col("topic") == F.lit(topic))
+    return spread(scan, MESSAGE_ID)
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
