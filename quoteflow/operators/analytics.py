@@ -154,7 +154,8 @@ def stable_peg_deviation(q: DataFrame, low: str = "0.98", high: str = "1.02") ->
     rows = _with_symbol(q).where(F.col("price").isNotNull())
     med = lower_median(rows, ["symbol"], "price")
     pegged = med.where(F.col("median").between(F.lit(low).cast("decimal(38,12)"), F.lit(high).cast("decimal(38,12)"))).select("symbol")
-    dev = F.abs(F.col("price") - F.lit(1)).cast("decimal(38,12)")
+    # decimal(37,12) operands keep all twelve fraction digits in the difference.
+    dev = F.abs(F.col("price").cast("decimal(37,12)") - F.lit(1).cast("decimal(37,12)")).cast("decimal(38,12)")
     return (
         rows.join(pegged, "symbol", "left_semi")
         .groupBy("symbol", utc_day(F.col("event_time")).alias("day"))
@@ -355,5 +356,8 @@ def return_correlation(ohlc: DataFrame, min_hours: int = 24) -> DataFrame:
     vx = n * sxx - sx * sx
     vy = n * syy - sy * sy
     cov = n * sxy - sx * sy
-    corr = F.when((vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
+    # A side whose returns are all equal has zero variance; the sums carry rounding error, so
+    # "zero" is judged relative to the size of the sums.
+    eps = F.lit(1e-12)
+    corr = F.when((vx > eps * n * sxx) & (vy > eps * n * syy), cov / F.sqrt(vx * vy))
     return sums.select("symbol_a", "symbol_b", corr.alias("corr"), n.alias("hours"))
