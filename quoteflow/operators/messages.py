@@ -151,7 +151,7 @@ def typed_quote_rows(messages: DataFrame) -> DataFrame:
 
 def typed_quotes(messages: DataFrame) -> DataFrame:
     """Numeric view of every message: rank, money with suffixes expanded, percents, event time."""
-    return typed_quote_rows(messages).select("partition", "offset", *TYPED_VALUES)
+    return typed_quote_rows(messages).select("partition", "offset", *[c for c in TYPED_VALUES if c != "name"])
 
 
 def dedupe_resent(typed_rows: DataFrame) -> DataFrame:
