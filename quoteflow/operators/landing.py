@@ -41,6 +41,15 @@ CANDIDATE_GLOB = (
 )
 
 
+# DuckDB statement over the `snapshot_files` listing: which files are snapshot candidates by name.
+FILE_NAME_FILTER_SQL = """
+SELECT path,
+       regexp_extract(path, '[^/]*$') AS name,
+       (regexp_extract(path, '[^/]*$') LIKE '%.json' AND regexp_extract(path, '[^/]*$') <> 'output.json') AS candidate
+FROM snapshot_files
+"""
+
+
 def file_name_filter(files: DataFrame) -> DataFrame:
     """Each file with its name and whether it is a snapshot candidate."""
     name = file_name(F.col("path"))

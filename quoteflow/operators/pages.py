@@ -160,6 +160,14 @@ def crawl_chain(pages: DataFrame, links: DataFrame, checkpoint_every: int = 8) -
     return out
 
 
+# DuckDB statement over `quote_pages`: each page's snapshot name from its first fetch, in UTC.
+SNAPSHOT_LABEL_SQL = """
+SELECT crawl_id, page_no, strftime(min(fetched_at) AT TIME ZONE 'UTC', '%Y%m%d_%H%M%S') AS label
+FROM quote_pages
+GROUP BY crawl_id, page_no
+"""
+
+
 def snapshot_labels(pages: DataFrame, zone: str = "UTC") -> DataFrame:
     """Name of each page's snapshot: fetch time in ``zone`` as ``yyyyMMdd_HHmmss``."""
     return pages.select("crawl_id", "page_no", format_in_zone(F.col("fetched_at"), "yyyyMMdd_HHmmss", zone).alias("label"))

@@ -364,31 +364,38 @@ def crawl_extract_report(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- lake and catalog
 
 
-def lake_ingest(spark: SparkSession, folder: str) -> str:
+def _write_lake(spark: SparkSession, folder: str) -> str:
     """Write the lake from the topic dump into a new work folder; returns its path."""
     path = work_folder(spark, "lake")
     lk.write_lake(lk.lake_rows(messages(spark, folder)), path)
     return path
 
 
+def lake_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the lake from the topic dump and read it back with the explicit schema."""
+    from quoteflow.schema import LAKE_SCHEMA
+
+    return spark.read.schema(LAKE_SCHEMA).json(_write_lake(spark, folder))
+
+
 def console_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned quote rows that the console preview prints, as a batch."""
     return lk.lake_rows(messages(spark, folder))
 
 
 def lake_catalog_sql(spark: SparkSession, folder: str, table: str = "quote_lake") -> DataFrame:
-    path = lake_ingest(spark, folder)
+    path = _write_lake(spark, folder)
     name = f"{table}_{path.rsplit('-', 1)[-1]}"
     lk.register_lake_table(spark, name, path)
     return lk.daily_arrivals(spark, name)
 
 
 def infer_lake_schema(spark: SparkSession, folder: str) -> DataFrame:
-    return lk.infer_lake_schema(spark, lake_ingest(spark, folder))
+    return lk.infer_lake_schema(spark, _write_lake(spark, folder))
 
 
 def register_lake_table(spark: SparkSession, folder: str, table: str = "quote_lake") -> DataFrame:
-    path = lake_ingest(spark, folder)
+    path = _write_lake(spark, folder)
     name = f"{table}_{path.rsplit('-', 1)[-1]}"
     lk.register_lake_table(spark, name, path)
     return lk.register_lake_table(spark, name, path)
