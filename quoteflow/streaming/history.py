@@ -37,7 +37,7 @@ def _delete_batch(spark: SparkSession, url: str, table: str, batch_id: int, prop
             found = found or rs.next()
             rs.close()
         if found:
-            stmt = conn.prepareStatement(f"DELETE FROM {table} WHERE batch_id = ?")
+            stmt = conn.prepareStatement(f'DELETE FROM {table} WHERE "batch_id" = ?')
             stmt.setLong(1, batch_id)
             stmt.executeUpdate()
             stmt.close()
