@@ -23,6 +23,7 @@ from quoteflow.functions.timefmt import (
     utc_hour_start,
 )
 from quoteflow.operators.ordered import lower_median, with_last_seen, with_previous
+from quoteflow.session import materialize
 
 ORDER = ["event_time", "quote_id"]
 
@@ -151,7 +152,7 @@ def volume_to_cap(q: DataFrame) -> DataFrame:
 
 def stable_peg_deviation(q: DataFrame, low: str = "0.98", high: str = "1.02") -> DataFrame:
     """Symbols whose lower-median price lies in [low, high], with their worst daily |price - 1|."""
-    rows = _with_symbol(q).where(F.col("price").isNotNull())
+    rows = materialize(_with_symbol(q).where(F.col("price").isNotNull()).select("symbol", "event_time", "price"))
     med = lower_median(rows, ["symbol"], "price")
     pegged = med.where(F.col("median").between(F.lit(low).cast("decimal(38,12)"), F.lit(high).cast("decimal(38,12)"))).select("symbol")
     # decimal(37,12) operands keep all twelve fraction digits in the difference.
@@ -166,7 +167,7 @@ def stable_peg_deviation(q: DataFrame, low: str = "0.98", high: str = "1.02") ->
 def price_outliers(q: DataFrame, min_quotes: int = 5, high: float = 2.0, low: float = 0.5) -> DataFrame:
     """Quotes whose price is more than ``high`` or less than ``low`` times the lower median of
     the same symbol's prices in that UTC hour (hours with at least ``min_quotes`` quotes)."""
-    rows = (
+    rows = materialize(
         _with_symbol(q)
         .where(F.col("price") > 0)
         .select("quote_id", "symbol", "event_time", "price", utc_hour_start(F.col("event_time")).alias("hour"))
@@ -242,6 +243,7 @@ def change_check(q: DataFrame, lookback_hours: int = 24, tolerance_hours: int =
     pass: base rows and probes are unioned per symbol, and each probe takes the last base seen.
     """
     lb = lookback_hours * MICROS_PER_HOUR
+    q = materialize(_with_symbol(q).select("quote_id", "symbol", "event_time", "price", "change_24h"))
     base = (
         _with_symbol(q)
         .where(F.col("price").isNotNull())
@@ -330,7 +332,7 @@ def _pair_moments(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def hourly_returns(ohlc: DataFrame) -> DataFrame:
     """ln(close(h) / close(h - 1 hour)) per symbol, where both hours exist with positive closes."""
-    cur = ohlc.select("symbol", "hour_start", "close").where(F.col("close") > 0)
+    cur = materialize(ohlc.select("symbol", "hour_start", "close").where(F.col("close") > 0))
     prev = cur.select("symbol", (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_start"), F.col("close").alias("prev_close"))
     return cur.join(prev, ["symbol", "hour_start"]).select(
         "symbol", F.col("hour_start").alias("hour"), F.log(F.col("close").cast("double") / F.col("prev_close").cast("double")).alias("r")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quoteflow.functions.timefmt import MICROS_PER_DAY, MICROS_PER_MINUTE, MICROS_PER_SECOND, floor_micros
 from quoteflow.operators.analytics import _gap_sessions
 from quoteflow.operators.ordered import with_previous
+from quoteflow.session import materialize
 
 
 def quotes_with_snapshot(q: DataFrame, gap_seconds: int = 1) -> DataFrame:
@@ -27,7 +28,11 @@ def snapshot_rebuild(q: DataFrame, gap_seconds: int = 1) -> DataFrame:
 
     Adds ``total_cap`` (NULL when any market cap is missing) and ``top_cap`` for market-share use.
     """
-    labelled = quotes_with_snapshot(q, gap_seconds)
+    return snapshot_stats(quotes_with_snapshot(q, gap_seconds))
+
+
+def snapshot_stats(labelled: DataFrame) -> DataFrame:
+    """Per-snapshot statistics of quotes labelled by :func:`quotes_with_snapshot`."""
     is_top = F.col("rank") == 1
     agg = labelled.groupBy("node", "start_time").agg(
         F.max("event_time").alias("end_time"),
@@ -84,18 +89,21 @@ def crawler_outages(snapshots: DataFrame, limit_minutes: int = 10) -> DataFrame:
     )
 
 
-def entries_exits(q: DataFrame, snapshots: DataFrame, gap_seconds: int = 1) -> DataFrame:
+def entries_exits(q: DataFrame, gap_seconds: int = 1) -> DataFrame:
     """Symbols entering or leaving between consecutive complete snapshots of the same depth.
 
     Per node and depth (number of quotes), each complete snapshot is compared with the previous
-    one; set differences are anti-joins on (node, snapshot, symbol).
+    one; set differences are anti-joins on (node, snapshot, symbol).  The labelled quotes are
+    written once and read by both the snapshot statistics and the membership sets.
     """
+    labelled = materialize(quotes_with_snapshot(q, gap_seconds))
+    snapshots = snapshot_stats(labelled)
     complete = snapshots.where(F.col("complete")).select("node", "start_time", "quotes")
     complete = complete.withColumn("_db", floor_micros(F.col("start_time"), MICROS_PER_DAY))
     paired = with_previous(complete, ["node", "quotes"], "_db", ["start_time"], [], out="_p").where(F.col("_p").isNotNull())
     pairs = paired.select("node", "start_time", F.col("_p.start_time").alias("prev_start"))
     members = (
-        quotes_with_snapshot(q, gap_seconds)
+        labelled
         .where(F.col("symbol").isNotNull())
         .select("node", "start_time", "symbol")
         .distinct()

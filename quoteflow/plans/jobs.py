@@ -232,8 +232,7 @@ def market_dominance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def entries_exits(spark: SparkSession, folder: str) -> DataFrame:
-    q = quotes(spark, folder)
-    return snap.entries_exits(q, snap.snapshot_rebuild(q))
+    return snap.entries_exits(quotes(spark, folder))
 
 
 def crawler_outages(spark: SparkSession, folder: str, limit_minutes: int = 10) -> DataFrame:

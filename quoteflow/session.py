@@ -29,3 +29,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    Used before a plan branches into several passes over the same rows (ordered look-backs read
+    their input for the rows, the slice summaries and the carry), so the upstream parsing and
+    de-duplication run once instead of once per branch.  A reliable checkpoint also survives the
+    loss of executors, which a cached copy would not.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
