@@ -11,6 +11,19 @@ from quoteflow.functions.uuid import GREGORIAN_OFFSET_TICKS, quote_id, uuid_hex,
 from quoteflow.schema import PRICE_TYPE, QUOTE_FIELDS
 
 
+def keyed_messages(quote_rows: DataFrame, topic: str | None = None) -> DataFrame:
+    """Quote rows (the ten fields as columns) as topic records: ``key`` is the Rank as UTF-8 text,
+    ``value`` the quote as a UTF-8 JSON object; NULL fields are written as ``null``."""
+    from quoteflow.functions.payload import encode_json, quote_struct
+    from quoteflow.schema import DEFAULT_TOPIC
+
+    return quote_rows.select(
+        F.encode(F.col("Rank"), "UTF-8").alias("key"),
+        F.encode(encode_json(quote_struct(), keep_nulls=True), "UTF-8").alias("value"),
+        F.lit(topic or DEFAULT_TOPIC).alias("topic"),
+    )
+
+
 def decode_message(messages: DataFrame) -> DataFrame:
     """Key and value as UTF-8 text; the broker columns other than the message id are dropped."""
     return messages.select(

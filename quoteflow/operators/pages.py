@@ -188,30 +188,65 @@ def snapshot_documents(kept: DataFrame, zone: str = "UTC") -> DataFrame:
     return docs.select("label", "crawl_id", "page_no", F.to_json(F.transform("rows", lambda r: r.q)).alias("value"))
 
 
-def write_snapshots(docs: DataFrame, folder: str) -> None:
-    """Write each document as its own file under ``label=<label>/crawl_id=<id>/page_no=<n>/``.
+def _local(path: str) -> str:
+    from urllib.parse import urlparse
 
-    ``maxRecordsPerFile = 1`` guarantees one array per file, so two pages sharing a label never
-    share a file.
+    p = urlparse(path)
+    return p.path if p.scheme in ("", "file") else path
+
+
+def _write_documents(batches, folder: str):
+    """Executor side: write each document to ``<folder>/<label>/<crawl_id>.<page_no>.json``.
+
+    A file lands atomically: it is written under a hidden temporary name in the same folder and
+    then moved into place, so a reader never sees half a file.  Names are a function of the page,
+    so a retried task rewrites the same files.
     """
-    (
-        docs.repartition("label", "crawl_id", "page_no")
-        .write.mode("errorifexists")
-        .option("maxRecordsPerFile", 1)
-        .partitionBy("label", "crawl_id", "page_no")
-        .text(folder)
+    import uuid as _uuid
+    from urllib.parse import quote
+
+    import pyarrow.fs as pafs
+
+    fs, base = pafs.FileSystem.from_uri(_local(folder)) if "://" in folder else (pafs.LocalFileSystem(), _local(folder))
+    for pdf in batches:
+        paths, sizes = [], []
+        for label, crawl_id, page_no, value in zip(pdf["label"], pdf["crawl_id"], pdf["page_no"], pdf["value"]):
+            d = f"{base.rstrip('/')}/{label}"
+            name = f"{quote(crawl_id, safe='')}.{int(page_no)}.json"
+            fs.create_dir(d, recursive=True)
+            data = value.encode("utf-8")
+            tmp = f"{d}/.{name}.{_uuid.uuid4().hex}.tmp"
+            with fs.open_output_stream(tmp) as out:
+                out.write(data)
+            fs.move(tmp, f"{d}/{name}")
+            paths.append(f"{d}/{name}")
+            sizes.append(len(data))
+        yield pd.DataFrame({"path": paths, "size_bytes": sizes})
+
+
+def write_snapshots(docs: DataFrame, folder: str) -> DataFrame:
+    """Write each snapshot document as its own file, one array per file, grouped in one folder per
+    label, and return the written paths (the write runs when the result is evaluated).
+
+    File names carry the crawl and page (``<crawl_id>.<page_no>.json``, the crawl id URL-encoded),
+    so two pages that share a label never share a file.
+    """
+    return docs.select("label", "crawl_id", "page_no", "value").mapInPandas(
+        lambda it: _write_documents(it, folder), "path string, size_bytes bigint"
     )
 
 
 def read_snapshots(spark, folder: str) -> DataFrame:
     """Read written snapshot files back: one row per file with its element count."""
-    files = (
-        spark.read.schema("value string, label string, crawl_id string, page_no int")
-        .option("wholetext", True)
-        .text(folder)
-    )
+    from quoteflow.sources.landing import read_landing
+
+    files = read_landing(spark, folder, candidates_only=True)
+    name = F.regexp_extract("path", r"([^/]*)/([^/]*)\.([0-9]+)\.json$", 2)
     return files.select(
-        "crawl_id", "page_no", "label", F.size(json_array_elements(F.col("value"))).cast("int").alias("quotes")
+        F.url_decode(name).alias("crawl_id"),
+        F.regexp_extract("path", r"\.([0-9]+)\.json$", 1).cast("int").alias("page_no"),
+        F.regexp_extract("path", r"([^/]*)/[^/]*$", 1).alias("label"),
+        F.size(json_array_elements(F.col("content"))).cast("int").alias("quotes"),
     )
 
 

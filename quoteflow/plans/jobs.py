@@ -351,7 +351,7 @@ def snapshot_sink(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFr
     """Write each page's kept quotes as one snapshot file and read the files back."""
     kept = pg.with_minted_uuid(first_n_per_crawl(spark, folder))
     out = work_folder(spark, "snapshots")
-    pg.write_snapshots(pg.snapshot_documents(kept, zone), out)
+    pg.write_snapshots(pg.snapshot_documents(kept, zone), out).write.format("noop").mode("overwrite").save()
     return pg.read_snapshots(spark, out)
 
 
