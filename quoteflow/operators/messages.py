@@ -11,6 +11,53 @@ from quoteflow.functions.uuid import GREGORIAN_OFFSET_TICKS, quote_id, uuid_hex,
 from quoteflow.schema import PRICE_TYPE, QUOTE_FIELDS
 
 
+# DuckDB statement over `quote_messages`: each message's event time from the UUID in its value.
+UUID_TIMESTAMP_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM quote_messages
+           WHERE topic = 'current_coin_prices_topic'),
+     p AS (SELECT "partition", "offset", try(json_extract_string(decode(value), '$.uuid')) AS uuid FROM m),
+     n AS (SELECT *, regexp_replace(regexp_replace(regexp_replace(regexp_replace(uuid, '^urn:', ''), '^uuid:', ''),
+                                    '^[{]+|[}]+$', '', 'g'), '-', '', 'g') AS nd FROM p)
+SELECT "partition", "offset", uuid,
+       CASE WHEN regexp_full_match(nd, '[0-9a-fA-F]{12}1[0-9a-fA-F]{19}')
+            THEN make_timestamp((('0x' || substr(nd, 14, 3) || substr(nd, 9, 4) || substr(nd, 1, 8))::BIGINT
+                                 - 122192928000000000) // 10)
+       END AS event_time
+FROM n
+"""
+
+# DuckDB statement over `quote_messages`: event date and time of day (UTC) of each message.
+DATE_TIME_COLUMNS_SQL = f"""
+SELECT "partition", "offset", strftime(event_time, '%Y-%m-%d') AS dates, strftime(event_time, '%H:%M:%S') AS hours
+FROM ({UUID_TIMESTAMP_SQL}) t
+"""
+
+# DuckDB statement over `quote_messages`: the open validity columns of each message's history row.
+OPEN_HISTORY_ROW_SQL = f"""
+SELECT "partition", "offset", strftime(event_time, '%Y-%m-%d %H:%M:%S') AS "StartDate", ' ' AS "EndDate",
+       'Y' AS is_current
+FROM ({UUID_TIMESTAMP_SQL}) t
+"""
+
+# DuckDB statement over `quote_messages`: one row per quote identity, the first delivered copy.
+DEDUPE_RESENT_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM quote_messages
+           WHERE topic = 'current_coin_prices_topic'),
+     p AS (SELECT "partition", "offset", "timestamp",
+                  regexp_replace(regexp_replace(regexp_replace(regexp_replace(
+                      try(json_extract_string(decode(value), '$.uuid')), '^urn:', ''), '^uuid:', ''),
+                      '^[{]+|[}]+$', '', 'g'), '-', '', 'g') AS nd
+           FROM m),
+     q AS (SELECT lower(nd) AS quote_id, "partition", "offset", "timestamp" FROM p
+           WHERE regexp_full_match(nd, '[0-9a-fA-F]{12}1[0-9a-fA-F]{19}'))
+SELECT quote_id,
+       arg_min("partition", ("timestamp", "partition", "offset")) AS "partition",
+       arg_min("offset", ("timestamp", "partition", "offset")) AS "offset",
+       count(*) AS copies
+FROM q GROUP BY quote_id
+"""
+
+
 def keyed_messages(quote_rows: DataFrame, topic: str | None = None) -> DataFrame:
     """Quote rows (the ten fields as columns) as topic records: ``key`` is the Rank as UTF-8 text,
     ``value`` the quote as a UTF-8 JSON object; NULL fields are written as ``null``."""
