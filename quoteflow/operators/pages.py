@@ -108,42 +108,34 @@ def distinct_page_urls(pages: DataFrame, links: DataFrame) -> DataFrame:
     return stored.unionByName(asked).groupBy("crawl_id", "page_url").agg(F.count(F.lit(1)).alias("requests"))
 
 
-def crawl_chain(pages: DataFrame, links: DataFrame, checkpoint_every: int = 8) -> DataFrame:
+def crawl_chain(pages: DataFrame, links: DataFrame) -> DataFrame:
     """Follow next links from each crawl's page 1: pages reached, last page, and why it ended
     (``last``: no link; ``missing``: link to a page not stored; ``loop``: back to a visited page).
 
-    One join step per hop over the crawls still walking; the loop ends when none is left.  The
-    lineage is cut with a reliable checkpoint every ``checkpoint_every`` hops.
+    One join step per hop over the crawls still walking; the loop ends when none is left, so the
+    number of steps is the longest chain, not the number of crawls.  Each step's frontier (one row
+    per walking crawl) is written to the checkpoint folder, which keeps every plan short.
     """
-    spark = pages.sparkSession
-    from quoteflow.session import checkpoint_root
+    from quoteflow.session import materialize
 
-    checkpoint_root(spark)
     by_url = pages.groupBy("crawl_id", F.col("url").alias("target")).agg(F.min("page_no").alias("succ"))
-    edges = (
+    edges = materialize(
         pages.select("crawl_id", "page_no")
         .join(links.select("crawl_id", "page_no", drop_fragment(F.col("next_url")).alias("target")), ["crawl_id", "page_no"], "left")
         .join(by_url, ["crawl_id", "target"], "left")
-        .select("crawl_id", "page_no", F.col("target").isNotNull().alias("has_link"), "succ")
+        .select("crawl_id", F.col("page_no").alias("cur"), F.col("target").isNotNull().alias("has_link"), "succ")
     )
     walking = pages.where(F.col("page_no") == 1).select(
         "crawl_id", F.col("page_no").alias("cur"), F.array(F.col("page_no")).alias("seen")
     )
     finished = []
-    hop = 0
     while True:
-        step = walking.join(edges.withColumnRenamed("page_no", "cur"), ["crawl_id", "cur"], "left")
         end = (
             F.when(~F.coalesce(F.col("has_link"), F.lit(False)), F.lit("last"))
             .when(F.col("succ").isNull(), F.lit("missing"))
             .when(F.array_contains("seen", F.col("succ")), F.lit("loop"))
         )
-        step = step.withColumn("end", end)
-        hop += 1
-        if hop % checkpoint_every == 0:
-            step = step.checkpoint()
-        else:
-            step = step.cache()
+        step = materialize(walking.join(edges, ["crawl_id", "cur"], "left").withColumn("end", end))
         finished.append(
             step.where(F.col("end").isNotNull()).select(
                 "crawl_id", F.size("seen").cast("int").alias("pages_reached"), F.col("cur").alias("last_page_no"), "end"

@@ -166,3 +166,32 @@ def test_top_movers(frames):
         gd = got[(got.day == day)]
         assert gd[gd.side == "gainers"].sort_values("pos").symbol.tolist() == gain
         assert gd[gd.side == "losers"].sort_values("pos").symbol.tolist() == lose
+
+
+def test_crawl_chain_walk(spark, odd):
+    from quoteflow.plans import jobs
+
+    pages = jobs.pages(spark, odd).select("crawl_id", "page_no", "url").toPandas()
+    links = jobs.next_page_links(spark, odd).toPandas()
+    got = {r.crawl_id: (r.pages_reached, r.last_page_no, r.end) for r in jobs.crawl_chain(spark, odd).collect()}
+    nxt = {(r.crawl_id, r.page_no): r.next_url.split("#")[0] for r in links.itertuples()}
+    by_url = {}
+    for r in pages.sort_values("page_no").itertuples():
+        by_url.setdefault((r.crawl_id, r.url), r.page_no)
+    want = {}
+    for crawl in pages[pages.page_no == 1].crawl_id.unique():
+        cur, seen = 1, [1]
+        while True:
+            if (crawl, cur) not in nxt:
+                want[crawl] = (len(seen), cur, "last")
+                break
+            succ = by_url.get((crawl, nxt[(crawl, cur)]))
+            if succ is None:
+                want[crawl] = (len(seen), cur, "missing")
+                break
+            if succ in seen:
+                want[crawl] = (len(seen), cur, "loop")
+                break
+            cur = succ
+            seen.append(succ)
+    assert got == want
