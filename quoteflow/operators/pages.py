@@ -243,7 +243,13 @@ def read_snapshots(spark, folder: str) -> DataFrame:
 
 
 def crawl_extract_report(pages: DataFrame, rows: DataFrame, n: int = ROWS_PER_CRAWL) -> DataFrame:
-    """Per crawl: pages, pages without rows, rows found, rows kept and N/A fields among kept rows."""
+    """Per crawl: pages, pages without rows, rows found, rows kept and N/A fields among kept rows.
+
+    The extracted rows feed two aggregations, so they are written once (page parsing runs once).
+    """
+    from quoteflow.session import materialize
+
+    rows = materialize(rows)
     per_page = rows.groupBy("crawl_id", "page_no").agg(F.count(F.lit(1)).alias("_rows"))
     page_stats = (
         pages.select("crawl_id", "page_no")

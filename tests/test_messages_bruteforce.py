@@ -1,6 +1,7 @@
 """Message jobs against plain Python readings of the same records (small table with odd rows)."""
 
 import datetime as dt
+import math
 import json
 import re
 from decimal import ROUND_HALF_UP, Decimal
@@ -165,3 +166,74 @@ def test_field_quality(spark, odd, records):
         assert g.blank == sum(v is not None and v.strip() == "" for v in vals)
         assert g.padded == sum(v is not None and v.strip() != "" and v != v.strip() for v in vals)
         assert g.long == sum(v is not None and len(v) > 64 for v in vals)
+
+
+def test_encode_payload_round_trip(spark, odd, records):
+    got = {(r.partition, r.offset): r.json for r in jobs.encode_payload(spark, odd).collect()}
+    for r in records:
+        f = _fields(r["value"]) or {k: None for k in QUOTE_FIELDS}
+        obj = json.loads(got[(r["partition"], r["offset"])])
+        assert set(obj) == set(QUOTE_FIELDS) | {"event_time"}
+        assert {k: obj[k] for k in QUOTE_FIELDS} == f
+        et = _event_time(f["uuid"])
+        assert obj["event_time"] == (None if et is None else et.strftime("%Y-%m-%dT%H:%M:%S.%f") + "+00:00")
+
+
+def test_decode_and_name_symbol(spark, odd, records):
+    got = {(r.partition, r.offset): (r.key, r.value) for r in jobs.decode_message(spark, odd).collect()}
+    for r in records:
+        want = tuple(None if b is None else b.decode("utf-8", errors="replace") for b in (r["key"], r["value"]))
+        assert got[(r["partition"], r["offset"])] == want
+    pairs = {}
+    for r in records:
+        f = _fields(r["value"])
+        if not f or f["Name"] is None or f["Symbol"] is None or "N/A" in (f["Name"], f["Symbol"]):
+            continue
+        s, n = f["Symbol"].strip(), f["Name"].strip()
+        if s != n:
+            pairs[(s, n)] = pairs.get((s, n), 0) + 1
+    assert {(r.symbol, r.name): r.quotes for r in jobs.name_symbol_mismatch(spark, odd).collect()} == pairs
+
+
+def test_late_quotes_and_nodes(spark, odd):
+    q = jobs.quotes(spark, odd).toPandas()
+    late = {r.quote_id: r.delay_seconds for r in jobs.late_quotes(spark, odd).collect()}
+    want = {}
+    for r in q.itertuples():
+        d = r.timestamp - r.event_time
+        if d > dt.timedelta(hours=1):
+            want[r.quote_id] = int(d.total_seconds() // 1) if d.microseconds == 0 else int(d // dt.timedelta(seconds=1))
+    assert late == want
+    nodes = {r.node: (r.quotes, r.symbols) for r in jobs.uuid_node_summary(spark, odd).collect()}
+    for node, g in q.groupby("node"):
+        assert nodes[node] == (len(g), g.symbol.dropna().nunique())
+
+
+def test_snapshot_zone_offset(spark, odd):
+    files = pq.read_table(table_path(odd, "snapshot_files"), columns=["path", "content"]).to_pylist()
+    got = {r.path: (r.folder, r.offset_minutes) for r in jobs.snapshot_zone_offset(spark, odd).collect()}
+    want = {}
+    for f in files:
+        name = f["path"].rsplit("/", 1)[-1]
+        m = re.fullmatch(r"([0-9]{8}_[0-9]{6})\.json", name)
+        if not m:
+            continue
+        try:
+            arr = json.loads(f["content"])
+        except ValueError:
+            continue
+        if f["content"][:1] == "﻿" or not isinstance(arr, list) or not arr or not isinstance(arr[0], dict):
+            continue
+        u = arr[0].get("uuid")
+        et = _event_time(u if isinstance(u, str) else None)
+        try:
+            wall = dt.datetime.strptime(m.group(1), "%Y%m%d_%H%M%S")
+        except ValueError:
+            continue
+        if et is None:
+            continue
+        minutes = (wall - et).total_seconds() / 60
+        q = minutes / 15
+        rounded = math.floor(q + 0.5) if q >= 0 else -math.floor(-q + 0.5)
+        want[f["path"]] = (f["path"].rsplit("/", 1)[0], int(rounded * 15))
+    assert got == want
