@@ -37,7 +37,14 @@ def start_lake_ingest(
     return _trigger(w, trigger, available_now).start(path)
 
 
-def start_console_preview(messages: DataFrame, *, rows: int = 20, trigger: str | None = "30 seconds", zone: str = "UTC") -> StreamingQuery:
-    """Print each micro-batch of cleaned quotes for a person to read."""
+def start_console_preview(
+    messages: DataFrame,
+    *,
+    rows: int = 20,
+    trigger: str | None = "30 seconds",
+    available_now: bool = False,
+    zone: str = "UTC",
+) -> StreamingQuery:
+    """Print each micro-batch of cleaned quotes for a person to read (no checkpoint is kept)."""
     w = lake_rows(messages, zone).writeStream.format("console").option("numRows", rows).option("truncate", False)
-    return _trigger(w, trigger, False).start()
+    return _trigger(w, trigger, available_now).start()

@@ -152,3 +152,25 @@ def test_batch_relay_matches_stream_rules(spark):
     assert scan.where(F.col("Rank") == "2").count() == 1
     sink = land.message_sink_rows(scan)
     assert sink.count() == 2
+
+
+def test_dedupe_and_arrival_streams_equal_batch(spark, dump):
+    from quoteflow.operators.offsets import arrival_rate
+    from quoteflow.streaming.lake import start_console_preview
+    from quoteflow.streaming.quotes import arrival_rate_stream
+
+    s = stream_messages(spark, dump_path=dump, max_files_per_trigger=1)
+    q = dedupe_stream(s, delay="3650 days").select("quote_id").writeStream.format("memory").queryName("dedupe_t").trigger(availableNow=True).start()
+    q.awaitTermination(300)
+    want = msg.quotes(read_messages(spark, dump)).select("quote_id")
+    assert _same(spark.table("dedupe_t"), want)
+
+    # The dump repeats whole records, so the stream drops copies (long delay) before counting.
+    s = stream_messages(spark, dump_path=dump, max_files_per_trigger=1, dedupe_delay="3650 days")
+    q = arrival_rate_stream(s).writeStream.outputMode("complete").format("memory").queryName("arrival_t").trigger(availableNow=True).start()
+    q.awaitTermination(300)
+    assert _same(spark.table("arrival_t"), arrival_rate(read_messages(spark, dump)))
+
+    q = start_console_preview(stream_messages(spark, dump_path=dump), rows=2, available_now=True)
+    q.awaitTermination(300)
+    assert q.exception() is None
