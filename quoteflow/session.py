@@ -14,16 +14,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only when the session names none (a local session, as in tests) is a fresh local folder made
     and registered, so that later calls in the same session share it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = tempfile.mkdtemp(prefix="quoteflow-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    sc.setCheckpointDir(root)
+    return (sc.getCheckpointDir() or root).rstrip("/")
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
