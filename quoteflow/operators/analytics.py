@@ -79,7 +79,8 @@ def _gap_sessions(df: DataFrame, keys: list[str], gap_micros: int, order: list[s
     df = with_previous(df, keys, "_hb", order, [], out="_p")
     gap = F.unix_micros("event_time") - F.unix_micros(F.col("_p.event_time"))
     starts = df.withColumn("_start", F.when(F.col("_p").isNull() | (gap > gap_micros), F.col("event_time")))
-    return with_last_seen(starts, keys, "_hb", order, "_start", out).drop("_p", "_start", "_hb")
+    # The look-back output is a checkpointed scan joined with a small carry: cheap to read twice.
+    return with_last_seen(starts, keys, "_hb", order, "_start", out, checkpoint_input=False).drop("_p", "_start", "_hb")
 
 
 def activity_sessions(q: DataFrame, silence_minutes: int = 30) -> DataFrame:
