@@ -50,6 +50,47 @@ FROM snapshot_files
 """
 
 
+# DuckDB common part: candidate files, whether each is one JSON array, and its elements.
+_LANDING_ELEMENTS_SQL = """
+WITH f AS (SELECT path, content, regexp_extract(path, '[^/]*$') AS name FROM snapshot_files),
+     c AS (SELECT path, content FROM f WHERE name LIKE '%.json' AND name <> 'output.json'),
+     r AS (SELECT path, content,
+                  coalesce(CASE WHEN json_valid(content) THEN json_type(content) = 'ARRAY' END, false) AS ok
+           FROM c),
+     i AS (SELECT path, content, unnest(range(CAST(json_array_length(content) AS BIGINT))) AS i FROM r WHERE ok),
+     e AS (SELECT path, CAST(i + 1 AS INTEGER) AS position, json_extract(content, '$[' || i || ']') AS el FROM i),
+     k AS (SELECT path, position,
+                  json_type(el) = 'OBJECT' AS obj,
+                  json_type(el) = 'OBJECT' AND coalesce(json_type(json_extract(el, '$.Rank')), 'NULL') <> 'NULL' AS sent
+           FROM e)
+"""
+
+# DuckDB statement over `snapshot_files`: everything the relay refuses, with the reason.
+BAD_INPUT_ISOLATION_SQL = _LANDING_ELEMENTS_SQL + """
+SELECT path, CAST(NULL AS INTEGER) AS position, 'not_array' AS reason FROM r WHERE NOT ok
+UNION ALL
+SELECT path, position, CASE WHEN NOT obj THEN 'not_object' ELSE 'no_rank' END FROM k WHERE NOT sent
+"""
+
+# DuckDB statement over `snapshot_files`: delivered and refused elements per candidate file.
+DELIVERY_COUNTS_SQL = _LANDING_ELEMENTS_SQL + """
+SELECT r.path,
+       count(k.path) FILTER (WHERE k.sent)::BIGINT AS delivered,
+       count(k.path) FILTER (WHERE NOT k.sent)::BIGINT AS refused,
+       r.ok AS file_ok
+FROM r LEFT JOIN k ON r.path = k.path
+GROUP BY r.path, r.ok
+"""
+
+# DuckDB statement over `snapshot_files`: each landing file's outcome and messages sent.
+CONSUME_ONCE_SQL = _LANDING_ELEMENTS_SQL + """
+SELECT f.path,
+       CASE WHEN r.path IS NULL THEN 'skipped' WHEN NOT r.ok THEN 'rejected' ELSE 'relayed' END AS outcome,
+       coalesce((SELECT count(*) FROM k WHERE k.path = f.path AND k.sent), 0)::BIGINT AS messages
+FROM f LEFT JOIN r ON f.path = r.path
+"""
+
+
 def file_name_filter(files: DataFrame) -> DataFrame:
     """Each file with its name and whether it is a snapshot candidate."""
     name = file_name(F.col("path"))

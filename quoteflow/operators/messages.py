@@ -11,6 +11,14 @@ from quoteflow.functions.uuid import GREGORIAN_OFFSET_TICKS, quote_id, uuid_hex,
 from quoteflow.schema import PRICE_TYPE, QUOTE_FIELDS
 
 
+# DuckDB statement over `quote_messages`: every record of the topic once, broker columns unchanged.
+MESSAGE_SOURCE_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset")
+       key, value, topic, "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS "timestamp", "timestampType"
+FROM quote_messages
+WHERE topic = 'current_coin_prices_topic'
+"""
+
 # DuckDB statement over `quote_messages`: each message's event time from the UUID in its value.
 UUID_TIMESTAMP_SQL = """
 WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM quote_messages
