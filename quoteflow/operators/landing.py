@@ -91,6 +91,25 @@ FROM f LEFT JOIN r ON f.path = r.path
 """
 
 
+# DuckDB statement over `snapshot_files`: crawler clock offset from file names and first UUIDs.
+SNAPSHOT_ZONE_OFFSET_SQL = _LANDING_ELEMENTS_SQL + """
+, u AS (SELECT path, regexp_extract(path, '[^/]*$') AS name,
+               regexp_replace(regexp_replace(regexp_replace(regexp_replace(
+                   json_extract_string(content, '$[0].uuid'), '^urn:', ''), '^uuid:', ''),
+                   '^[{]+|[}]+$', '', 'g'), '-', '', 'g') AS nd
+        FROM r WHERE ok AND json_type(json_extract(content, '$[0]')) = 'OBJECT'),
+  t AS (SELECT path, name, try_strptime(regexp_extract(name, '^([0-9]{8}_[0-9]{6})\.json$', 1), '%Y%m%d_%H%M%S') AS wall,
+               CASE WHEN regexp_full_match(nd, '[0-9a-fA-F]{12}1[0-9a-fA-F]{19}')
+                    THEN make_timestamp((('0x' || substr(nd, 14, 3) || substr(nd, 9, 4) || substr(nd, 1, 8))::BIGINT
+                                         - 122192928000000000) // 10)
+               END AS et
+        FROM u)
+SELECT path, regexp_replace(path, '/?[^/]*$', '') AS folder,
+       CAST(round(epoch_us(wall - et) / 60000000.0 / 15) * 15 AS INTEGER) AS offset_minutes
+FROM t WHERE wall IS NOT NULL AND et IS NOT NULL
+"""
+
+
 def file_name_filter(files: DataFrame) -> DataFrame:
     """Each file with its name and whether it is a snapshot candidate."""
     name = file_name(F.col("path"))

@@ -19,6 +19,24 @@ FROM quote_messages
 WHERE topic = 'current_coin_prices_topic'
 """
 
+# DuckDB statement over `quote_messages`: messages whose key text and parsed Rank differ.
+KEY_RANK_MISMATCH_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM quote_messages
+           WHERE topic = 'current_coin_prices_topic'),
+     p AS (SELECT "partition", "offset", decode(key) AS key,
+                  try(json_extract_string(decode(value), '$.Rank')) AS "Rank"
+           FROM m)
+SELECT "partition", "offset", key, "Rank" FROM p WHERE key IS DISTINCT FROM "Rank"
+"""
+
+# DuckDB statement over `quote_messages`: keys carrying at least 5% of the messages.
+HEAVY_KEYS_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM quote_messages
+           WHERE topic = 'current_coin_prices_topic'),
+     c AS (SELECT decode(key) AS key, count(*) AS messages_est FROM m GROUP BY 1)
+SELECT key, messages_est FROM c WHERE messages_est >= 0.05 * (SELECT sum(messages_est) FROM c)
+"""
+
 # DuckDB statement over `quote_messages`: each message's event time from the UUID in its value.
 UUID_TIMESTAMP_SQL = """
 WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM quote_messages
