@@ -98,7 +98,7 @@ SNAPSHOT_ZONE_OFFSET_SQL = _LANDING_ELEMENTS_SQL + """
                    json_extract_string(content, '$[0].uuid'), '^urn:', ''), '^uuid:', ''),
                    '^[{]+|[}]+$', '', 'g'), '-', '', 'g') AS nd
         FROM r WHERE ok AND json_type(json_extract(content, '$[0]')) = 'OBJECT'),
-  t AS (SELECT path, name, try_strptime(regexp_extract(name, '^([0-9]{8}_[0-9]{6})\.json$', 1), '%Y%m%d_%H%M%S') AS wall,
+  t AS (SELECT path, name, try_strptime(regexp_extract(name, '^([0-9]{8}_[0-9]{6})[.]json$', 1), '%Y%m%d_%H%M%S') AS wall,
                CASE WHEN regexp_full_match(nd, '[0-9a-fA-F]{12}1[0-9a-fA-F]{19}')
                     THEN make_timestamp((('0x' || substr(nd, 14, 3) || substr(nd, 9, 4) || substr(nd, 1, 8))::BIGINT
                                          - 122192928000000000) // 10)
