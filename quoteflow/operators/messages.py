@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ FROM quote_messages
 WHERE topic = 'current_coin_prices_topic'
 """
 
+# DuckDB statement of the typed view of every message, kept beside this module.
+TYPED_QUOTES_SQL = Path(__file__).with_name("typed_quotes.sql").read_text(encoding="utf-8")
+
 # DuckDB statement over `quote_messages`: messages whose key text and parsed Rank differ.
 KEY_RANK_MISMATCH_SQL = """
 WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM quote_messages
