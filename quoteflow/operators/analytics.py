@@ -22,11 +22,78 @@ from quoteflow.functions.timefmt import (
     utc_day,
     utc_hour_start,
 )
+from quoteflow.operators.messages import QUOTES_SQL
 from quoteflow.operators.ordered import lower_median, with_last_seen, with_previous
 from quoteflow.session import materialize
 
 ORDER = ["event_time", "quote_id"]
 
+# DuckDB statements of some results, over de-duplicated typed quotes (`QUOTES_SQL`).
+HOURLY_OHLC_SQL = f"""
+SELECT symbol, date_trunc('hour', event_time) AS hour_start,
+       arg_min(price, (event_time, quote_id)) AS open, max(price) AS high, min(price) AS low,
+       arg_max(price, (event_time, quote_id)) AS close, count(*) AS quotes
+FROM ({QUOTES_SQL}) q
+WHERE symbol IS NOT NULL AND price IS NOT NULL
+GROUP BY 1, 2
+"""
+
+LATEST_QUOTE_PER_SYMBOL_SQL = f"""
+SELECT symbol, l.quote_id, l.event_time, l.rank, l.price, l.market_cap, l.change_24h
+FROM (SELECT symbol,
+             arg_max({{'quote_id': quote_id, 'event_time': event_time, 'rank': rank, 'price': price,
+                      'market_cap': market_cap, 'change_24h': change_24h}}, (event_time, quote_id)) AS l
+      FROM ({QUOTES_SQL}) q WHERE symbol IS NOT NULL GROUP BY symbol) t
+"""
+
+RANK_MOVES_SQL = f"""
+SELECT quote_id, symbol, event_time, rank, prev_rank, prev_rank - rank AS move
+FROM (SELECT *, lag(rank) OVER (PARTITION BY symbol ORDER BY event_time, quote_id) AS prev_rank
+      FROM ({QUOTES_SQL}) q WHERE symbol IS NOT NULL AND rank IS NOT NULL) t
+"""
+
+ACTIVITY_SESSIONS_SQL = f"""
+WITH q AS (SELECT symbol, event_time, quote_id FROM ({QUOTES_SQL}) x WHERE symbol IS NOT NULL),
+     g AS (SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
+                           OR event_time - lag(event_time) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS s
+           FROM q WINDOW w AS (PARTITION BY symbol ORDER BY event_time, quote_id)),
+     n AS (SELECT *, sum(s) OVER (PARTITION BY symbol ORDER BY event_time, quote_id) AS sid FROM g)
+SELECT symbol, min(event_time) AS first_time, max(event_time) AS last_time, count(*) AS quotes
+FROM n GROUP BY symbol, sid
+"""
+
+TOP_MOVERS_DAILY_SQL = f"""
+WITH l AS (SELECT CAST(event_time AS DATE) AS day, symbol, arg_max(change_24h, (event_time, quote_id)) AS change_24h
+           FROM ({QUOTES_SQL}) q WHERE symbol IS NOT NULL AND change_24h IS NOT NULL GROUP BY 1, 2),
+     r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY change_24h DESC, symbol) AS g,
+                     row_number() OVER (PARTITION BY day ORDER BY change_24h ASC, symbol) AS o FROM l)
+SELECT day, 'gainers' AS side, CAST(g AS INTEGER) AS pos, symbol, change_24h FROM r WHERE g <= 5
+UNION ALL
+SELECT day, 'losers', CAST(o AS INTEGER), symbol, change_24h FROM r WHERE o <= 5
+"""
+
+LATE_QUOTES_SQL = f"""
+SELECT quote_id, symbol, event_time, "timestamp",
+       CAST(floor(epoch_us("timestamp" - event_time) / 1000000) AS BIGINT) AS delay_seconds
+FROM ({QUOTES_SQL}) q
+WHERE "timestamp" - event_time > INTERVAL 1 HOUR
+"""
+
+UUID_NODE_SUMMARY_SQL = f"""
+SELECT node, count(*) AS quotes, count(DISTINCT symbol) AS symbols, min(event_time) AS first_time,
+       max(event_time) AS last_time
+FROM ({QUOTES_SQL}) q GROUP BY node
+"""
+
+STABLE_PEG_DEVIATION_SQL = f"""
+WITH q AS (SELECT symbol, event_time, price FROM ({QUOTES_SQL}) x WHERE symbol IS NOT NULL AND price IS NOT NULL),
+     m AS (SELECT symbol FROM q GROUP BY symbol
+           HAVING quantile_disc(price, 0.5) BETWEEN 0.98 AND 1.02)
+SELECT symbol, CAST(event_time AS DATE) AS day, CAST(max(abs(price - 1)) AS DECIMAL(38, 12)) AS max_deviation,
+       count(*) AS quotes
+FROM q WHERE symbol IN (SELECT symbol FROM m) GROUP BY 1, 2
+"""
+
 
 def _with_symbol(q: DataFrame) -> DataFrame:
     return q.where(F.col("symbol").isNotNull())

@@ -21,8 +21,24 @@ FROM quote_messages
 WHERE topic = 'current_coin_prices_topic'
 """
 
-# DuckDB statement of the typed view of every message, kept beside this module.
-TYPED_QUOTES_SQL = Path(__file__).with_name("typed_quotes.sql").read_text(encoding="utf-8")
+# DuckDB statement of every message's typed values, identity and broker time (beside this module).
+TYPED_ROWS_SQL = Path(__file__).with_name("typed_rows.sql").read_text(encoding="utf-8")
+
+# DuckDB statement: the numeric view of every message.
+TYPED_QUOTES_SQL = f"""
+SELECT "partition", "offset", symbol, rank, price, market_cap, volume, change_1h, change_24h, change_7d, event_time
+FROM ({TYPED_ROWS_SQL}) t
+"""
+
+# DuckDB statement: de-duplicated typed quotes, the first delivered copy of each identity.
+QUOTES_SQL = f"""
+SELECT * EXCLUDE (k), substr(quote_id, 21, 12) AS node
+FROM (SELECT *, row_number() OVER (PARTITION BY quote_id ORDER BY "timestamp", "partition", "offset") AS k,
+             count(*) OVER (PARTITION BY quote_id) AS copies
+      FROM ({TYPED_ROWS_SQL}) r
+      WHERE event_time IS NOT NULL) d
+WHERE k = 1
+"""
 
 # DuckDB statement over `quote_messages`: messages whose key text and parsed Rank differ.
 KEY_RANK_MISMATCH_SQL = """

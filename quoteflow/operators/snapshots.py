@@ -15,6 +15,35 @@ from quoteflow.functions.timefmt import MICROS_PER_DAY, MICROS_PER_MINUTE, MICRO
 from quoteflow.operators.analytics import _gap_sessions
 from quoteflow.operators.ordered import with_previous
 from quoteflow.session import materialize
+from quoteflow.operators.messages import QUOTES_SQL
+
+# DuckDB statement: snapshots rebuilt per UUID node from gaps above one second.
+SNAPSHOT_REBUILD_SQL = f"""
+WITH q AS (SELECT node, quote_id, event_time, symbol, rank FROM ({QUOTES_SQL}) x),
+     g AS (SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
+                           OR event_time - lag(event_time) OVER w > INTERVAL 1 SECOND THEN 1 ELSE 0 END AS s
+           FROM q WINDOW w AS (PARTITION BY node ORDER BY event_time, quote_id)),
+     n AS (SELECT *, sum(s) OVER (PARTITION BY node ORDER BY event_time, quote_id) AS sid FROM g),
+     a AS (SELECT node, min(event_time) AS start_time, max(event_time) AS end_time, count(*) AS quotes,
+                  count(DISTINCT rank) AS ranks, count(rank) AS ranked, min(rank) AS lo, max(rank) AS hi,
+                  min(symbol) FILTER (WHERE rank = 1) AS top_lo, max(symbol) FILTER (WHERE rank = 1) AS top_hi,
+                  count(*) FILTER (WHERE rank = 1 AND symbol IS NULL) AS top_null
+           FROM n GROUP BY node, sid)
+SELECT node, start_time, end_time, quotes, ranks,
+       CASE WHEN top_lo = top_hi AND top_null = 0 THEN top_lo END AS top_symbol,
+       coalesce(ranked = quotes AND ranks = quotes AND lo = 1 AND hi = quotes, false) AS complete
+FROM a
+"""
+
+# DuckDB statement: gaps of more than ten minutes between consecutive snapshots of a node.
+CRAWLER_OUTAGES_SQL = f"""
+WITH s AS ({SNAPSHOT_REBUILD_SQL}),
+     p AS (SELECT node, start_time, lag(start_time) OVER w AS prev_start, lag(end_time) OVER w AS prev_end
+           FROM s WINDOW w AS (PARTITION BY node ORDER BY start_time))
+SELECT node, prev_end AS gap_start, start_time AS gap_end,
+       CAST(floor(epoch_us(start_time - prev_start) / 60000000) AS BIGINT) AS minutes
+FROM p WHERE prev_start IS NOT NULL AND start_time - prev_start > INTERVAL 10 MINUTE
+"""
 
 
 def quotes_with_snapshot(q: DataFrame, gap_seconds: int = 1) -> DataFrame:
