@@ -40,6 +40,35 @@ FROM (SELECT *, row_number() OVER (PARTITION BY quote_id ORDER BY "timestamp", "
 WHERE k = 1
 """
 
+# DuckDB statement over `quote_messages`: key and value of every message as UTF-8 text.
+DECODE_MESSAGE_SQL = """
+SELECT "partition", "offset", decode(key) AS key, decode(value) AS value
+FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM quote_messages
+      WHERE topic = 'current_coin_prices_topic') m
+"""
+
+# DuckDB statement over `quote_messages`: messages carrying no usable quote, first reason found.
+PARSE_REJECTS_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM quote_messages
+           WHERE topic = 'current_coin_prices_topic'),
+     t AS (SELECT *, try(decode(value)) AS v FROM m),
+     u AS (SELECT *, CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT'
+                          THEN regexp_replace(regexp_replace(regexp_replace(regexp_replace(
+                                   json_extract_string(v, '$.uuid'), '^urn:', ''), '^uuid:', ''),
+                                   '^[{]+|[}]+$', '', 'g'), '-', '', 'g') END AS nd
+           FROM t),
+     r AS (SELECT topic, "partition", "offset", key, value,
+                  CASE WHEN value IS NULL THEN 'null_value'
+                       WHEN octet_length(value) = 0 THEN 'empty'
+                       WHEN NOT coalesce(json_valid(v), false) THEN 'bad_json'
+                       WHEN json_type(v) <> 'OBJECT' THEN 'not_object'
+                       WHEN NOT coalesce(regexp_full_match(nd, '[0-9a-fA-F]{12}1[0-9a-fA-F]{19}'), false)
+                            THEN 'no_event_time'
+                  END AS reason
+           FROM u)
+SELECT topic, "partition", "offset", reason, key, value FROM r WHERE reason IS NOT NULL
+"""
+
 # DuckDB statement over `quote_messages`: messages whose key text and parsed Rank differ.
 KEY_RANK_MISMATCH_SQL = """
 WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM quote_messages

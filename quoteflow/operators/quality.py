@@ -10,6 +10,44 @@ from quoteflow.operators.messages import with_payload, with_value_kind
 from quoteflow.schema import MISSING, QUOTE_FIELDS
 
 
+# DuckDB class of Unicode white space (the same set the jobs trim).
+_WS_SQL = r"[\t\n\x0b\f\r \x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+_FIELD_PROFILE_SQL = r"""
+SELECT 'FIELD' AS field, count(*) AS rows,
+       count(*) FILTER (WHERE x IS NULL) AS nulls,
+       count(*) FILTER (WHERE x = 'N/A') AS na,
+       count(*) FILTER (WHERE regexp_full_match(x, 'WS*')) AS blank,
+       count(*) FILTER (WHERE NOT regexp_full_match(x, 'WS*')
+                        AND (regexp_matches(x, '^WS') OR regexp_matches(x, 'WS$'))) AS padded,
+       count(*) FILTER (WHERE length(x) > 64) AS long
+FROM (SELECT json_extract_string(j, 'PATH') AS x FROM o) t
+"""
+
+# DuckDB statement over `quote_messages`: per quote field, how many values are missing, N/A,
+# blank, padded or overlong, among messages whose value is a JSON object.
+FIELD_QUALITY_SQL = r"""
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM quote_messages
+           WHERE topic = 'current_coin_prices_topic'),
+     o AS (SELECT v AS j FROM (SELECT try(decode(value)) AS v FROM m) y
+           WHERE json_valid(v) AND json_type(v) = 'OBJECT')
+""" + "UNION ALL".join(
+    _FIELD_PROFILE_SQL.replace("FIELD", f).replace("PATH", f'$."{f}"').replace("WS", _WS_SQL) for f in QUOTE_FIELDS
+)
+
+# DuckDB statement over `quote_messages`: distinct (symbol, name) pairs that differ after trimming.
+NAME_SYMBOL_MISMATCH_SQL = r"""
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM quote_messages
+           WHERE topic = 'current_coin_prices_topic'),
+     o AS (SELECT json_extract_string(v, '$.Symbol') AS s, json_extract_string(v, '$.Name') AS n
+           FROM (SELECT try(decode(value)) AS v FROM m) y
+           WHERE json_valid(v) AND json_type(v) = 'OBJECT'),
+     t AS (SELECT regexp_replace(s, '^WS+|WS+$', '', 'g') AS symbol, regexp_replace(n, '^WS+|WS+$', '', 'g') AS name
+           FROM o WHERE s IS NOT NULL AND n IS NOT NULL AND s <> 'N/A' AND n <> 'N/A')
+SELECT symbol, name, count(*) AS quotes FROM t WHERE symbol <> name GROUP BY 1, 2
+""".replace("WS", _WS_SQL)
+
+
 def field_quality(messages: DataFrame, long_chars: int = 64) -> DataFrame:
     """Per quote field (ten rows): how many values are NULL, ``N/A``, blank, padded or overlong,
     among messages whose value is a JSON object.  One pass computes all fifty counts, which are
