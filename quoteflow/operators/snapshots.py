@@ -35,6 +35,28 @@ SELECT node, start_time, end_time, quotes, ranks,
 FROM a
 """
 
+# DuckDB statement: symbols entering or leaving between consecutive complete snapshots of a node
+# that have the same depth.
+ENTRIES_EXITS_SQL = f"""
+WITH q AS (SELECT node, quote_id, event_time, symbol, rank FROM ({QUOTES_SQL}) x),
+     g AS (SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
+                           OR event_time - lag(event_time) OVER w > INTERVAL 1 SECOND THEN 1 ELSE 0 END AS s
+           FROM q WINDOW w AS (PARTITION BY node ORDER BY event_time, quote_id)),
+     n AS (SELECT *, sum(s) OVER (PARTITION BY node ORDER BY event_time, quote_id) AS sid FROM g),
+     l AS (SELECT *, min(event_time) OVER (PARTITION BY node, sid) AS start_time FROM n),
+     s AS (SELECT * FROM ({SNAPSHOT_REBUILD_SQL}) r WHERE complete),
+     p AS (SELECT node, start_time,
+                  lag(start_time) OVER (PARTITION BY node, quotes ORDER BY start_time) AS prev_start FROM s),
+     mem AS (SELECT DISTINCT node, start_time, symbol FROM l WHERE symbol IS NOT NULL),
+     cur AS (SELECT p.node, p.start_time, p.prev_start, m.symbol FROM p JOIN mem m USING (node, start_time)
+             WHERE p.prev_start IS NOT NULL),
+     prv AS (SELECT p.node, p.start_time, p.prev_start, m.symbol FROM p
+             JOIN mem m ON m.node = p.node AND m.start_time = p.prev_start WHERE p.prev_start IS NOT NULL)
+SELECT node, start_time, symbol, 'entered' AS change FROM (SELECT * FROM cur EXCEPT SELECT * FROM prv) a
+UNION ALL
+SELECT node, start_time, symbol, 'left' FROM (SELECT * FROM prv EXCEPT SELECT * FROM cur) b
+"""
+
 # DuckDB statement: gaps of more than ten minutes between consecutive snapshots of a node.
 CRAWLER_OUTAGES_SQL = f"""
 WITH s AS ({SNAPSHOT_REBUILD_SQL}),
