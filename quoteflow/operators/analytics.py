@@ -23,7 +23,7 @@ from quoteflow.functions.timefmt import (
     utc_hour_start,
 )
 from quoteflow.operators.messages import QUOTES_SQL
-from quoteflow.operators.ordered import lower_median, with_last_seen, with_previous
+from quoteflow.operators.ordered import label_runs, lower_median, with_last_seen, with_previous
 from quoteflow.session import materialize
 
 ORDER = ["event_time", "quote_id"]
@@ -140,20 +140,10 @@ def sliding_price_average(q: DataFrame, length: str = "60 minutes", slide: str =
     )
 
 
-def _gap_sessions(df: DataFrame, keys: list[str], gap_micros: int, order: list[str], out: str) -> DataFrame:
-    """Label each row with the start time of its run: a new run starts after a gap > gap_micros."""
-    df = _hour_bucket(df)
-    df = with_previous(df, keys, "_hb", order, [], out="_p")
-    gap = F.unix_micros("event_time") - F.unix_micros(F.col("_p.event_time"))
-    starts = df.withColumn("_start", F.when(F.col("_p").isNull() | (gap > gap_micros), F.col("event_time")))
-    # The look-back output is a checkpointed scan joined with a small carry: cheap to read twice.
-    return with_last_seen(starts, keys, "_hb", order, "_start", out, checkpoint_input=False).drop("_p", "_start", "_hb")
-
-
 def activity_sessions(q: DataFrame, silence_minutes: int = 30) -> DataFrame:
     """Per symbol, runs of quotes whose consecutive gaps are at most ``silence_minutes``."""
     rows = _with_symbol(q).select("symbol", "event_time", "quote_id")
-    labelled = _gap_sessions(rows, ["symbol"], silence_minutes * MICROS_PER_MINUTE, ORDER, "session")
+    labelled = label_runs(rows, ["symbol"], silence_minutes * MICROS_PER_MINUTE, ORDER, "session")
     return labelled.groupBy("symbol", "session").agg(
         F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"), F.count(F.lit(1)).alias("quotes")
     ).select("symbol", "first_time", "last_time", "quotes")

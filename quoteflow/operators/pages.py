@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quoteflow.functions.html import next_href, quote_rows
-from quoteflow.functions.payload import encode_json, json_array_elements
+from quoteflow.functions.payload import json_array_elements
 from quoteflow.functions.timefmt import format_in_zone
 from quoteflow.functions.uuid import mint_time_uuid
 from quoteflow.schema import (

@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.functions.timefmt import MICROS_PER_DAY, MICROS_PER_MINUTE, MICROS_PER_SECOND, floor_micros
-from quoteflow.operators.analytics import _gap_sessions
-from quoteflow.operators.ordered import with_previous
-from quoteflow.session import materialize
 from quoteflow.operators.messages import QUOTES_SQL
+from quoteflow.operators.ordered import label_runs, with_previous
+from quoteflow.session import materialize
 
 # DuckDB statement: snapshots rebuilt per UUID node from gaps above one second.
 SNAPSHOT_REBUILD_SQL = f"""
@@ -71,7 +70,7 @@ FROM p WHERE prev_start IS NOT NULL AND start_time - prev_start > INTERVAL 10 MI
 def quotes_with_snapshot(q: DataFrame, gap_seconds: int = 1) -> DataFrame:
     """Each quote with ``start_time``, the first event time of the snapshot it belongs to."""
     rows = q.select("node", "quote_id", "event_time", "symbol", "rank", "market_cap")
-    return _gap_sessions(rows, ["node"], gap_seconds * MICROS_PER_SECOND, ["event_time", "quote_id"], "start_time")
+    return label_runs(rows, ["node"], gap_seconds * MICROS_PER_SECOND, ["event_time", "quote_id"], "start_time")
 
 
 def snapshot_rebuild(q: DataFrame, gap_seconds: int = 1) -> DataFrame:

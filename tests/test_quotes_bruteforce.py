@@ -1,6 +1,5 @@
 """Distributed quote jobs against plain sequential versions, on the small table with odd rows."""
 
-import datetime as dt
 import math
 
 import pandas as pd
