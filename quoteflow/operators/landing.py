@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.functions.payload import json_array_elements, parse_payload, quote_struct, encode_json
-from quoteflow.functions.timefmt import MICROS_PER_MINUTE, wall_clock_to_utc
+from quoteflow.functions.timefmt import MICROS_PER_MINUTE, stamp_to_instant
 from quoteflow.functions.uuid import uuid_timestamp
 from quoteflow.schema import DEFAULT_TOPIC, QUOTE_FIELDS
 
@@ -216,7 +216,7 @@ def snapshot_zone_offset(scan: DataFrame, step_minutes: int = 15) -> DataFrame:
     )
     stamp = F.regexp_extract(F.col("_name"), r"^([0-9]{8}_[0-9]{6})\.json$", 1)
     named = first.where((stamp != "") & F.col("_et").isNotNull()).withColumn(
-        "_wall", wall_clock_to_utc(stamp, "yyyyMMdd_HHmmss", "UTC")
+        "_wall", stamp_to_instant(stamp, "UTC")
     ).where(F.col("_wall").isNotNull())
     diff_minutes = (F.unix_micros("_wall") - F.unix_micros("_et")) / F.lit(MICROS_PER_MINUTE)
     offset = (F.round(diff_minutes / F.lit(step_minutes), 0) * F.lit(step_minutes)).cast("int")
