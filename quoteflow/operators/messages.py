@@ -294,13 +294,22 @@ def dedupe_resent(typed_rows: DataFrame) -> DataFrame:
     """One row per quote identity (UUID), keeping the first delivered copy.
 
     The kept copy has the earliest broker timestamp, ties by partition then offset; ``copies``
-    counts the messages with that identity.  It is a single hash aggregation with map-side partial
-    aggregation, so resends of one quote never gather more than their own copies.
+    counts the distinct messages with that identity.  Input may still hold repeated records of one
+    message (overlapping exports): a first aggregation per (identity, message) folds those, and a
+    second per identity keeps the first copy.  Both use map-side partial aggregation, so neither
+    a hot identity nor a much-repeated message gathers more than one row per task before the
+    shuffle, and only typed columns are shuffled, not the raw payload.
     """
+    values = ["timestamp", *TYPED_VALUES]
+    per_message = (
+        typed_rows.where(F.col("event_time").isNotNull())
+        .groupBy("quote_id", "topic", "partition", "offset")
+        .agg(F.min(F.struct(*values)).alias("m"))
+        .select("quote_id", "partition", "offset", "m.*")
+    )
     first = F.min(F.struct("timestamp", "partition", "offset", *TYPED_VALUES)).alias("first")
     return (
-        typed_rows.where(F.col("event_time").isNotNull())
-        .groupBy("quote_id")
+        per_message.groupBy("quote_id")
         .agg(first, F.count(F.lit(1)).alias("copies"))
         .select("quote_id", "first.*", "copies")
         .withColumn("node", F.substring("quote_id", 21, 12))

@@ -58,8 +58,12 @@ def history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quotes(spark: SparkSession, folder: str) -> DataFrame:
-    """De-duplicated typed quotes."""
-    return msg.quotes(messages(spark, folder))
+    """De-duplicated typed quotes.  Records are parsed where they are read and only typed columns
+    are shuffled; repeated records of one message are folded by the de-duplication itself."""
+    from quoteflow.sources.messages import read_message_dump
+
+    raw = read_message_dump(spark, table_path(folder, "quote_messages"), spread_keys=None)
+    return msg.quotes(raw)
 
 
 # ---------------------------------------------------------------- topic and messages

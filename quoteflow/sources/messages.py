@@ -16,15 +16,18 @@ from quoteflow.schema import DEFAULT_TOPIC, MESSAGE_ID, MESSAGE_SCHEMA
 MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 
 
-def read_message_dump(spark: SparkSession, path: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Records of one topic from a Parquet dump of the topic (batch).
+def read_message_dump(
+    spark: SparkSession, path: str, topic: str = DEFAULT_TOPIC, spread_keys: list[str] | None = MESSAGE_ID
+) -> DataFrame:
+    """Records of one topic from a Parquet dump of the topic (batch), repeated records included.
 
-    The topic predicate is pushed to the Parquet scan.
+    The topic predicate is pushed to the Parquet scan.  A scan smaller than the cluster's
+    parallelism is redistributed, by ``spread_keys`` when given.
     """
     from quoteflow.sources.tables import spread
 
     scan = spark.read.schema(MESSAGE_SCHEMA).parquet(path).where(F.col("topic") == F.lit(topic))
-    return spread(scan, MESSAGE_ID)
+    return spread(scan, spread_keys)
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
