@@ -15,14 +15,21 @@ from quoteflow.plans import jobs
 _HIDDEN = re.compile(r"<script\b.*?</script>|<style\b.*?</style>|<!--.*?-->", re.S | re.I)
 
 
+@pytest.fixture(scope="module", params=["odd", "sf0.01"])
+def where(request, data_root):
+    import os
+
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
-def pages(spark, odd):
-    return jobs.pages(spark, odd).toPandas()
+def pages(spark, where):
+    return jobs.pages(spark, where).toPandas()
 
 
-def test_row_counts(spark, odd, pages):
+def test_row_counts(spark, where, pages):
     got = {}
-    for r in jobs.html_rows(spark, odd).collect():
+    for r in jobs.html_rows(spark, where).collect():
         got[(r.crawl_id, r.page_no)] = got.get((r.crawl_id, r.page_no), 0) + 1
     want = {}
     for p in pages.itertuples():
@@ -33,8 +40,8 @@ def test_row_counts(spark, odd, pages):
     assert got == want
 
 
-def test_next_links(spark, odd, pages):
-    got = {(r.crawl_id, r.page_no): (r.href, r.next_url) for r in jobs.next_page_links(spark, odd).collect()}
+def test_next_links(spark, where, pages):
+    got = {(r.crawl_id, r.page_no): (r.href, r.next_url) for r in jobs.next_page_links(spark, where).collect()}
     want = {}
     for p in pages.itertuples():
         visible = _HIDDEN.sub("", p.html)
@@ -48,11 +55,11 @@ def test_next_links(spark, odd, pages):
     assert got == want
 
 
-def test_distinct_page_urls(spark, odd, pages):
-    links = jobs.next_page_links(spark, odd).toPandas()
+def test_distinct_page_urls(spark, where, pages):
+    links = jobs.next_page_links(spark, where).toPandas()
     want = {}
     for crawl, url in list(zip(pages.crawl_id, pages.url)) + list(zip(links.crawl_id, links.next_url)):
         k = (crawl, url.split("#", 1)[0])
         want[k] = want.get(k, 0) + 1
-    got = {(r.crawl_id, r.page_url): r.requests for r in jobs.distinct_page_urls(spark, odd).collect()}
+    got = {(r.crawl_id, r.page_url): r.requests for r in jobs.distinct_page_urls(spark, where).collect()}
     assert got == want
