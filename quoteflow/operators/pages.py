@@ -180,13 +180,6 @@ def snapshot_documents(kept: DataFrame, zone: str = "UTC") -> DataFrame:
     return docs.select("label", "crawl_id", "page_no", F.to_json(F.transform("rows", lambda r: r.q)).alias("value"))
 
 
-def _local(path: str) -> str:
-    from urllib.parse import urlparse
-
-    p = urlparse(path)
-    return p.path if p.scheme in ("", "file") else path
-
-
 def _write_documents(batches, folder: str):
     """Executor side: write each document to ``<folder>/<label>/<crawl_id>.<page_no>.json``.
 
@@ -197,9 +190,9 @@ def _write_documents(batches, folder: str):
     import uuid as _uuid
     from urllib.parse import quote
 
-    import pyarrow.fs as pafs
+    from quoteflow.sources.files import resolve
 
-    fs, base = pafs.FileSystem.from_uri(_local(folder)) if "://" in folder else (pafs.LocalFileSystem(), _local(folder))
+    fs, base = resolve(folder)
     for pdf in batches:
         paths, sizes = [], []
         for label, crawl_id, page_no, value in zip(pdf["label"], pdf["crawl_id"], pdf["page_no"], pdf["value"]):

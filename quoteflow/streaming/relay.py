@@ -15,9 +15,6 @@ committed; skipped and rejected files are never touched.
 
 from __future__ import annotations
 
-import os
-from urllib.parse import urlparse
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,25 +24,26 @@ from quoteflow.schema import DEFAULT_TOPIC
 from quoteflow.sources.landing import stream_landing
 
 
-def _local_path(uri: str) -> str:
-    p = urlparse(uri)
-    return p.path if p.scheme in ("", "file") else uri
-
-
 def _remove_files(paths, mode: str, archive_dir: str | None):
-    """Executor-side cleanup of one partition of relayed files."""
-    import shutil
+    """Executor-side cleanup of one partition of relayed files (delete, or move under the archive)."""
+    from quoteflow.sources.files import exists, resolve
 
     for row in paths:
-        src = _local_path(row.path)
-        if not os.path.exists(src):
+        fs, src = resolve(row.path)
+        if not exists(fs, src):
             continue
         if mode == "delete":
-            os.remove(src)
+            fs.delete_file(src)
         else:
-            dst = os.path.join(archive_dir, src.lstrip("/"))
-            os.makedirs(os.path.dirname(dst), exist_ok=True)
-            shutil.move(src, dst)
+            afs, base = resolve(archive_dir)
+            dst = f"{base.rstrip('/')}/{src.lstrip('/')}"
+            afs.create_dir(dst.rsplit("/", 1)[0], recursive=True)
+            if afs.type_name == fs.type_name:
+                fs.move(src, dst)
+            else:
+                with fs.open_input_stream(src) as inp, afs.open_output_stream(dst) as out:
+                    out.write(inp.read())
+                fs.delete_file(src)
 
 
 def start_relay(

@@ -174,3 +174,21 @@ def test_dedupe_and_arrival_streams_equal_batch(spark, dump):
     q = start_console_preview(stream_messages(spark, dump_path=dump), rows=2, available_now=True)
     q.awaitTermination(300)
     assert q.exception() is None
+
+
+def test_relay_archive_cleanup(spark):
+    root = _scratch()
+    landing_dir = os.path.join(root, "landing")
+    _landing(landing_dir)
+    archive = os.path.join(root, "archive")
+    ck, dump = os.path.join(root, "ck"), os.path.join(root, "topic")
+    for extra in (None, "crawler-2/20241212_172000.json"):
+        if extra:
+            with open(os.path.join(landing_dir, extra), "w") as f:
+                f.write('[{"Rank": "5"}]')
+        q = start_relay(spark, landing_dir + "/*", ck, dump_path=dump, available_now=True, cleanup="archive", archive_dir=archive)
+        q.awaitTermination(300)
+    moved = {os.path.basename(f) for _, _, fs in os.walk(archive) for f in fs}
+    assert {"20241212_171428.json", "20241212_171500.json"} <= moved
+    assert "20241212_171600.json" not in moved and "output.json" not in moved
+    assert os.path.exists(os.path.join(landing_dir, "crawler-1", "20241212_171600.json"))
