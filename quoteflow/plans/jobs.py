@@ -62,6 +62,29 @@ def quotes(spark: SparkSession, folder: str) -> DataFrame:
     return msg.quotes(messages(spark, folder))
 
 
+def store_quotes(spark: SparkSession, folder: str, path: str) -> None:
+    """Write the de-duplicated typed quotes once as Parquet, partitioned by UTC day, so that the
+    analytics can read them (with day filters pruning whole folders) instead of re-deriving them
+    from the topic."""
+    from quoteflow.functions.timefmt import utc_day
+
+    quotes(spark, folder).withColumn("day", utc_day(F.col("event_time"))).write.mode("errorifexists").partitionBy(
+        "day"
+    ).parquet(path)
+
+
+def read_quotes(spark: SparkSession, path: str) -> DataFrame:
+    """The stored quote table written by :func:`store_quotes`."""
+    return spark.read.parquet(path)
+
+
+def quotes_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the de-duplicated typed quotes in a new work folder and read them back."""
+    path = work_folder(spark, "quotes")
+    store_quotes(spark, folder, path)
+    return read_quotes(spark, path)
+
+
 # ---------------------------------------------------------------- topic and messages
 
 

@@ -194,3 +194,18 @@ def test_crawl_chain_walk(spark, odd):
             cur = succ
             seen.append(succ)
     assert got == want
+
+
+def test_stored_quote_table(spark, odd, frames):
+    from pyspark.sql import functions as F
+
+    from quoteflow.operators import analytics as an
+    from quoteflow.plans import jobs
+
+    _, _, q, _ = frames
+    stored = jobs.quotes_table(spark, odd)
+    assert stored.drop("day").exceptAll(q.select(*[c for c in stored.columns if c != "day"])).count() == 0
+    assert stored.count() == q.count()
+    one_day = stored.where(F.col("day") == stored.agg(F.min("day")).first()[0])
+    assert "PartitionFilters: [isnotnull(day" in one_day._jdf.queryExecution().executedPlan().toString()
+    assert an.hourly_ohlc(stored).exceptAll(an.hourly_ohlc(q)).count() == 0
