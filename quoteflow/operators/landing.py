@@ -65,6 +65,18 @@ WITH f AS (SELECT path, content, regexp_extract(path, '[^/]*$') AS name FROM sna
            FROM e)
 """
 
+# DuckDB statement over `snapshot_files`: quote rows of readable snapshot files (object elements).
+SNAPSHOT_SCAN_SQL = _LANDING_ELEMENTS_SQL + """
+SELECT path, position,
+       json_extract_string(el, '$.Rank') AS "Rank", json_extract_string(el, '$.Name') AS "Name",
+       json_extract_string(el, '$.Symbol') AS "Symbol", json_extract_string(el, '$.Price') AS "Price",
+       json_extract_string(el, '$."Market Cap"') AS "Market Cap", json_extract_string(el, '$.Volume') AS "Volume",
+       json_extract_string(el, '$."Change (1h)"') AS "Change (1h)",
+       json_extract_string(el, '$."Change (24h)"') AS "Change (24h)",
+       json_extract_string(el, '$."Change (7d)"') AS "Change (7d)", json_extract_string(el, '$.uuid') AS uuid
+FROM e WHERE json_type(el) = 'OBJECT'
+"""
+
 # DuckDB statement over `snapshot_files`: everything the relay refuses, with the reason.
 BAD_INPUT_ISOLATION_SQL = _LANDING_ELEMENTS_SQL + """
 SELECT path, CAST(NULL AS INTEGER) AS position, 'not_array' AS reason FROM r WHERE NOT ok
