@@ -27,8 +27,12 @@ FILTER_BITS = 1 << 23
 PART = 1 << 13
 
 
+def split_words(text: bytes | None) -> list[bytes]:
+    return (text or b"").translate(LETTERS).split()
+
+
 def hashed_words(text: bytes | None) -> np.ndarray:
-    return word_hashes((text or b"").translate(LETTERS).split())
+    return word_hashes(split_words(text))
 
 
 def word_filter(words: DataFrame) -> np.ndarray:
