@@ -112,7 +112,7 @@ def earlier_windows(rows: pd.DataFrame) -> pd.DataFrame:
     smallest = h[np.maximum.accumulate(np.where(new, np.arange(len(h)), 0)), 2]
     chosen = np.zeros(len(every), bool)
     chosen[order] = h[:, 2] > smallest
-    return returned(rows, data, chosen)
+    return returned(rows, [d[:, :2] for d in data], chosen)
 
 
 def repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -163,7 +163,7 @@ def repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
         block = Block(pdf, window)
         starts = block.starts(window)
         first, second = block.windows(starts)
-        elsewhere = gathered(earlier, 3)
+        elsewhere = gathered(earlier, 2)
         elsewhere = elsewhere[np.argsort(elsewhere[:, 0])]
         at = found(elsewhere[:, 0], first)
         later = (at >= 0) & (elsewhere[at, 1] == second) if len(elsewhere) else np.zeros(len(first), bool)
