@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from quoteflow.sources.tables import table_path
 
 #: Text held by one grouped Python call.
 BLOCK_BYTES = 4 << 20
+#: Bits of a filter, 1 MB, and of the parts that it is built in.
+FILTER_BITS = 1 << 23
+PART = 1 << 13
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,6 +39,23 @@ def blocks_for(docs: DataFrame, block_bytes: int = BLOCK_BYTES, text: str = "tex
     return int(total // block_bytes) + 1
 
 
+def bit_filter(values: DataFrame) -> np.ndarray:
+    """A bitmap of the lowest bits of the only column, ``h``, built in parts on the executors.  Its size is
+    fixed: a full filter lets every value pass and so costs time, never results."""
+    slot = F.pmod("h", F.lit(FILTER_BITS))
+
+    def part(pdf: pd.DataFrame) -> pd.DataFrame:
+        marks = np.zeros(PART, bool)
+        marks[pdf["slot"].to_numpy() % PART] = True
+        return pd.DataFrame({"part": [pdf["part"].iloc[0]], "bits": [np.packbits(marks).tobytes()]})
+
+    parts = values.select(slot.alias("slot")).distinct().withColumn("part", F.floor(F.col("slot") / PART))
+    bits = np.zeros((FILTER_BITS // PART, PART // 8), np.uint8)
+    for row in parts.groupBy("part").applyInPandas(part, "part long, bits binary").collect():
+        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return np.unpackbits(bits.ravel()).astype(bool)
+
+
 def components(links: DataFrame) -> DataFrame:
     """``(id, component)`` for every id in the links ``(a, b)``; ``component`` is the smallest id
     reachable.

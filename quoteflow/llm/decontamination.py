@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.llm.corpus import documents, identity
+from quoteflow.llm.corpus import FILTER_BITS, bit_filter, documents, identity
 from quoteflow.llm.hashing import U, word_hashes
 from quoteflow.sources.tables import table_path
 
@@ -22,9 +22,6 @@ from quoteflow.sources.tables import table_path
 LETTERS = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
 )
-#: Bits of a word filter: 1 MB however large the benchmark is.
-FILTER_BITS = 1 << 23
-PART = 1 << 13
 
 
 def split_words(text: bytes | None) -> list[bytes]:
@@ -35,23 +32,6 @@ def hashed_words(text: bytes | None) -> np.ndarray:
     return word_hashes(split_words(text))
 
 
-def word_filter(words: DataFrame) -> np.ndarray:
-    """A bitmap of the hashes in the only column, ``h``: built in parts on the executors.  A full filter
-    lets every word pass and so costs time, never results."""
-    slot = F.pmod("h", F.lit(FILTER_BITS))
-
-    def part(pdf: pd.DataFrame) -> pd.DataFrame:
-        marks = np.zeros(PART, bool)
-        marks[pdf["slot"].to_numpy() % PART] = True
-        return pd.DataFrame({"part": [pdf["part"].iloc[0]], "bits": [np.packbits(marks).tobytes()]})
-
-    parts = words.select(slot.alias("slot")).distinct().withColumn("part", F.floor(F.col("slot") / PART))
-    bits = np.zeros((FILTER_BITS // PART, PART // 8), np.uint8)
-    for row in parts.groupBy("part").applyInPandas(part, "part long, bits binary").collect():
-        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
-    return np.unpackbits(bits.ravel()).astype(bool)
-
-
 def item_windows(items: DataFrame, window: int) -> DataFrame:
     """``item_id, words``: the hashed words of each distinct window of an item; a shorter item is one."""
 
@@ -79,7 +59,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 10) -> Da
     texts = docs.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", identity().alias("id"), F.col("text").cast("binary").alias("text")
     )
-    known = texts.sparkSession.sparkContext.broadcast(word_filter(windows.select(F.explode("words").alias("h"))))
+    known = texts.sparkSession.sparkContext.broadcast(bit_filter(windows.select(F.explode("words").alias("h"))))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -92,7 +72,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 10) -> Da
     rarest = F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "h", "at")).alias("rarest")
     keyed = ranked.groupBy("item_id", "words").agg(rarest).where("rarest.n > 0")
     keyed = keyed.select("item_id", "words", F.col("rarest.h").alias("h"), F.col("rarest.at").alias("offset"))
-    sought = texts.sparkSession.sparkContext.broadcast(word_filter(keyed.select("h")))
+    sought = texts.sparkSession.sparkContext.broadcast(bit_filter(keyed.select("h")))
 
     def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:

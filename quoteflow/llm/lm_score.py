@@ -91,11 +91,21 @@ class ContextMixer:
         self.weights = np.full((GATES, len(CONTEXTS)), 0.3, np.float32)
         self.refined = np.zeros((GATES, STEPS, 2))
 
+    def __getstate__(self) -> dict:
+        """Workers get the counts compressed; a half-precision number keeps those that are small exactly."""
+        most = np.maximum(self.counts.max(1, keepdims=True), 65_000)
+        return self.__dict__ | {"counts": zlib.compress((self.counts * (65_000 / most)).astype(np.float16).tobytes(), 1)}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__ |= state
+        self.counts = np.frombuffer(zlib.decompress(state["counts"]), np.float16).reshape(-1, 2)
+
     def combined(self, slots: np.ndarray, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Predictions in the logistic domain, the gate of each bit, and the combined prediction.  ``known`` are
         the bits themselves if they are part of the counts: one occurrence of each is left out."""
         # Both counts of a slot lie together and are fetched as one.
-        pair = self.counts.view(U).ravel()[slots].view(np.float32).reshape(*slots.shape, 2)
+        whole = np.uint32 if self.counts.dtype == np.float16 else U
+        pair = self.counts.view(whole).ravel()[slots].view(self.counts.dtype).reshape(*slots.shape, 2).astype(np.float32)
         zeros, ones = pair[..., 0], pair[..., 1]
         if known is not None:
             zeros, ones = np.maximum(zeros - (1 - known), 0), np.maximum(ones - known, 0)
@@ -241,6 +251,7 @@ def fit_mixer(words: DataFrame) -> ContextMixer:
         x, cut = sums.sort_values("at")["x"].to_numpy(), 1 + model.weights.size
         model.weights = (x[1:cut] / x[0]).reshape(model.weights.shape).astype(np.float32)
         model.refined = x[cut:].reshape(model.refined.shape)
+    held.destroy()
     return model
 
 

@@ -10,14 +10,14 @@ exactly as sorted arrays.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.llm.corpus import components, documents, identity
+from quoteflow.llm.corpus import FILTER_BITS, bit_filter, components, documents, identity
 from quoteflow.llm.hashing import U, mixed, window_hashes, word_hashes
 from quoteflow.session import materialize
 
@@ -27,7 +27,6 @@ BAND = 1.5
 BITS = 1024
 #: Members of one tile that are compared with each other at once.
 SIDE = 1024
-SETS = "id long, n long, s1 long, s2 long, bits binary, tiles array<long>"
 
 
 def shingles(text: bytes | None, size: int) -> np.ndarray:
@@ -80,15 +79,24 @@ def as_words(bits: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(bits), U).reshape(-1, BITS // 64)
 
 
+def passing(ids: DataFrame) -> Callable[[pd.Series], np.ndarray]:
+    """A test for the values of the column ``id``, which may let some others pass."""
+    known = ids.sparkSession.sparkContext.broadcast(bit_filter(ids.select(F.col("id").alias("h"))))
+    return lambda values: known.value[values.to_numpy() & (FILTER_BITS - 1)]
+
+
 def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose texts reach the similarity.  Only texts that occur in a pair move."""
+    """The pairs ``(a, b)`` whose texts reach the similarity.  Only the sets of texts in a pair move."""
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    wanted = passing(ids)
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
+            pdf = pdf[wanted(pdf["id"])]
             yield pd.DataFrame({"id": pdf["id"], "grams": [shingles(t, size).tobytes() for t in pdf["text"]]})
 
-    grams = materialize(texts.join(ids, "id", "left_semi").dropDuplicates(["id"]).mapInPandas(sets, "id long, grams binary"))
+    grams = texts.mapInPandas(sets, "id long, grams binary").join(ids, "id", "left_semi")
+    grams = materialize(grams.groupBy("id").agg(F.min("grams").alias("grams")))
 
     @F.pandas_udf("boolean")
     def linked(x: pd.Series, y: pd.Series) -> pd.Series:
@@ -107,32 +115,38 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     lower-cased; a text with fewer words than ``size`` has its whole sequence as one n-gram; without words it has an
     empty set and no links.
 
-    Equal sets are folded first.  Then each tile compares its members with one of them, drawn anew
-    for each tile, which joins most large groups of near copies at a cost in proportion to
-    their size.  Only members of a tile that are still apart are compared with each other, in squares
+    Equal sets are folded first.  Then each tile compares its members with one of them, which joins most
+    large groups of near copies at a cost in proportion to their size.  Only members of a tile that are still apart are compared with each other, in squares
     of bounded size, so no link is lost and no group is expanded into all its pairs.
     """
     texts = docs.select(identity().alias("id"), F.col("text").cast("binary").alias("text"))
 
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fingerprint(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            sets = [shingles(t, size) for t in pdf.pop("text")]
+            sums = np.array([[mixed(x, k).sum(dtype=U) for k in (1, 2)] for x in sets], U).reshape(-1, 2).view(np.int64)
+            yield pdf.assign(n=[len(x) for x in sets], s1=sums[:, 0], s2=sums[:, 1])
+
+    sets = materialize(texts.mapInPandas(fingerprint, "id long, n long, s1 long, s2 long"))
+    heads = materialize(sets.where("n > 0").groupBy("s1", "s2", "n").agg(F.min("id").alias("id")))
+    # A copy that passes this test as well is linked to its head like any other document.
+    first = passing(heads.select("id"))
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
-            for i, text in zip(pdf["id"], pdf["text"]):
-                x = shingles(text, size)
-                s = np.array([mixed(x, k).sum(dtype=U) for k in (1, 2)], U).view(np.int64)
-                keys = tiles(x, percent).view(np.int64) if len(x) else []
-                rows.append((i, len(x), s[0], s[1], signature(x).tobytes(), keys))
-            yield pd.DataFrame(rows, columns=["id", "n", "s1", "s2", "bits", "tiles"])
-
-    sets = materialize(texts.mapInPandas(describe, SETS))
-    heads = sets.where("n > 0").groupBy("s1", "s2", "n").agg(F.min(F.struct("id", "bits", "tiles")).alias("head"))
-    heads = materialize(heads.select("s1", "s2", "n", "head.*"))
-    members = heads.select(F.explode("tiles").alias("tile"), "id")
-
-    drawn = F.min(F.struct(F.xxhash64("id", "tile").alias("draw"), "id"))
-    shared = members.groupBy("tile").agg(F.count("*").alias("k"), drawn["id"].alias("b")).where("k > 1")
-    met = materialize(members.join(shared, "tile").select("tile", "k", "id", "b"))
-    facts = heads.select("id", "n", "bits")
+            pdf = pdf[first(pdf["id"])]
+            sets = [(i, x) for i, x in zip(pdf["id"], (shingles(t, size) for t in pdf["text"])) if len(x)]
+            rows = [(i, len(x), signature(x).tobytes(), tiles(x, percent).view(np.int64)) for i, x in sets]
+            yield pd.DataFrame(rows, columns=["id", "n", "bits", "tiles"])
+
+    placed = materialize(texts.mapInPandas(place, "id long, n long, bits binary, tiles array<long>"))
+    members = placed.select(F.explode("tiles").alias("tile"), "id")
+    shared = members.groupBy("tile").agg(F.count("*").alias("k")).where("k > 1")
+    members = materialize(members.join(shared, "tile"))
+    # One order for all tiles, so that those of one group of near copies mostly choose the same member.
+    chosen = members.groupBy("tile").agg(F.min(F.struct(F.xxhash64("id").alias("order"), "id"))["id"].alias("b"))
+    met = members.join(chosen, "tile").select("tile", "k", "id", "b")
+    facts = placed.select("id", "n", "bits").dropDuplicates(["id"])
 
     @F.pandas_udf("boolean")
     def may_link(n1: pd.Series, b1: pd.Series, n2: pd.Series, b2: pd.Series) -> pd.Series:
