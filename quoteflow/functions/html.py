@@ -32,6 +32,9 @@ IMPLIED_CLOSE = {
 }
 
 
+TABLE_PARTS = {"table", "caption", "thead", "tbody", "tfoot", "tr", "td", "th"}
+
+
 class Node:
     __slots__ = ("tag", "attrs", "classes", "children", "parent")
 
@@ -91,10 +94,14 @@ class _TreeBuilder(HTMLParser):
             self.stack.pop()
 
     def handle_endtag(self, tag):
+        # An end tag reaches no further than the open cell or table; those of table parts stay in their table.
+        scopes = {"table"} if tag in TABLE_PARTS else {"td", "th", "caption", "table"}
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
                 del self.stack[i:]
                 return
+            if self.stack[i].tag in scopes:
+                return
 
     def handle_data(self, data):
         if self.stack[-1].tag in RAW_TEXT:

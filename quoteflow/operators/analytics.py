@@ -330,7 +330,8 @@ def change_check(q: DataFrame, lookback_hours: int = 24, tolerance_hours: int =
     matched = seen.where(F.col("_seen").isNotNull() & (F.unix_micros(F.col("_seen.bt")) >= earliest)).select(
         "quote_id", F.col("_seen.bp").alias("base_price")
     )
-    observed = (F.col("price").cast("double") / F.col("base_price").cast("double") - 1.0) * 100.0
+    # A base price of zero gives no observed change.
+    observed = (F.try_divide(F.col("price").cast("double"), F.col("base_price").cast("double")) - 1.0) * 100.0
     return (
         probes.join(matched, "quote_id")
         .select(

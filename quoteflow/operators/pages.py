@@ -48,10 +48,20 @@ def _page_rows(html: pd.Series) -> pd.Series:
 LINK_TYPE = T.StructType([T.StructField("href", T.StringType()), T.StructField("next_url", T.StringType())])
 
 
+def resolve_link(url: str | None, href: str | None) -> str | None:
+    """The absolute form of ``href`` on the page ``url``, its fragment included; NULL if it is malformed."""
+    if url is None or href is None:
+        return None
+    try:
+        return urljoin(url, href) + ("#" if href.strip().endswith("#") else "")
+    except ValueError:
+        return None
+
+
 @F.pandas_udf(LINK_TYPE)
 def _page_link(url: pd.Series, html: pd.Series) -> pd.DataFrame:
     hrefs = html.map(lambda h: next_href(h, NEXT_LINK_CLASS))
-    nxt = [urljoin(u, h) if h is not None and u is not None else None for u, h in zip(url, hrefs)]
+    nxt = [resolve_link(u, h) for u, h in zip(url, hrefs)]
     return pd.DataFrame({"href": hrefs, "next_url": nxt})
 
 
@@ -182,7 +192,7 @@ def snapshot_documents(kept: DataFrame, zone: str = "UTC") -> DataFrame:
 
 
 def _write_documents(batches, folder: str):
-    """Executor side: write each document to ``<folder>/<label>/<crawl_id>.<page_no>.json``.
+    """Executor side: write each document to ``<folder>/<label>/crawl-<crawl_id>.<page_no>.json``.
 
     A file lands atomically: it is written under a hidden temporary name in the same folder and
     then moved into place, so a reader never sees half a file.  Names are a function of the page,
@@ -196,7 +206,8 @@ def _write_documents(batches, folder: str):
         paths, sizes = [], []
         for label, crawl_id, page_no, value in zip(pdf["label"], pdf["crawl_id"], pdf["page_no"], pdf["value"]):
             d = f"{base.rstrip('/')}/{label}"
-            name = f"{quote(crawl_id, safe='')}.{int(page_no)}.json"
+            # Spark's readers pass over names that start with an underscore or a dot.
+            name = f"crawl-{quote(crawl_id, safe='')}.{int(page_no)}.json"
             fs.create_dir(d, recursive=True)
             data = value.encode("utf-8")
             tmp = f"{d}/.{name}.{_uuid.uuid4().hex}.tmp"
@@ -212,7 +223,7 @@ def write_snapshots(docs: DataFrame, folder: str) -> DataFrame:
     """Write each snapshot document as its own file, one array per file, grouped in one folder per
     label, and return the written paths (the write runs when the result is evaluated).
 
-    File names carry the crawl and page (``<crawl_id>.<page_no>.json``, the crawl id URL-encoded),
+    File names carry the crawl and page (``crawl-<crawl_id>.<page_no>.json``, the crawl id URL-encoded),
     so two pages that share a label never share a file.
     """
     return docs.select("label", "crawl_id", "page_no", "value").mapInPandas(
@@ -225,7 +236,7 @@ def read_snapshots(spark, folder: str) -> DataFrame:
     from quoteflow.sources.landing import read_landing
 
     files = read_landing(spark, folder, candidates_only=True)
-    name = F.regexp_extract("path", r"([^/]*)/([^/]*)\.([0-9]+)\.json$", 2)
+    name = F.regexp_extract("path", r"([^/]*)/crawl-([^/]*)\.([0-9]+)\.json$", 2)
     return files.select(
         F.url_decode(name).alias("crawl_id"),
         F.regexp_extract("path", r"\.([0-9]+)\.json$", 1).cast("int").alias("page_no"),

@@ -120,9 +120,10 @@ def snapshot_stats(labelled: DataFrame) -> DataFrame:
 
 
 def market_dominance(snapshots: DataFrame) -> DataFrame:
-    """Share of the rank-1 asset's market cap in each complete snapshot with all caps known."""
+    """Share of the rank-1 asset's market cap in each complete snapshot with all caps known; NULL where
+    they add up to zero."""
     s = snapshots.where(F.col("complete") & F.col("total_cap").isNotNull())
-    share = F.col("top_cap").cast("double") / F.col("total_cap").cast("double")
+    share = F.try_divide(F.col("top_cap").cast("double"), F.col("total_cap").cast("double"))
     return s.select("node", "start_time", "top_symbol", share.alias("share"), "total_cap")
 
 

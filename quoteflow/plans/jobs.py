@@ -359,7 +359,8 @@ def crawl_chain(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_label(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
-    return pg.snapshot_labels(pages(spark, folder), zone)
+    first = read_table(spark, folder, "quote_pages").groupBy("crawl_id", "page_no").agg(F.min("fetched_at").alias("fetched_at"))
+    return pg.snapshot_labels(first, zone)
 
 
 def first_n_per_crawl(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,14 +11,16 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Only when the session names none (a local session, as in tests) is a fresh local folder made
-    and registered, so that later calls in the same session share it.
+    Only a local session, as in tests, may name none: a fresh local folder is then made and registered,
+    so that later calls in the same session share it.  On a cluster that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     root = sc.getConf().get("spark.checkpoint.dir", None)
+    if not root and not sc.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="quoteflow-checkpoints-")
     sc.setCheckpointDir(root)

@@ -36,3 +36,9 @@ def test_next_link_first_with_href():
 def test_no_rows():
     assert quote_rows("<p>nothing</p>", ROW_CLASS, CELL_SELECTORS, CELL_CLASS_PREFIX) == []
     assert quote_rows(None, ROW_CLASS, CELL_SELECTORS, CELL_CLASS_PREFIX) == []
+
+
+def test_a_stray_end_tag_stays_within_its_cell():
+    row = '<tr class="row"><td class="c-a">1</div></td><td class="c-b">2</td><td class="c-c">3</td></tr>'
+    page = f"<div><table><tbody>{row}</tbody></table></div>"
+    assert [(pos, cells) for pos, cells, _ in quote_rows(page, "row", {}, "c-")] == [(1, 3)]
