@@ -92,9 +92,8 @@ class ContextMixer:
         self.refined = np.zeros((GATES, STEPS, 2))
 
     def __getstate__(self) -> dict:
-        """Workers get the counts compressed; a half-precision number keeps those that are small exactly."""
-        most = np.maximum(self.counts.max(1, keepdims=True), 65_000)
-        return self.__dict__ | {"counts": zlib.compress((self.counts * (65_000 / most)).astype(np.float16).tobytes(), 1)}
+        """Workers get the counts compressed."""
+        return self.__dict__ | {"counts": zlib.compress(halved(self.counts).tobytes(), 1)}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__ |= state
@@ -140,6 +139,13 @@ class ContextMixer:
         return np.bincount(letters.owner, total[letters.way], len(words))
 
 
+def halved(counts: np.ndarray) -> np.ndarray:
+    """Counts of zeros and ones in half precision, which keeps small ones exactly; pairs of large ones shrink
+    together."""
+    most = np.maximum(counts.max(1, keepdims=True), 65_000)
+    return (counts * (65_000 / most)).astype(np.float16)
+
+
 def step(x: np.ndarray) -> np.ndarray:
     return np.rint((np.clip(x, -8, 8) + 8) * ((STEPS - 1) / 16)).astype(np.int64)
 
@@ -193,12 +199,12 @@ def regrouped(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFra
 
 
 def summed(rows: DataFrame, *by: str) -> DataFrame:
-    """Add up the arrays of each group."""
+    """Add up the count tables of each group."""
     kept = [c for c in rows.columns if c != "data"]
 
     def add(pdf: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(d, np.float32) for d in pdf["data"])
-        return pdf[kept].head(1).assign(data=[total.tobytes()])
+        total = sum(np.frombuffer(d, np.float16).astype(np.float32) for d in pdf["data"])
+        return pdf[kept].head(1).assign(data=[halved(total.reshape(-1, 2)).tobytes()])
 
     return rows.groupBy(*by).applyInPandas(add, rows.schema)
 
@@ -226,13 +232,14 @@ def fit_mixer(words: DataFrame) -> ContextMixer:
         used = np.flatnonzero(segments.any(1))
         for at in range(0, len(used), 256):
             part = used[at : at + 256]
-            yield pd.DataFrame({"segment": part, "salt": salt, "data": [segments[i].tobytes() for i in part]})
+            yield pd.DataFrame({"segment": part, "salt": salt, "data": [halved(segments[i].reshape(-1, 2)).tobytes() for i in part]})
 
     counted = known.sortWithinPartitions("word").mapInPandas(count, "segment long, salt long, data binary")
     table = np.zeros((OFFSETS[-1] // SEGMENT, 2 * SEGMENT), np.float32)
     # The table has a fixed size: 2 * OFFSETS[-1] numbers of 4 bytes.
-    for row in summed(summed(counted, "segment", "salt"), "segment").toLocalIterator():
-        table[row["segment"]] = np.frombuffer(row["data"], np.float32)
+    counted = summed(counted, "segment", "salt") if tasks > 64 else counted
+    for row in summed(counted, "segment").toLocalIterator():
+        table[row["segment"]] = np.frombuffer(row["data"], np.float16)
     model = ContextMixer(table.reshape(-1, 2))
     held = words.sparkSession.sparkContext.broadcast(model)
 
