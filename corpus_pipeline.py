@@ -8,6 +8,7 @@ with, and returns the rows of ``docs`` that it keeps, with their columns.  The l
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quoteflow.llm.bpe import encode_texts, tokenizer_definition
 from quoteflow.llm.corpus import documents
@@ -22,7 +23,8 @@ from quoteflow.sources.tables import table_path
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that the classifier, trained on the folder's labels, takes for clean."""
     model = fit_toxicity(documents(spark, folder), spark.read.parquet(table_path(folder, "labels")))
-    return score_toxicity(docs, model).where("toxicity < 0.5").select(*[f"`{c}`" for c in docs.columns])
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
+    return score_toxicity(rows, model).where("toxicity < 0.5").select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
