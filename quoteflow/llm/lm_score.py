@@ -217,7 +217,8 @@ def fit_mixer(words: DataFrame) -> ContextMixer:
     """
     known = words.where("n > 0").select("word", "topic", "n")
     tasks = known.count() // 1_000_000 + 1
-    known = known.repartition(tasks, "word")
+    # Few large tasks: each sends a table, whatever its number of words.
+    known = known.repartition(tasks)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table, salt = np.zeros(2 * OFFSETS[-1], np.float32), 0

@@ -39,18 +39,22 @@ def shingles(text: bytes | None, size: int) -> np.ndarray:
 
 def tiles(x: np.ndarray, percent: int) -> np.ndarray:
     """Keys of the tiles of a sorted set: for its size band, and for the next if a partner can be there."""
-    keys = []
+    keys, apart = [], (100 - percent) / percent
     band = int(math.log(len(x)) / math.log(BAND) + 1e-9)
     for b in (band, band + 1):
         least = math.ceil(BAND**b - 1e-6)
         if b > band and 100 * len(x) < percent * least:
             break
-        ranges = int(BAND ** (b + 1) * (100 - percent) / percent + 1e-6) + 1
+        ranges = int(BAND ** (b + 1) * apart * (1 + 2 * math.exp(-1 / apart)) + 1e-6) + 1
         edges = np.array([(i << 64) // ranges for i in range(ranges)], U)
         cuts = np.append(np.searchsorted(x, edges), len(x))
         sums = np.append(U(0), np.cumsum(mixed(x, 3)))
         part = sums[cuts[1:]] - sums[cuts[:-1]]
-        keys.append(mixed(part + mixed(np.arange(ranges, dtype=U), 100 + b)))
+        key = mixed(part + mixed(np.arange(ranges, dtype=U), 100 + b))
+        # Partners agree on all ranges but len(x) * apart.  If that is more than are empty, they agree on one
+        # with members, and the empty ones, which many sets share, aren't needed.
+        full = cuts[1:] > cuts[:-1]
+        keys.append(key[full] if ranges - int(len(x) * apart + 1e-6) > ranges - full.sum() else key)
     return np.concatenate(keys)
 
 
