@@ -13,7 +13,7 @@ the model learns from and scores the vocabulary with its counts, not the running
 from __future__ import annotations
 
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,8 +36,8 @@ SEEN, STEPS = np.array([1, 3, 10, 40, 200]), 33
 GATES = (len(SEEN) + 1) ** 2
 #: The end of a text: white space, so no word.
 END = b"\n"
-#: Words counted or scored, and learned from, at once.
-MANY, FEW = 50_000, 5_000
+#: Words counted or scored, and learned from, at once: few enough for their arrays to stay in the processor's cache.
+MANY, FEW = 10_000, 5_000
 RATE = 0.05
 
 
@@ -119,7 +119,8 @@ class ContextMixer:
         weight = letters.weights(words["n"].to_numpy())
         for bit, slots in letters.bits():
             said, gate, x = self.combined(slots, bit)
-            np.add.at(self.refined, (gate, step(x), bit), weight)
+            cell = (gate * STEPS + step(x)) * 2 + bit
+            self.refined += np.bincount(cell, weight, self.refined.size).reshape(self.refined.shape)
             error = (bit - 1 / (1 + np.exp(-x))) * weight
             total = np.bincount(gate, weight, GATES) + 1
             for k in range(len(CONTEXTS)):
@@ -156,8 +157,11 @@ def split(text: bytes | None) -> list[bytes]:
 
 def topic_of(words: Counter[bytes]) -> int:
     """A hash of the most frequent word that starts with a letter, the last in byte order if there are several."""
-    named = ((n, w) for w, n in words.items() if w[:1].isalpha() or w[0] > 127)
-    return zlib.crc32(max(named, default=(0, b""))[1]) % TOPICS
+    for most in sorted(set(words.values()), reverse=True):
+        named = [w for w, n in words.items() if n == most and (w[:1].isalpha() or w[0] > 127)]
+        if named:
+            return zlib.crc32(max(named)) % TOPICS
+    return zlib.crc32(b"") % TOPICS
 
 
 def vocabulary(docs: DataFrame) -> DataFrame:
@@ -165,18 +169,22 @@ def vocabulary(docs: DataFrame) -> DataFrame:
     in all, in rows that aren't ``held_out``; ``first`` marks one row of each word."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter[tuple[int, bytes]] = Counter()
-        rows = lambda: pd.DataFrame({"topic": [t for t, _ in seen], "word": [w for _, w in seen], "n": list(seen.values())})
+        seen: defaultdict[tuple[int, bool], Counter[bytes]] = defaultdict(Counter)
+        read = 0
+
+        def rows() -> pd.DataFrame:
+            parts = [pd.DataFrame({"topic": t, "word": list(c), "n": 0 if held_out else list(c.values())}) for (t, held_out), c in seen.items()]
+            return pd.concat([pd.DataFrame({"topic": [], "word": [], "n": []}), *parts])
+
         for pdf in batches:
             for text, held_out in zip(pdf["text"], pdf["held_out"]):
-                words = Counter(split(text))
-                topic = topic_of(words)
-                words[END] = 1
-                for word, n in words.items():
-                    seen[topic, word] += 0 if held_out else n
-                if len(seen) > 500_000:
+                words = split(text)
+                seen[topic_of(Counter(words)), held_out].update([*words, END])
+                read += len(words)
+                if read > 2_000_000:
                     yield rows()
                     seen.clear()
+                    read = 0
         yield rows()
 
     word = Window.partitionBy("word")
@@ -239,7 +247,7 @@ def fit_mixer(words: DataFrame) -> ContextMixer:
     table = np.zeros((OFFSETS[-1] // SEGMENT, 2 * SEGMENT), np.float32)
     # The table has a fixed size: 2 * OFFSETS[-1] numbers of 4 bytes.
     counted = summed(counted, "segment", "salt") if tasks > 64 else counted
-    for row in summed(counted, "segment").toLocalIterator():
+    for row in summed(counted, "segment").collect():
         table[row["segment"]] = np.frombuffer(row["data"], np.float16)
     model = ContextMixer(table.reshape(-1, 2))
     held = words.sparkSession.sparkContext.broadcast(model)
@@ -253,7 +261,8 @@ def fit_mixer(words: DataFrame) -> ContextMixer:
             data = np.concatenate([[total], total * mixer.weights.ravel().astype(np.float64), mixer.refined.ravel()])
             yield pd.DataFrame({"at": np.arange(len(data)), "x": data})
 
-    shuffled = known.sortWithinPartitions(F.xxhash64("word", "topic"))
+    # In no order of meaning, but with words of one beginning together, which share most of their bits.
+    shuffled = known.sortWithinPartitions(F.xxhash64(F.substring("word", 1, 3)), "word")
     sums = shuffled.mapInPandas(adapt, "at long, x double").groupBy("at").agg(F.sum("x").alias("x")).toPandas()
     if len(sums):
         x, cut = sums.sort_values("at")["x"].to_numpy(), 1 + model.weights.size
