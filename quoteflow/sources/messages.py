@@ -19,12 +19,11 @@ MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 def read_message_dump(spark: SparkSession, path: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Records of one topic from a Parquet dump of the topic (batch).
 
-    The topic predicate is pushed to the Parquet scan.
+    The topic predicate is pushed to the Parquet scan.  Rows are distributed by their identity, which
+    the removal of repeated records needs anyway.
     """
-    from quoteflow.sources.tables import spread
-
     scan = spark.read.schema(MESSAGE_SCHEMA).parquet(path).where(F.col("topic") == F.lit(topic))
-    return spread(scan, MESSAGE_ID)
+    return scan.repartition(*MESSAGE_ID)
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:

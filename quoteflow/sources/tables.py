@@ -9,21 +9,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Give a scan at least the cluster's default parallelism.
+def read_table(spark: SparkSession, folder: str, name: str, keys: list[str] | None = None) -> DataFrame:
+    """Read one stored table; column pruning and filters reach the Parquet scan.
 
-    A table stored as one file with one row group is read by a single task, and the per-row work
-    after it (JSON parsing, text cleaning, page parsing) would run in that one task.  Only then is
-    the scan redistributed, by ``keys`` when given, so that a following aggregation or window on
-    those keys reuses the distribution instead of shuffling again.  Large tables, split over many
-    files, are left as they are.
+    With ``keys``, rows are distributed by them, so that a following aggregation or window on those
+    keys needs no shuffle of its own, and the per-row work in between runs in as many tasks.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys) if keys else df.repartition(target)
-
-
-def read_table(spark: SparkSession, folder: str, name: str, spread_keys: list[str] | None = None) -> DataFrame:
-    """Read one stored table; column pruning and filters reach the Parquet scan."""
-    return spread(spark.read.parquet(table_path(folder, name)), spread_keys)
+    rows = spark.read.parquet(table_path(folder, name))
+    return rows.repartition(*keys) if keys else rows

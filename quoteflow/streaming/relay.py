@@ -15,6 +15,7 @@ committed; skipped and rejected files are never touched.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -87,7 +88,10 @@ def start_relay(
         prev = f"{relayed_log}/batch_id={batch_id - 1}"
         try:
             done = spark.read.parquet(prev)
-        except Exception:
+        except AnalysisException as e:
+            # The batch before relayed nothing that was logged; any other error is one.
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return
         mode, archive = cleanup, archive_dir
         done.foreachPartition(lambda rows: _remove_files(rows, mode, archive))
