@@ -113,6 +113,10 @@ def json_array_elements(content: pd.Series) -> pd.Series:
     return content.map(lambda t: split_json_array(t, decoder))
 
 
+# Filters on the elements stay above the parsing, instead of being copied below it, which would parse twice.
+json_array_elements = json_array_elements.asNondeterministic()
+
+
 @F.pandas_udf(T.StringType())
 def json_text_kind(text: pd.Series) -> pd.Series:
     """Vectorised :func:`json_kind`."""
@@ -120,6 +124,9 @@ def json_text_kind(text: pd.Series) -> pd.Series:
     return text.map(lambda t: json_kind(t, decoder))
 
 
+json_text_kind = json_text_kind.asNondeterministic()
+
+
 def utf8_text(b: Column) -> Column:
     """Bytes decoded as UTF-8, invalid sequences replaced by U+FFFD; NULL stays NULL."""
     return F.make_valid_utf8(b.cast("string"))

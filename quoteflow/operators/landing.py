@@ -157,14 +157,12 @@ def snapshot_relay(split: DataFrame) -> DataFrame:
 def relay_rejects(split: DataFrame) -> DataFrame:
     """What the relay refused: whole files that are not one JSON array (``not_array``), elements
     that are not objects (``not_object``) and objects without a non-null Rank (``no_rank``)."""
-    bad_files = split.where(F.col("elements").isNull()).select(
-        "path", F.lit(None).cast("int").alias("position"), F.lit("not_array").alias("reason")
-    )
-    e = snapshot_elements(split)
-    bad_elements = e.where(~F.col("obj") | F.col("rank").isNull()).select(
-        "path", "position", F.when(~F.col("obj"), F.lit("not_object")).otherwise(F.lit("no_rank")).alias("reason")
-    )
-    return bad_files.unionByName(bad_elements)
+    reject = lambda position, reason: F.struct(position.cast("int").alias("position"), reason.alias("reason"))
+    fault = lambda e: F.when(~e.obj, F.lit("not_object")).when(e.rank.isNull(), F.lit("no_rank"))
+    elements = F.filter(F.transform("elements", lambda e, i: reject(i + 1, fault(e))), lambda r: r.reason.isNotNull())
+    whole = F.array(reject(F.lit(None), F.lit("not_array")))
+    rejects = F.when(F.col("elements").isNull(), whole).otherwise(elements)
+    return split.select("path", F.explode(rejects).alias("r")).select("path", "r.position", "r.reason")
 
 
 def _sent(elements: Column) -> Column:
@@ -188,11 +186,11 @@ def consume_once(files: DataFrame) -> DataFrame:
     ``relayed``, with the number of messages sent for it."""
     name = file_name(F.col("path"))
     cand = is_candidate(name)
-    elements = F.when(cand, json_array_elements(F.col("content")))
-    sent = _sent(elements)
+    files = files.withColumn("elements", F.when(cand, json_array_elements(F.col("content"))))
+    sent = _sent(F.col("elements"))
     return files.select(
         "path",
-        F.when(~cand, F.lit("skipped")).when(elements.isNull(), F.lit("rejected")).otherwise(F.lit("relayed")).alias("outcome"),
+        F.when(~cand, F.lit("skipped")).when(F.col("elements").isNull(), F.lit("rejected")).otherwise(F.lit("relayed")).alias("outcome"),
         F.coalesce(sent, F.lit(0).cast("bigint")).alias("messages"),
     )
 

@@ -65,6 +65,10 @@ def _page_link(url: pd.Series, html: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"href": hrefs, "next_url": nxt})
 
 
+# Filters on the link stay above the page's parsing, instead of being copied below it.
+_page_link = _page_link.asNondeterministic()
+
+
 def distinct_pages(pages: DataFrame) -> DataFrame:
     """One row per (crawl_id, page_no): the earliest fetch, then the smallest html."""
     first = F.min(F.struct("fetched_at", "html", "url")).alias("p")
