@@ -106,10 +106,10 @@ def heavy_keys(decoded: DataFrame, share: float = 0.05) -> DataFrame:
     """Message keys carrying at least ``share`` of all messages, with their counts.
 
     Keys are counted with map-side partial aggregation, so each task holds one counter per
-    distinct key it sees and spills beyond memory.  The message total is an uncorrelated scalar
-    subquery, evaluated once and used as a constant in the filter.  NULL keys are a key of their
+    distinct key it sees and spills beyond memory.  The message total is the sum of these counts, a
+    scalar subquery that is evaluated once and used as a constant in the filter.  NULL keys are a key of their
     own.
     """
     counts = decoded.groupBy("key").agg(F.count(F.lit(1)).alias("messages_est"))
-    total = decoded.agg(F.count(F.lit(1)))
+    total = counts.agg(F.sum("messages_est"))
     return counts.where(F.col("messages_est") >= total.scalar() * F.lit(share)).select("key", "messages_est")

@@ -65,12 +65,11 @@ def quotes(spark: SparkSession, folder: str) -> DataFrame:
 def store_quotes(spark: SparkSession, folder: str, path: str) -> None:
     """Write the de-duplicated typed quotes once as Parquet, partitioned by UTC day, so that the
     analytics can read them (with day filters pruning whole folders) instead of re-deriving them
-    from the topic."""
+    from the topic.  Each day goes to few tasks, and so to few files; a large day is split over more."""
     from quoteflow.functions.timefmt import utc_day
 
-    quotes(spark, folder).withColumn("day", utc_day(F.col("event_time"))).write.mode("errorifexists").partitionBy(
-        "day"
-    ).parquet(path)
+    rows = quotes(spark, folder).withColumn("day", utc_day(F.col("event_time"))).hint("rebalance", "day")
+    rows.write.mode("errorifexists").partitionBy("day").parquet(path)
 
 
 def read_quotes(spark: SparkSession, path: str) -> DataFrame:
