@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.session import materialize
+from quoteflow.session import materialize, work_folder
 from quoteflow.sources.tables import table_path
 
 #: Text held by one grouped Python call.
@@ -39,6 +39,14 @@ def blocks_for(docs: DataFrame, block_bytes: int = BLOCK_BYTES, text: str = "tex
     return int(total // block_bytes) + 1
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as a compressed table in the shared checkpoint folder, and read from there: for large
+    tables of short values, which a checkpoint would hold at many times their size."""
+    path = work_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def bit_filter(values: DataFrame) -> np.ndarray:
     """A bitmap of the lowest bits of the only column, ``h``, built in parts on the executors.  Its size is
     fixed: a full filter lets every value pass and so costs time, never results."""

@@ -21,9 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quoteflow.llm.corpus import blocks_for, documents, identity, in_fold
+from quoteflow.llm.corpus import blocks_for, documents, identity, in_fold, stored
 from quoteflow.llm.hashing import BYTES, U, found, mixed, powers, word_hashes
-from quoteflow.session import materialize
 
 #: Bytes of context (-1: the whole word so far), whether the topic counts, and table size as a power of two.
 CONTEXTS = ((2, False, 18), (3, True, 20), (4, False, 20), (-1, False, 22), (-1, True, 22))
@@ -226,7 +225,7 @@ def fit_mixer(words: DataFrame) -> ContextMixer:
     known = words.where("n > 0").select("word", "topic", "n")
     tasks = known.count() // 1_000_000 + 1
     # Few large tasks: each sends a table, whatever its number of words.
-    known = known.repartition(tasks)
+    known = known.coalesce(tasks)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table, salt = np.zeros(2 * OFFSETS[-1], np.float32), 0
@@ -282,43 +281,45 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     blocks = blocks_for(docs)
     rows = docs.select(identity().alias("id"), "doc_id", "held_out", F.col("text").cast("binary").alias("text"))
-    words = materialize(vocabulary(rows))
+    words = stored(vocabulary(rows))
     known = F.count(F.when(F.col("first") & (F.col("everywhere") > 0), 1))
     tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), known).first()
     mixer = docs.sparkSession.sparkContext.broadcast(fit_mixer(words))
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in regrouped(batches, MANY):
-            yield pdf.assign(score=mixer.value.log10(pdf))
+            key = word_hashes([bytes(w).strip() for w in pdf["word"]]).view(np.int64)
+            yield pdf[["topic", "everywhere"]].assign(key=key, score=mixer.value.log10(pdf))
 
     def distinct(pdf: pd.DataFrame) -> pd.DataFrame:
-        pairs = set()
+        words = defaultdict(set)
         for text in pdf["text"]:
-            words = Counter(split(text))
-            topic = topic_of(words)
-            pairs.update((topic, w) for w in (*words, END))
-        return pd.DataFrame({"block": pdf["block"].iloc[0], "topic": [t for t, _ in pairs], "word": [w for _, w in pairs]})
+            seen = Counter(split(text))
+            words[topic_of(seen)].update(seen, [b""])
+        parts = [pd.DataFrame({"topic": t, "key": word_hashes(list(w)).view(np.int64)}) for t, w in words.items()]
+        return pd.concat(parts).assign(block=pdf["block"].iloc[0])
 
-    def keys(words: list[bytes], topics: np.ndarray) -> np.ndarray:
-        return mixed(word_hashes(words) + topics.astype(U))
+    def under(topics: np.ndarray, words: np.ndarray) -> np.ndarray:
+        return mixed(words.view(U) + topics.astype(U))
 
     def score(pdf: pd.DataFrame, weighed: pd.DataFrame) -> pd.DataFrame:
-        key = keys([bytes(w).strip() for w in weighed["word"]], weighed["topic"].to_numpy())
+        key = under(weighed["topic"].to_numpy(), weighed["key"].to_numpy())
         order = np.argsort(key)
-        key, n, cost = key[order], weighed["everywhere"].to_numpy()[order], weighed["score"].to_numpy()[order]
+        key, n, cost = key[order], weighed["everywhere"].to_numpy()[order], weighed["score"].to_numpy(np.float64)[order]
         base = np.log10((n + 0.1) / (tokens + 0.1 * (types + 1)))
         out = []
         for text in pdf["text"]:
             words = split(text)
-            at = found(key, keys([*words, b""], np.array(topic_of(Counter(words)))))
+            at = found(key, under(np.array(topic_of(Counter(words))), word_hashes([*words, b""])))
             out.append((len(at), int((n[at] > 0).sum()), tokens, base[at].sum(), cost[at].sum() - np.log10(TOPICS)))
         out = pd.DataFrame(out, columns=["n_tokens", "n_known", "train_tokens", "base_score", "score"])
         return pd.concat([pdf[["doc_id", "held_out"]].reset_index(drop=True), out], axis=1)
 
     by_block = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).groupBy("block")
     weighed = words.select("topic", "word", "everywhere").sortWithinPartitions("word")
-    weighed = weighed.mapInPandas(weigh, "topic int, word binary, everywhere long, score double")
-    needed = by_block.applyInPandas(distinct, "block int, topic int, word binary").join(weighed, ["topic", "word"])
+    weighed = weighed.mapInPandas(weigh, "topic int, key long, everywhere long, score float")
+    # Words meet by topic and 64-bit hash, which take less room than the words.
+    needed = by_block.applyInPandas(distinct, "block int, topic int, key long").join(weighed, ["topic", "key"])
     result = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return by_block.cogroup(needed.groupBy("block")).applyInPandas(score, result)
 
