@@ -92,7 +92,7 @@ class ContextMixer:
 
     def __getstate__(self) -> dict:
         """Workers get the counts compressed."""
-        return self.__dict__ | {"counts": zlib.compress(halved(self.counts).tobytes(), 1)}
+        return self.__dict__ | {"counts": zlib.compress(self.counts, 1)}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__ |= state
@@ -243,8 +243,8 @@ def fit_mixer(words: DataFrame) -> ContextMixer:
             yield pd.DataFrame({"segment": part, "salt": salt, "data": [halved(segments[i].reshape(-1, 2)).tobytes() for i in part]})
 
     counted = known.sortWithinPartitions("word").mapInPandas(count, "segment long, salt long, data binary")
-    table = np.zeros((OFFSETS[-1] // SEGMENT, 2 * SEGMENT), np.float32)
-    # The table has a fixed size: 2 * OFFSETS[-1] numbers of 4 bytes.
+    table = np.zeros((OFFSETS[-1] // SEGMENT, 2 * SEGMENT), np.float16)
+    # The table has a fixed size: 2 * OFFSETS[-1] numbers of 2 bytes.
     counted = summed(counted, "segment", "salt") if tasks > 64 else counted
     for row in summed(counted, "segment").collect():
         table[row["segment"]] = np.frombuffer(row["data"], np.float16)
