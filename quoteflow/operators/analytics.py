@@ -360,7 +360,9 @@ _PAIR_SCHEMA = T.StructType(
 
 
 def _pair_moments(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Co-moment sums of every symbol pair over the hours of one chunk (a day)."""
+    """Co-moment sums over the hours of a day for every symbol pair that has one symbol in each of two tiles."""
+    tiles = dict(zip(pdf["symbol"], pdf["tile"]))
+    across = pdf["tile_a"].iloc[0] != pdf["tile_b"].iloc[0]
     wide = pdf.pivot_table(index="hour", columns="symbol", values="r", aggfunc="first")
     names = np.array(sorted(wide.columns))
     wide = wide[names]
@@ -374,6 +376,9 @@ def _pair_moments(pdf: pd.DataFrame) -> pd.DataFrame:
     sxy = x.T @ x
     ia, ib = np.triu_indices(len(names), k=1)
     keep = n[ia, ib] > 0
+    if across:
+        tile = np.array([tiles[s] for s in names])
+        keep &= tile[ia] != tile[ib]
     ia, ib = ia[keep], ib[keep]
     return pd.DataFrame(
         {
@@ -398,16 +403,20 @@ def hourly_returns(ohlc: DataFrame) -> DataFrame:
     )
 
 
-def return_correlation(ohlc: DataFrame, min_hours: int = 24) -> DataFrame:
+def return_correlation(ohlc: DataFrame, min_hours: int = 24, tile_symbols: int = 500) -> DataFrame:
     """Pearson correlation of hourly returns for every symbol pair with ``min_hours`` common hours.
 
-    Returns are grouped by UTC day; inside a day the co-moment sums of all pairs come from a few
-    matrix products (one row per symbol-hour, so a day's group is bounded by the symbol count, not
-    by the data volume).  The per-day sums are then added up per pair by Spark.
+    Symbols are dealt into tiles of about ``tile_symbols``, and returns are grouped by UTC day and pair of
+    tiles; inside a group the co-moment sums of all pairs come from a few matrix products, whose size
+    depends neither on the number of symbols nor on the data volume.  The sums are then added up per pair by Spark.
     """
     ret = hourly_returns(ohlc).withColumn("_day", utc_day(F.col("hour")))
+    tiles = ret.select("symbol").distinct().count() // tile_symbols + 1
+    ret = ret.withColumn("tile", F.pmod(F.xxhash64("symbol"), F.lit(tiles)))
+    ret = ret.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
     sums = (
-        ret.groupBy("_day")
+        ret.withColumns({"tile_a": F.least("tile", "other"), "tile_b": F.greatest("tile", "other")})
+        .groupBy("_day", "tile_a", "tile_b")
         .applyInPandas(_pair_moments, _PAIR_SCHEMA)
         .groupBy("symbol_a", "symbol_b")
         .agg(*[F.sum(c).alias(c) for c in ["n", "sx", "sy", "sxx", "syy", "sxy"]])

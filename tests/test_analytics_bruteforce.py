@@ -135,6 +135,17 @@ def test_correlation_matches_pandas(qq):
             assert math.isclose(got[k][0], c, rel_tol=1e-6, abs_tol=1e-9)
 
 
+def test_correlation_is_the_same_for_any_size_of_tiles(qq):
+    ohlc = an.hourly_ohlc(qq[0])
+    whole, tiled = (
+        {(r.symbol_a, r.symbol_b): (r.corr, r.hours) for r in an.return_correlation(ohlc, 3, size).collect()} for size in (10_000, 7)
+    )
+    assert whole and whole.keys() == tiled.keys()
+    for pair, (corr, hours) in whole.items():
+        assert tiled[pair][1] == hours and (corr is None) == (tiled[pair][0] is None)
+        assert corr is None or tiled[pair][0] == pytest.approx(corr, abs=1e-6)
+
+
 def test_outages_dominance_entries(qq):
     q, qp = qq
     s = snap.snapshot_rebuild(q).toPandas().sort_values(["node", "start_time"])
