@@ -311,30 +311,20 @@ def change_check(q: DataFrame, lookback_hours: int = 24, tolerance_hours: int =
             "symbol",
             F.col("event_time").alias("_t"),
             F.lit(0).alias("_tag"),
-            F.lit(None).cast("string").alias("quote_id"),
             F.struct(F.col("event_time").alias("bt"), F.col("b.quote_id").alias("bq"), F.col("b.price").alias("bp")).alias("_base"),
         )
     )
     probes = _with_symbol(q).where(F.col("price").isNotNull() & F.col("change_24h").isNotNull())
-    probe_rows = probes.select(
-        "symbol",
-        F.timestamp_micros(F.unix_micros("event_time") - F.lit(lb)).alias("_t"),
-        F.lit(1).alias("_tag"),
-        "quote_id",
-        F.lit(None).cast("struct<bt:timestamp,bq:string,bp:decimal(38,12)>").alias("_base"),
-    )
-    both = base.unionByName(probe_rows)
+    day_before = F.timestamp_micros(F.unix_micros("event_time") - F.lit(lb))
+    both = base.unionByName(probes.withColumns({"_t": day_before, "_tag": F.lit(1)}), allowMissingColumns=True)
     both = _hour_bucket(both, "_t")
     seen = with_last_seen(both, ["symbol"], "_hb", ["_t", "_tag"], "_base", "_seen").where(F.col("_tag") == 1)
     earliest = F.unix_micros("_t") - F.lit(tolerance_hours * MICROS_PER_HOUR)
-    matched = seen.where(F.col("_seen").isNotNull() & (F.unix_micros(F.col("_seen.bt")) >= earliest)).select(
-        "quote_id", F.col("_seen.bp").alias("base_price")
-    )
+    matched = seen.where(F.col("_seen").isNotNull() & (F.unix_micros(F.col("_seen.bt")) >= earliest))
     # A base price of zero gives no observed change.
-    observed = (F.try_divide(F.col("price").cast("double"), F.col("base_price").cast("double")) - 1.0) * 100.0
+    observed = (F.try_divide(F.col("price").cast("double"), F.col("_seen.bp").cast("double")) - 1.0) * 100.0
     return (
-        probes.join(matched, "quote_id")
-        .select(
+        matched.select(
             "quote_id",
             "symbol",
             "event_time",

@@ -115,12 +115,12 @@ def drop_fragment(url):
     return F.regexp_replace(url, r"#.*$", "")
 
 
-def distinct_page_urls(pages: DataFrame, links: DataFrame) -> DataFrame:
+def distinct_page_urls(pages: DataFrame) -> DataFrame:
     """Distinct requested pages per crawl (fragment dropped), with how often each was asked for
-    or stored."""
-    stored = pages.select("crawl_id", drop_fragment(F.col("url")).alias("page_url"))
-    asked = links.select("crawl_id", drop_fragment(F.col("next_url")).alias("page_url"))
-    return stored.unionByName(asked).groupBy("crawl_id", "page_url").agg(F.count(F.lit(1)).alias("requests"))
+    or stored.  Malformed links name no page."""
+    asked = pages.select("crawl_id", "url", _page_link(F.col("url"), F.col("html")).alias("l"))
+    urls = asked.select("crawl_id", F.explode(F.array_compact(F.array("url", "l.next_url"))).alias("url"))
+    return urls.groupBy("crawl_id", drop_fragment(F.col("url")).alias("page_url")).agg(F.count(F.lit(1)).alias("requests"))
 
 
 def crawl_chain(pages: DataFrame, links: DataFrame) -> DataFrame:

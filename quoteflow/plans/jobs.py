@@ -348,8 +348,7 @@ def next_page_links(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_page_urls(spark: SparkSession, folder: str) -> DataFrame:
-    p = pages(spark, folder)
-    return pg.distinct_page_urls(p, pg.next_page_links(p))
+    return pg.distinct_page_urls(pages(spark, folder))
 
 
 def crawl_chain(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from quoteflow.operators.analytics import change_check
 from quoteflow.operators.history import HISTORY_COLUMNS, scd2_merge
 from quoteflow.operators.pages import read_snapshots, resolve_link, write_snapshots
 from quoteflow.operators.snapshots import market_dominance
@@ -34,6 +35,14 @@ def test_a_total_of_zero_has_no_shares(spark):
     assert {r["node"]: r["share"] for r in market_dominance(snapshots).collect()} == {"a": None, "b": 0.25}
 
 
+def test_a_base_price_of_zero_gives_no_observed_change(spark):
+    day = lambda d: dt.datetime(2026, 3, d)
+    rows = [("1", "AAA", day(2), "0", None), ("2", "AAA", day(3), "5", "1"), ("3", "BBB", day(2), "4", None), ("4", "BBB", day(3), "5", "20")]
+    quotes = spark.createDataFrame(rows, "quote_id string, symbol string, event_time timestamp, price string, change_24h string")
+    quotes = quotes.withColumns({c: F.col(c).cast("decimal(38,12)") for c in ("price", "change_24h")})
+    assert {r["quote_id"]: r["gap"] for r in change_check(quotes).collect()} == {"2": None, "4": 5.0}
+
+
 def test_links_keep_their_fragment_and_malformed_ones_are_null():
     page = "https://example.net/list?page=1"
     assert resolve_link(page, "#") == page + "#"

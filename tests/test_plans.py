@@ -6,7 +6,16 @@ from quoteflow.plans import jobs
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.snapshot_relay, jobs.snapshot_scan, jobs.bad_input_isolation, jobs.consume_once, jobs.next_page_links, jobs.parse_rejects]
+    "job",
+    [
+        jobs.snapshot_relay,
+        jobs.snapshot_scan,
+        jobs.bad_input_isolation,
+        jobs.consume_once,
+        jobs.next_page_links,
+        jobs.distinct_page_urls,
+        jobs.parse_rejects,
+    ],
 )
 def test_one_python_step(spark, odd, job):
     plan = job(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
