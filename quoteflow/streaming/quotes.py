@@ -52,8 +52,14 @@ def hourly_ohlc_stream(quotes: DataFrame, delay: str | None = None) -> DataFrame
     )
 
 
-def arrival_rate_stream(messages: DataFrame) -> DataFrame:
-    """Messages, bytes and rejected messages per partition and broker-time minute (update mode)."""
+def arrival_rate_stream(messages: DataFrame, delay: str | None = None) -> DataFrame:
+    """Messages, bytes and rejected messages per partition and broker-time minute (update mode).
+
+    Messages read with ``dedupe_delay`` already carry a watermark on ``timestamp``; give ``delay`` for an
+    input without one, so that the state of past minutes is dropped.
+    """
+    if delay is not None:
+        messages = messages.withWatermark("timestamp", delay)
     parsed = with_value_kind(with_payload(messages))
     return (
         parsed.groupBy("partition", F.window("timestamp", "1 minute").alias("w"))

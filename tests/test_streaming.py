@@ -74,18 +74,18 @@ def test_stateful_streams_equal_batch(spark, dump):
 
 # Made-up snapshot files for the test, including broken ones.
 def _landing(root):
-    good = [{"Rank": "1", "Name": "AAA", "Symbol": "AAA", "Price": "$1.00", "uuid": "df5561f8-b871-11ef-be55-9828a62a42d2"},
+    good = [{"Rank": "1", "Name": "AAA", "Symbol": "AAA", "Price": "$1.00", "uuid": "5a3f8c00-15c7-11f1-8000-0242ac120002"},
             {"Rank": 2, "Name": "BBB", "Extra": None},
             {"Name": "no rank"},
             "not an object"]
     files = {
-        "crawler-1/20241212_171428.json": json.dumps(good, indent=4),
-        "crawler-1/20241212_171500.json": "[]",
-        "crawler-1/20241212_171600.json": "[{\"Rank\": \"1\"",  # cut short
+        "crawler-1/20260302_091428.json": json.dumps(good, indent=4),
+        "crawler-1/20260302_091500.json": "[]",
+        "crawler-1/20260302_091600.json": "[{\"Rank\": \"1\"",  # cut short
         "crawler-1/output.json": "[][]",
         "crawler-1/notes.txt": "hello",
-        "crawler-2/20241212_171700.json.part": "[",
-        "crawler-2/20241212_171800.json": "﻿[]",
+        "crawler-2/20260302_091700.json.part": "[",
+        "crawler-2/20260302_091800.json": "﻿[]",
     }
     for name, text in files.items():
         p = os.path.join(root, name)
@@ -112,22 +112,22 @@ def test_relay_once_rejects_and_cleanup(spark):
     rejects = spark.read.parquet(os.path.join(ck, "rejects"))
     reasons = sorted((os.path.basename(r.path), r.position, r.reason) for r in rejects.collect())
     assert reasons == [
-        ("20241212_171428.json", 3, "no_rank"),
-        ("20241212_171428.json", 4, "not_object"),
-        ("20241212_171600.json", None, "not_array"),
-        ("20241212_171800.json", None, "not_array"),
+        ("20260302_091428.json", 3, "no_rank"),
+        ("20260302_091428.json", 4, "not_object"),
+        ("20260302_091600.json", None, "not_array"),
+        ("20260302_091800.json", None, "not_array"),
     ]
     # A restart with the same files relays nothing again; a new file goes through, and the files
     # relayed by the earlier batch are cleaned up only now.
-    with open(os.path.join(landing_dir, "crawler-2", "20241212_172000.json"), "w") as f:
+    with open(os.path.join(landing_dir, "crawler-2", "20260302_092000.json"), "w") as f:
         f.write('[{"Rank": "5"}]')
     q = start_relay(spark, landing_dir + "/*", ck, dump_path=dump, available_now=True, cleanup="delete")
     q.awaitTermination(300)
     assert spark.read.parquet(dump).count() == 3
     left = {os.path.relpath(os.path.join(d, f), landing_dir) for d, _, fs in os.walk(landing_dir) for f in fs}
     assert "crawler-1/output.json" in left and "crawler-1/notes.txt" in left
-    assert "crawler-1/20241212_171600.json" in left  # rejected files stay
-    assert "crawler-1/20241212_171428.json" not in left and "crawler-1/20241212_171500.json" not in left
+    assert "crawler-1/20260302_091600.json" in left  # rejected files stay
+    assert "crawler-1/20260302_091428.json" not in left and "crawler-1/20260302_091500.json" not in left
 
 
 def test_batch_relay_matches_stream_rules(spark):
@@ -136,18 +136,18 @@ def test_batch_relay_matches_stream_rules(spark):
     df = spark.createDataFrame([(k, v) for k, v in files.items()], "path string, content string")
     outcome = {r.path: (r.outcome, r.messages) for r in land.consume_once(df).collect()}
     assert outcome == {
-        "crawler-1/20241212_171428.json": ("relayed", 2),
-        "crawler-1/20241212_171500.json": ("relayed", 0),
-        "crawler-1/20241212_171600.json": ("rejected", 0),
+        "crawler-1/20260302_091428.json": ("relayed", 2),
+        "crawler-1/20260302_091500.json": ("relayed", 0),
+        "crawler-1/20260302_091600.json": ("rejected", 0),
         "crawler-1/output.json": ("skipped", 0),
         "crawler-1/notes.txt": ("skipped", 0),
-        "crawler-2/20241212_171700.json.part": ("skipped", 0),
-        "crawler-2/20241212_171800.json": ("rejected", 0),
+        "crawler-2/20260302_091700.json.part": ("skipped", 0),
+        "crawler-2/20260302_091800.json": ("rejected", 0),
     }
     counts = {r.path: (r.delivered, r.refused, r.file_ok) for r in land.delivery_counts(land.split_candidates(df)).collect()}
-    assert counts["crawler-1/20241212_171428.json"] == (2, 2, True)
-    assert counts["crawler-1/20241212_171500.json"] == (0, 0, True)
-    assert counts["crawler-1/20241212_171600.json"] == (0, 0, False)
+    assert counts["crawler-1/20260302_091428.json"] == (2, 2, True)
+    assert counts["crawler-1/20260302_091500.json"] == (0, 0, True)
+    assert counts["crawler-1/20260302_091600.json"] == (0, 0, False)
     scan = land.snapshot_scan(land.split_candidates(df))
     assert scan.where(F.col("Rank") == "2").count() == 1
     sink = land.message_sink_rows(scan)
@@ -182,13 +182,13 @@ def test_relay_archive_cleanup(spark):
     _landing(landing_dir)
     archive = os.path.join(root, "archive")
     ck, dump = os.path.join(root, "ck"), os.path.join(root, "topic")
-    for extra in (None, "crawler-2/20241212_172000.json"):
+    for extra in (None, "crawler-2/20260302_092000.json"):
         if extra:
             with open(os.path.join(landing_dir, extra), "w") as f:
                 f.write('[{"Rank": "5"}]')
         q = start_relay(spark, landing_dir + "/*", ck, dump_path=dump, available_now=True, cleanup="archive", archive_dir=archive)
         q.awaitTermination(300)
     moved = {os.path.basename(f) for _, _, fs in os.walk(archive) for f in fs}
-    assert {"20241212_171428.json", "20241212_171500.json"} <= moved
-    assert "20241212_171600.json" not in moved and "output.json" not in moved
-    assert os.path.exists(os.path.join(landing_dir, "crawler-1", "20241212_171600.json"))
+    assert {"20260302_091428.json", "20260302_091500.json"} <= moved
+    assert "20260302_091600.json" not in moved and "output.json" not in moved
+    assert os.path.exists(os.path.join(landing_dir, "crawler-1", "20260302_091600.json"))
