@@ -66,7 +66,7 @@ class Letters:
             self.contexts.append(mixed(context + topic if by_topic else context, k))
 
     def weights(self, counts: np.ndarray) -> np.ndarray:
-        return np.bincount(self.way, counts[self.owner], len(self.byte)).astype(np.float32)
+        return np.bincount(self.way, counts[self.owner], len(self.byte))
 
     def bits(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each bit from the highest, and every predictor's table slot given the bits before it."""
@@ -115,7 +115,7 @@ class ContextMixer:
     def learn(self, words: pd.DataFrame) -> None:
         """One online step for each bit position of some words, weighted by their counts."""
         letters = Letters(words)
-        weight = letters.weights(words["n"].to_numpy())
+        weight = letters.weights(words["n"].to_numpy()).astype(np.float32)
         for bit, slots in letters.bits():
             said, gate, x = self.combined(slots, bit)
             cell = (gate * STEPS + step(x)) * 2 + bit
@@ -206,33 +206,33 @@ def regrouped(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFra
 
 
 def summed(rows: DataFrame, *by: str) -> DataFrame:
-    """Add up the count tables of each group."""
+    """Add up the count tables of each group, as whole counts."""
     kept = [c for c in rows.columns if c != "data"]
 
     def add(pdf: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(d, np.float16).astype(np.float32) for d in pdf["data"])
-        return pdf[kept].head(1).assign(data=[halved(total.reshape(-1, 2)).tobytes()])
+        total = sum(np.frombuffer(d, np.int64) for d in pdf["data"])
+        return pdf[kept].head(1).assign(data=[total.tobytes()])
 
     return rows.groupBy(*by).applyInPandas(add, rows.schema)
 
 
-def fit_mixer(words: DataFrame) -> ContextMixer:
-    """Learn from every row of ``words (word, topic, n)`` with n > 0.
+def fit_mixer(words: DataFrame, per_task: int = 1_000_000) -> ContextMixer:
+    """Learn from every row of ``words (word, topic, n)`` with n > 0, about ``per_task`` in each task.
 
     First all tasks count bits under hashed contexts in tables of a fixed size, which are added up in
     segments; then each task adapts the weights on its words, and the results are averaged.
     """
     known = words.where("n > 0").select("word", "topic", "n")
-    tasks = known.count() // 1_000_000 + 1
+    tasks = known.count() // per_task + 1
     # Few large tasks: each sends a table, whatever its number of words.
     known = known.coalesce(tasks)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table, salt = np.zeros(2 * OFFSETS[-1], np.float32), 0
+        table, salt = np.zeros(2 * OFFSETS[-1], np.int64), 0
         for pdf in regrouped(batches, MANY):
             letters = Letters(pdf)
             salt = int(letters.contexts[-1][0] & U(63))
-            weight = letters.weights(pdf["n"].to_numpy())
+            weight = letters.weights(pdf["n"].to_numpy()).astype(np.int64)
             for bit, slots in letters.bits():
                 for row in slots:
                     np.add.at(table, row * 2 + bit, weight)
@@ -240,13 +240,18 @@ def fit_mixer(words: DataFrame) -> ContextMixer:
         used = np.flatnonzero(segments.any(1))
         for at in range(0, len(used), 256):
             part = used[at : at + 256]
-            yield pd.DataFrame({"segment": part, "salt": salt, "data": [halved(segments[i].reshape(-1, 2)).tobytes() for i in part]})
+            yield pd.DataFrame({"segment": part, "salt": salt, "data": [segments[i].tobytes() for i in part]})
+
+    def shrink(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            yield pdf.assign(data=[halved(np.frombuffer(d, np.int64).reshape(-1, 2)).tobytes() for d in pdf["data"]])
 
     counted = known.sortWithinPartitions("word").mapInPandas(count, "segment long, salt long, data binary")
     table = np.zeros((OFFSETS[-1] // SEGMENT, 2 * SEGMENT), np.float16)
     # The table has a fixed size: 2 * OFFSETS[-1] numbers of 2 bytes.
     counted = summed(counted, "segment", "salt") if tasks > 64 else counted
-    for row in summed(counted, "segment").collect():
+    # Only whole sums are scaled, so it doesn't matter how the words are dealt over tasks.
+    for row in summed(counted, "segment").mapInPandas(shrink, counted.schema).collect():
         table[row["segment"]] = np.frombuffer(row["data"], np.float16)
     model = ContextMixer(table.reshape(-1, 2))
     held = words.sparkSession.sparkContext.broadcast(model)

@@ -6,11 +6,12 @@ import zlib
 from collections import Counter
 
 import corpus_pipeline
+import numpy as np
 from pyspark.sql import functions as F
 
 from quoteflow.llm.corpus import in_fold
 from quoteflow.llm.language_id import fit_languages, identify_languages, language_report
-from quoteflow.llm.lm_score import score_texts
+from quoteflow.llm.lm_score import fit_mixer, score_texts
 from quoteflow.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -62,6 +63,13 @@ def test_text_scores(docs, texts, nothing):
     assert not score_texts(nothing.withColumn("held_out", F.lit(False))).count()
 
 
+def test_large_counts_weigh_the_same_in_one_task_and_in_several(spark):
+    rows = [(b"a", 1, 5_000_000), (b"b", 1, 1_000_000), (b"a", 2, 100_000), (b"b", 2, 900_000)]
+    words = spark.createDataFrame(rows, "word binary, topic int, n long").repartitionByRange(2, "topic")
+    one, several = fit_mixer(words), fit_mixer(words, per_task=2)
+    assert np.array_equal(one.counts, several.counts)
+
+
 def test_scores_beat_word_counts_on_texts_that_were_held_out(spark, data_root):
     stored = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet"))
     rows = score_texts(stored.select("doc_id", "text", in_fold(10).alias("held_out"))).where("held_out")
