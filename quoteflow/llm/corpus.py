@@ -28,6 +28,18 @@ def identity(doc_id: str = "doc_id", text: str = "text") -> Column:
     return F.coalesce(F.col(doc_id).cast("long"), unnamed)
 
 
+def row_hash(doc_id: str = "doc_id", text: str = "text") -> Column:
+    """A key that only rows with the same id and the same text share."""
+    return F.xxhash64(F.col(doc_id).cast("long"), F.col(text))
+
+
+def row_key(docs: DataFrame) -> Column:
+    """A key like :func:`row_hash`, but the id itself, which takes less room, if no two texts share one."""
+    text = F.xxhash64("text")
+    shared = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min(text).alias("a"), F.max(text).alias("b")).where("a < b")
+    return F.coalesce(F.col("doc_id").cast("long"), row_hash()) if shared.isEmpty() else row_hash()
+
+
 def in_fold(folds: int, doc_id: str = "doc_id") -> Column:
     """Whether crc32 of the id's decimal text is divisible by ``folds``: the held-out rows."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == 0, F.lit(False))

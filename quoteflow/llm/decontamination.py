@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.llm.corpus import FILTER_BITS, bit_filter, documents, identity
+from quoteflow.llm.corpus import FILTER_BITS, bit_filter, documents, row_hash
 from quoteflow.llm.hashing import U, word_hashes
 from quoteflow.sources.tables import table_path
 
@@ -49,7 +49,7 @@ def item_windows(items: DataFrame, window: int) -> DataFrame:
 
 
 def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
-    """``doc_id, id, n_words, n_hit, items`` for each row of ``docs (doc_id, text)``.
+    """``doc_id, id, n_words, n_hit, items`` for each row of ``docs (doc_id, text)``; ``id`` is its :func:`row_hash`.
 
     ``n_hit`` counts the words inside any occurrence of a window of ``items (item_id, text)``; ``items`` lists,
     sorted as strings, the ids of the items with such a window.  NULL and empty texts have no words.
@@ -57,7 +57,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 10) -> Da
     """
     windows = item_windows(items, window)
     texts = docs.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", identity().alias("id"), F.col("text").cast("binary").alias("text")
+        F.monotonically_increasing_id().alias("row"), "doc_id", row_hash().alias("id"), F.col("text").cast("binary").alias("text")
     )
     known = texts.sparkSession.sparkContext.broadcast(bit_filter(windows.select(F.explode("words").alias("h"))))
 
@@ -105,7 +105,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 10) -> Da
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """The rows of ``docs`` that share no window with the items, with all their columns."""
     hit = benchmark_overlap(docs, items, window).where("n_hit > 0").select("id")
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), identity().alias("id"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), row_hash().alias("id"))
     return rows.join(hit, "id", "left_anti").select("row.*")
 
 

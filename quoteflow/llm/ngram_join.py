@@ -14,10 +14,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.llm.corpus import FILTER_BITS, bit_filter, components, documents, identity
+from quoteflow.llm.corpus import FILTER_BITS, bit_filter, components, documents, row_key
 from quoteflow.llm.hashing import U, mixed, window_hashes, word_hashes
 from quoteflow.session import materialize
 
@@ -110,12 +110,18 @@ def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
     return pairs.join(left, "a").join(right, "b").where(linked("grams_a", "grams_b")).select("a", "b")
 
 
-def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+def smallest(doc_id: str, key: str) -> tuple[Column, Column]:
+    """``least, first``: the smallest id of a group and the key of a row that has it; any row's if all ids are NULL."""
+    return F.min(doc_id).alias("least"), F.coalesce(F.min_by(key, doc_id), F.min(key)).alias("first")
+
+
+def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: Column | None = None) -> DataFrame:
     """Link documents whose sets of distinct ``size``-word n-grams have a Jaccard similarity of at least
-    ``percent`` / 100, and return ``doc_id, id, n_shingles, component`` for each row.
+    ``percent`` / 100, and return ``doc_id, id, n_shingles, component, first`` for each row.
 
-    ``component`` is the smallest ``id`` reachable through links; ``id`` is ``doc_id``, or a stand-in after
-    all ids where that is NULL.  Words are runs of characters other than ASCII white space with A-Z
+    ``component`` is the smallest ``doc_id`` reachable through links, NULL if there is none, and ``first`` the
+    ``id`` of a row that has it.  ``id`` is ``key``, by default :func:`row_key`, which tells texts of one
+    ``doc_id`` apart.  Words are runs of characters other than ASCII white space with A-Z
     lower-cased; a text with fewer words than ``size`` has its whole sequence as one n-gram; without words it has an
     empty set and no links.
 
@@ -123,7 +129,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     large groups of near copies at a cost in proportion to their size.  Only members of a tile that are still apart are compared with each other, in squares
     of bounded size, so no link is lost and no group is expanded into all its pairs.
     """
-    texts = docs.select(identity().alias("id"), F.col("text").cast("binary").alias("text"))
+    key = row_key(docs) if key is None else key
+    texts = docs.select("doc_id", key.alias("id"), F.col("text").cast("binary").alias("text"))
 
     def fingerprint(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -131,8 +138,9 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
             sums = np.array([[mixed(x, k).sum(dtype=U) for k in (1, 2)] for x in sets], U).reshape(-1, 2).view(np.int64)
             yield pdf.assign(n=[len(x) for x in sets], s1=sums[:, 0], s2=sums[:, 1])
 
-    sets = materialize(texts.mapInPandas(fingerprint, "id long, n long, s1 long, s2 long"))
-    heads = materialize(sets.where("n > 0").groupBy("s1", "s2", "n").agg(F.min("id").alias("id")))
+    sets = materialize(texts.mapInPandas(fingerprint, "doc_id long, id long, n long, s1 long, s2 long"))
+    texts = texts.drop("doc_id")
+    heads = materialize(sets.where("n > 0").groupBy("s1", "s2", "n").agg(F.min("id").alias("id"), *smallest("doc_id", "id")))
     # A copy that passes this test as well is linked to its head like any other document.
     first = passing(heads.select("id"))
 
@@ -194,20 +202,23 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         more = rest.select(bucket, "*").groupBy("bucket").applyInPandas(compare, "a long, b long").distinct()
         more = verified(materialize(more), texts, size, percent)
         joined = materialize(components(links.union(more)))
-    named = heads.join(joined, "id", "left").select("s1", "s2", "n", F.coalesce("component", "id").alias("component"))
-    return sets.join(named, ["s1", "s2", "n"], "left").select(
-        F.when(F.col("id") < (1 << 62), F.col("id")).alias("doc_id"), "id", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component")
-    )
+    groups = joined.join(heads, "id").groupBy("component").agg(*smallest("least", "first"))
+    groups = joined.join(groups, "component").select("id", F.struct("least", "first").alias("group"))
+    named = heads.join(groups, "id", "left").select("s1", "s2", "n", F.coalesce("group", F.struct("least", "first")).alias("group"))
+    alone = F.struct(F.col("doc_id").alias("least"), F.col("id").alias("first"))
+    rows = sets.join(named, ["s1", "s2", "n"], "left").withColumn("group", F.coalesce("group", alone))
+    return rows.select("doc_id", "id", F.col("n").alias("n_shingles"), F.col("group.least").alias("component"), "group.first")
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One row of each group of :func:`similar_groups`, that of the smallest id, with all its columns."""
-    kept = similar_groups(docs, size, percent).where("id = component").select("id").distinct()
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), identity().alias("id"))
+    key = row_key(docs)
+    kept = similar_groups(docs, size, percent, key).where("id = first").select("id").distinct()
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), key.alias("id"))
     return rows.join(kept, "id", "left_semi").dropDuplicates(["id"]).select("row.*")
 
 
 def similar_document_report(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose 3-word n-grams agree to nine tenths."""
     groups = similar_groups(documents(spark, folder), size=3, percent=90)
-    return groups.select("doc_id", "n_shingles", F.when(F.col("component") < (1 << 62), F.col("component")).alias("component_id"))
+    return groups.select("doc_id", "n_shingles", F.col("component").alias("component_id"))
