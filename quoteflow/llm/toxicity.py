@@ -3,6 +3,7 @@ pooling, trained in numpy, with thresholds calibrated by language."""
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.llm.corpus import documents, in_fold
+from quoteflow.llm.corpus import FILTER_BITS, bit_filter, documents, in_fold
 from quoteflow.llm.decontamination import split_words
 from quoteflow.llm.hashing import U, mixed, word_hashes
 from quoteflow.sources.tables import table_path
@@ -18,11 +19,13 @@ from quoteflow.sources.tables import table_path
 #: Hash buckets of words, numbers per word, filter widths in words, filters of each width.
 BUCKETS, DIM, WIDTHS, FILTERS = 1 << 16, 8, (1, 2, 3), 8
 MASK, STEM = U(BUCKETS - 1), 4
-#: Training reads at most so many labelled documents of each class, drawn by a hash of their id.
+#: Fitting reads at most so many labelled documents of each class, drawn by a hash of their id.
 SAMPLE = 4000
 EPOCHS, BATCH, RATE, DECAY = 10, 32, 0.1, 1e-3
-#: Fewer held-back toxic texts than this in a language, and it takes the common threshold.
+#: Fewer texts of a class than this in a language, besides those fitted, and it takes the common threshold.
 ENOUGH = 10
+#: Thresholds are set on counts of texts by logit, in bins of this width up to this size.
+WIDTH, MOST = 1 / 64, 64
 
 Tables = list[list[np.ndarray]]
 
@@ -49,12 +52,17 @@ def responses(ids: np.ndarray, sizes: np.ndarray, tables: Tables) -> tuple[list[
     return found, ends - sizes - gap, line
 
 
-def threshold(logits: np.ndarray, labels: np.ndarray, clean: float) -> float:
+def digest(words: np.ndarray) -> bytes:
+    return hashlib.blake2b(words.tobytes(), digest_size=16).digest()
+
+
+def threshold(counts: pd.DataFrame, clean: float) -> float:
     """The middle of the widest gap between two scores that separates the classes with the fewest errors,
-    where each error on a clean text counts ``clean`` times."""
-    order = np.argsort(logits)
-    x = np.concatenate([[logits.min() - 2], logits[order], [logits.max() + 2]])
-    errors = np.append(0, np.cumsum(labels[order] == 1)) + np.append(clean * np.cumsum(labels[order][::-1] == 0)[::-1], 0)
+    where each error on a clean text counts ``clean`` times.  ``counts`` has ``toxic, bin, n``."""
+    n = counts.pivot_table(index="bin", columns="toxic", values="n", aggfunc="sum", fill_value=0)
+    x = n.index.to_numpy() * WIDTH
+    x = np.concatenate([[x[0] - 2], x, [x[-1] + 2]])
+    errors = np.append(0, np.cumsum(n[1].to_numpy())) + np.append(clean * np.cumsum(n[0].to_numpy()[::-1])[::-1], 0)
     gaps = np.where(errors == errors.min(), np.diff(x), -1)
     return float(x[gaps.argmax()] + x[gaps.argmax() + 1]) / 2
 
@@ -70,18 +78,23 @@ class TextConvolution:
         self.bias = np.full(1, -1.0)
         self.squares: dict[str, np.ndarray] = {}
 
-    def fit(self, texts: list[np.ndarray], labels: np.ndarray, languages: list[str], clean: float = 1) -> TextConvolution:
-        """AdaGrad steps on four fifths of the texts; the rest sets the thresholds.  ``clean`` is how many clean
-        texts each one of the sample stands for."""
+    def fit(self, texts: list[np.ndarray], labels: np.ndarray, languages: list[str]) -> TextConvolution:
+        """AdaGrad steps on the texts.  :meth:`calibrate` then sets the thresholds, on others."""
         rng = np.random.default_rng(2)
-        order = rng.permutation(len(texts))
-        held, train = order[: len(order) // 5], order[len(order) // 5 :]
+        train = np.arange(len(texts))
         for _ in range(EPOCHS):
             rng.shuffle(train)
             for at in range(0, len(train), BATCH):
                 batch = train[at : at + BATCH]
                 self._learn([texts[i] for i in batch], labels[batch])
-        self._calibrate(texts, labels, languages, held, clean)
+        names = sorted(set(languages))
+        counts = np.full((BUCKETS + 1, len(names)), 0.1)
+        for text, language in zip(texts, languages):
+            counts[:, names.index(language)] += np.bincount(text.ravel(), minlength=BUCKETS + 1)
+        self.guess = np.log(counts / counts.sum(0)).astype(np.float32)
+        self.tables: Tables = [[(self.words @ place).astype(np.float32) for place in f] for f in self.filters]
+        self.thresholds = np.zeros(len(names))
+        del self.squares
         return self
 
     def _learn(self, texts: list[np.ndarray], labels: np.ndarray) -> None:
@@ -116,24 +129,20 @@ class TextConvolution:
         squares[rows] += grad**2
         value[rows] -= RATE * grad / np.sqrt(squares[rows])
 
-    def _calibrate(self, texts: list[np.ndarray], labels: np.ndarray, languages: list[str], held: np.ndarray, clean: float) -> None:
-        """A threshold for each language.  At scoring time the language is guessed from the words."""
-        names = sorted(set(languages))
-        counts = np.full((BUCKETS + 1, len(names)), 0.1)
-        for text, language in zip(texts, languages):
-            counts[:, names.index(language)] += np.bincount(text.ravel(), minlength=BUCKETS + 1)
-        self.guess = np.log(counts / counts.sum(0)).astype(np.float32)
-        self.tables: Tables = [[(self.words @ place).astype(np.float32) for place in f] for f in self.filters]
-        self.thresholds = np.zeros(len(names))
-        del self.squares
-        if not len(held):
+    def calibrate(self, counts: pd.DataFrame, clean: float) -> None:
+        """A threshold for each language, which is guessed from the words, from ``counts (language, toxic, bin, n)``."""
+        if counts["toxic"].nunique() < 2:
             return
-        logits, spoken = self._logits([texts[i] for i in held])
-        self.thresholds[:] = threshold(logits, labels[held], clean)
-        for k in range(len(names)):
-            own = spoken == k
-            if min((labels[held][own] == 1).sum(), (labels[held][own] == 0).sum()) >= ENOUGH:
-                self.thresholds[k] = threshold(logits[own], labels[held][own], clean)
+        self.thresholds[:] = threshold(counts, clean)
+        for k, own in counts.groupby("language"):
+            sizes = own.groupby("toxic")["n"].sum()
+            if len(sizes) == 2 and sizes.min() >= ENOUGH:
+                self.thresholds[k] = threshold(own, clean)
+
+    def bins(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's guessed language and the bin of its logit."""
+        logits, spoken = self._logits(texts)
+        return spoken, np.rint(np.clip(logits, -MOST, MOST) / WIDTH).astype(np.int64)
 
     def _logits(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Uncalibrated logits and the guessed languages."""
@@ -153,8 +162,8 @@ class TextConvolution:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> TextConvolution:
     """Learn ``toxic`` (0 or 1) of ``labels (doc_id, toxic)`` from the texts of ``docs (doc_id, text, lang)``.
 
-    At most ``sample`` labelled documents of each class are read, drawn by a hash of their id, so the model's
-    cost doesn't depend on the corpus.  Their texts are used whole.
+    The model is fitted on at most ``sample`` labelled documents of each class, drawn by a hash of their id, whose
+    texts are used whole.  All other labelled documents are then scored and set the thresholds.
     """
     labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     drawn = [labels.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for k in (0, 1)]
@@ -172,10 +181,36 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Te
     rows = rows.drop_duplicates("words").sort_values("doc_id")
     if rows["toxic"].nunique() < 2:
         raise ValueError("the labelled documents are all of one class")
+    # A fifth stays out, so that small corpora have texts for the thresholds, too.
+    rows = rows.iloc[np.random.default_rng(2).permutation(len(rows))[len(rows) // 5 :]]
     words = [np.frombuffer(w, np.int32).reshape(-1, 2) for w in rows["words"]]
-    count = dict(labels.groupBy("toxic").count().collect())
-    clean = max(1, count[0] / sample) / max(1, count[1] / sample)
-    return TextConvolution().fit(words, rows["toxic"].to_numpy(), list(rows["lang"]), clean)
+    model = TextConvolution().fit(words, rows["toxic"].to_numpy(), list(rows["lang"]))
+    counts = binned(texts, labels, model, {digest(w) for w in words})
+    # How many labelled texts of each class one counted text stands for.
+    share = labels.groupBy("toxic").count().toPandas().set_index("toxic")["count"] / counts.groupby("toxic")["n"].sum()
+    model.calibrate(counts, share.get(0, 1) / share.get(1, 1))
+    return model
+
+
+def binned(texts: DataFrame, labels: DataFrame, model: TextConvolution, fitted: set[bytes]) -> pd.DataFrame:
+    """``language, toxic, bin, n``: how many labelled texts, other than those fitted and their copies, have each logit."""
+    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    held = texts.sparkSession.sparkContext.broadcast((model, fitted, bit_filter(labels.select(F.col("doc_id").cast("long").alias("h")))))
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model, fitted, known = held.value
+        for pdf in batches:
+            pdf = pdf[known[pdf["doc_id"].to_numpy(np.int64) & (FILTER_BITS - 1)]]
+            for at in range(0, len(pdf), 256):
+                part = pdf.iloc[at : at + 256]
+                rows = [(i, w) for i, w in zip(part["doc_id"], map(word_buckets, part["text"])) if digest(w) not in fitted]
+                if rows:
+                    language, bins = model.bins([w for _, w in rows])
+                    yield pd.DataFrame({"doc_id": [i for i, _ in rows], "language": language, "bin": bins})
+
+    placed = texts.where("doc_id IS NOT NULL").select("doc_id", "text").mapInPandas(place, "doc_id long, language int, bin long")
+    # Its size depends on the languages and bins alone.
+    return placed.join(labels, "doc_id").groupBy("language", "toxic", "bin").agg(F.count("*").alias("n")).toPandas()
 
 
 def score_toxicity(docs: DataFrame, model: TextConvolution) -> DataFrame:

@@ -47,6 +47,14 @@ def test_toxic_texts_are_told_from_clean_ones(spark, docs, nothing):
     assert not score_toxicity(nothing, model).count()
 
 
+def test_rare_languages_have_thresholds_of_their_own(spark):
+    # Made up: "grobl" stands for abuse, and each language has its own words.  Few texts of two languages are fitted.
+    rows = spark.range(4000).selectExpr("id AS doc_id", "cast(id % 2 AS int) AS toxic", "CASE id div 2 % 25 WHEN 0 THEN 'fr' WHEN 1 THEN 'it' ELSE 'en' END AS lang")
+    words = F.concat_ws(" ", *[F.concat("lang", F.pmod(F.xxhash64("doc_id", F.lit(k)), F.lit(99))) for k in range(30)])
+    rows = rows.withColumn("text", F.when(F.col("toxic") == 1, F.concat(words, F.lit(" grobl"))).otherwise(words))
+    assert len(set(fit_toxicity(rows, rows, sample=300).thresholds)) == 3
+
+
 def test_text_scores(docs, texts, nothing):
     rows = score_texts(docs.withColumn("held_out", in_fold(10))).collect()
     split = lambda t: [*(t or "").lower().split(), None]
