@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -38,10 +39,10 @@ def shingles(text: bytes | None, size: int) -> np.ndarray:
 
 
 def tiles(x: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of the tiles of a sorted set: for its size band, and for the next if a partner can be there."""
+    """Keys of the tiles of a sorted set: for its size band, and for each larger one where a partner can be."""
     keys, apart = [], (100 - percent) / percent
     band = int(math.log(len(x)) / math.log(BAND) + 1e-9)
-    for b in (band, band + 1):
+    for b in count(band):
         least = math.ceil(BAND**b - 1e-6)
         if b > band and 100 * len(x) < percent * least:
             break
@@ -179,8 +180,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: Colum
     rest = rest.withColumn("side", side).withColumn("other", F.explode(F.sequence(F.lit(0), sides - 1)))
     square = F.xxhash64("tile", F.least("side", "other"), F.greatest("side", "other"))
     rest = rest.select(square.alias("square"), "id", "component", "n", "bits")
-    count = rest.count()
-    groups = count // (64 * SIDE) + 1
+    waiting = rest.count()
+    groups = waiting // (64 * SIDE) + 1
 
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("square", ignore_index=True)
@@ -197,7 +198,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: Colum
                     found.append(np.stack([np.maximum(hits, ids[row]), np.minimum(hits, ids[row])], 1))
         return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
 
-    if count:
+    if waiting:
         bucket = F.pmod(F.xxhash64("square", F.lit(7)), F.lit(groups)).alias("bucket")
         more = rest.select(bucket, "*").groupBy("bucket").applyInPandas(compare, "a long, b long").distinct()
         more = verified(materialize(more), texts, size, percent)
