@@ -110,7 +110,8 @@ def word_counts(places: DataFrame, rules: list[Rule]) -> dict[str, int]:
     if not wanted:
         return {}
     words = places.select(F.explode(F.split(F.lower("place"), "[^a-z0-9]+")).alias("word"))
-    known = places.sparkSession.createDataFrame([(w,) for w in wanted], "word string")
+    # No larger than the list of rules, so each task can hold it, and only sums of common words move.
+    known = F.broadcast(places.sparkSession.createDataFrame([(w,) for w in wanted], "word string"))
     return {r["word"]: r["count"] for r in words.join(known, "word").groupBy("word").count().collect()}
 
 
