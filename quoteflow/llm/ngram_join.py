@@ -15,6 +15,7 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ BAND = 1.5
 BITS = 1024
 #: Members of one tile that are compared with each other at once.
 SIDE = 1024
+#: Sets compared with one that all of them are paired with, in one go.
+TOGETHER = 256
 
 
 def shingles(text: bytes | None, size: int) -> np.ndarray:
@@ -103,12 +106,26 @@ def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
     grams = texts.mapInPandas(sets, "id long, grams binary").join(ids, "id", "left_semi")
     grams = materialize(grams.groupBy("id").agg(F.min("grams").alias("grams")))
 
-    @F.pandas_udf("boolean")
-    def linked(x: pd.Series, y: pd.Series) -> pd.Series:
-        return pd.Series([similar(np.frombuffer(i, U), np.frombuffer(j, U), percent) for i, j in zip(x, y)], dtype=bool)
-
-    left, right = (grams.select(F.col("id").alias(c), F.col("grams").alias(f"grams_{c}")) for c in "ab")
-    return pairs.join(left, "a").join(right, "b").where(linked("grams_a", "grams_b")).select("a", "b")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head = None
+        for batch in batches:
+            found = []
+            for a, b, x in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), batch["grams"]):
+                x = np.frombuffer(x.as_buffer(), U)
+                if a is None:
+                    head = x.copy()
+                elif similar(x, head, percent):
+                    found.append((a, b))
+            yield pa.RecordBatch.from_pandas(pd.DataFrame(found, columns=["a", "b"], dtype=np.int64))
+
+    # The set of b comes before those of its partners, once for each TOGETHER of them, and they pass by one at a time.
+    parts = pairs.groupBy("b").agg(F.ceil(F.count("*") / TOGETHER).alias("parts"))
+    part = F.pmod(F.xxhash64("a"), F.col("parts")).alias("part")
+    dealt = pairs.join(parts, "b").select("a", "b", part)
+    heads = dealt.select(F.lit(None).cast("long").alias("a"), "b", "part").distinct()
+    rows = dealt.withColumn("id", F.col("a")).union(heads.withColumn("id", F.col("b"))).join(grams, "id")
+    rows = rows.drop("id").repartition("b", "part").sortWithinPartitions("b", "part", "a")
+    return rows.mapInArrow(compare, "a long, b long")
 
 
 def smallest(doc_id: str, key: str) -> tuple[Column, Column]:
@@ -137,9 +154,9 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: Colum
         for pdf in batches:
             sets = [shingles(t, size) for t in pdf.pop("text")]
             sums = np.array([[mixed(x, k).sum(dtype=U) for k in (1, 2)] for x in sets], U).reshape(-1, 2).view(np.int64)
-            yield pdf.assign(n=[len(x) for x in sets], s1=sums[:, 0], s2=sums[:, 1])
+            yield pdf.assign(n=[len(x) for x in sets], s1=sums[:, 0], s2=sums[:, 1], bits=[signature(x).tobytes() for x in sets])
 
-    sets = materialize(texts.mapInPandas(fingerprint, "doc_id long, id long, n long, s1 long, s2 long"))
+    sets = materialize(texts.mapInPandas(fingerprint, "doc_id long, id long, n long, s1 long, s2 long, bits binary"))
     texts = texts.drop("doc_id")
     heads = materialize(sets.where("n > 0").groupBy("s1", "s2", "n").agg(F.min("id").alias("id"), *smallest("doc_id", "id")))
     # A copy that passes this test as well is linked to its head like any other document.
@@ -149,17 +166,15 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: Colum
         for pdf in batches:
             pdf = pdf[first(pdf["id"])]
             sets = [(i, x) for i, x in zip(pdf["id"], (shingles(t, size) for t in pdf["text"])) if len(x)]
-            rows = [(i, len(x), signature(x).tobytes(), tiles(x, percent).view(np.int64)) for i, x in sets]
-            yield pd.DataFrame(rows, columns=["id", "n", "bits", "tiles"])
-
-    placed = materialize(texts.mapInPandas(place, "id long, n long, bits binary, tiles array<long>"))
-    members = placed.select(F.explode("tiles").alias("tile"), "id")
-    shared = members.groupBy("tile").agg(F.count("*").alias("k")).where("k > 1")
-    members = materialize(members.join(shared, "tile"))
-    # One order for all tiles, so that those of one group of near copies mostly choose the same member.
-    chosen = members.groupBy("tile").agg(F.min(F.struct(F.xxhash64("id").alias("order"), "id"))["id"].alias("b"))
-    met = members.join(chosen, "tile").select("tile", "k", "id", "b")
-    facts = placed.select("id", "n", "bits").dropDuplicates(["id"])
+            yield pd.DataFrame([(i, tiles(x, percent).view(np.int64)) for i, x in sets], columns=["id", "tiles"])
+
+    # Most tiles have one member and end here.  Both uses of the members share this one shuffle.
+    members = texts.mapInPandas(place, "id long, tiles array<long>").select(F.explode("tiles").alias("tile"), "id")
+    members = members.where("tile IS NOT NULL").repartition("tile")
+    # All tiles of one group of near copies mostly choose the same member.
+    shared = members.groupBy("tile").agg(F.count("*").alias("k"), F.min("id").alias("b")).where("k > 1")
+    met = materialize(members.join(shared, "tile"))
+    facts = sets.select("id", "n", "bits").dropDuplicates(["id"])
 
     @F.pandas_udf("boolean")
     def may_link(n1: pd.Series, b1: pd.Series, n2: pd.Series, b2: pd.Series) -> pd.Series:
