@@ -1,11 +1,11 @@
 """Quote payloads: parsing message values, writing them back as JSON, and strict JSON checks.
 
-Parsing against the fixed quote schema is Spark's own ``from_json`` (permissive: missing fields are
-NULL, extra fields dropped, numbers kept as their text, malformed text gives a struct of NULLs).
+Parsing against the fixed quote schema is Spark's own ``from_json``.  It reads numbers as floating point and stops
+after the first value, so :func:`parse_payload` quotes numbers first and parses the text inside brackets, where anything
+that trails it is an error.
 
-Spark's JSON readers are lenient about trailing text (``[][]`` reads as the first array) and the
-byte-order mark, so deciding whether a text *is* one JSON document uses Python's strict decoder in an
-Arrow-batched Pandas UDF.  That helper only classifies or splits a document; all further work is
+Telling kinds of JSON documents apart, and splitting an array into the texts of its elements, uses Python's strict
+decoder in an Arrow-batched Pandas UDF.  That helper only classifies or splits a document; all further work is
 native.
 """
 
@@ -132,9 +132,28 @@ def utf8_text(b: Column) -> Column:
     return F.make_valid_utf8(b.cast("string"))
 
 
+#: Everything up to the next number outside texts, and that number.  All repetitions are possessive, so matching takes
+#: linear time and no stack, whatever the text.
+_NEXT_NUMBER = (
+    r'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?=[ \t\r\n,}\]])"
+)
+#: What Spark's reader would accept beyond JSON.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def parse_payload(value_text: Column) -> Column:
-    """Struct of the ten quote fields parsed from JSON text (permissive)."""
-    return F.from_json(value_text, QUOTE_SCHEMA)
+    """Struct of the ten quote fields of a text that is one JSON object.
+
+    Names match exactly; missing and null fields are NULL, extra ones are dropped, and numbers become their text as
+    written (also inside a nested value, which becomes its JSON text).  Anything else, such as an array, a cut object, text after
+    the object, single quotes or NaN, gives a struct of NULLs.
+    """
+    quoted = F.regexp_replace(value_text, _NEXT_NUMBER, '$1"$2"')
+    # Text after the object may fit into an array or into an object, but not into both.
+    in_array = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<struct<uuid:string>>", _STRICT)
+    in_object = F.concat(F.lit('{"q":'), F.when(F.size(in_array) == 1, quoted), F.lit("}"))
+    return F.from_json(F.coalesce(in_object, F.lit("{}")), T.StructType().add("q", QUOTE_SCHEMA), _STRICT)["q"]
 
 
 def quote_struct(df_cols: list[Column] | None = None) -> Column:
