@@ -1,7 +1,7 @@
 """Landing folders of snapshot files: which files are snapshots, what they hold, what to relay.
 
-The input is one row per file with ``path`` and ``content`` (text), the shape of Spark's
-``binaryFile`` source with the bytes decoded, or of a stored listing of the folders.  Each file is
+The input is one row per file with ``path`` and ``content`` (text), from :mod:`quoteflow.sources.landing` or from a
+stored listing of the folders.  Each file is
 split once by a strict JSON check (see :mod:`quoteflow.functions.payload`); everything after the
 split is native.
 """
@@ -16,7 +16,7 @@ from quoteflow.functions.timefmt import MICROS_PER_MINUTE, stamp_to_instant
 from quoteflow.functions.uuid import uuid_timestamp
 from quoteflow.schema import DEFAULT_TOPIC, QUOTE_FIELDS
 
-SKIPPED_NAME = "output.json"
+SNAPSHOT_SUFFIX, SKIPPED_NAME = ".json", "output.json"
 
 
 def file_name(path: Column) -> Column:
@@ -31,14 +31,7 @@ def folder_of(path: Column) -> Column:
 
 def is_candidate(name: Column) -> Column:
     """A snapshot candidate by name alone: ends in ``.json`` (case-sensitive), not ``output.json``."""
-    return name.endswith(".json") & (name != F.lit(SKIPPED_NAME))
-
-
-# Glob for a file source that lists only candidates, so that source-side cleanup can never touch a
-# skipped file: any name ending in .json except exactly output.json.
-CANDIDATE_GLOB = (
-    "{[!o]*,o,o[!u]*,ou,ou[!t]*,out,out[!p]*,outp,outp[!u]*,outpu,outpu[!t]*,output,output?*}.json"
-)
+    return name.endswith(SNAPSHOT_SUFFIX) & (name != F.lit(SKIPPED_NAME))
 
 
 # DuckDB statement over the `snapshot_files` listing: which files are snapshot candidates by name.

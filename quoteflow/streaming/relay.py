@@ -8,7 +8,7 @@ a replayed batch overwrites its own earlier output instead of adding to it:
 * the list of relayed files.
 
 Per-batch delivery counts are attached with ``observe`` and appear in the query progress
-(``observedMetrics["delivery"]``).  Cleanup is opt-in: with ``cleanup="delete"`` or ``"archive"``
+(``observedMetrics["delivery"]``), from where :func:`batch_counts` reads them.  Cleanup is opt-in: with ``cleanup="delete"`` or ``"archive"``
 the files relayed by batch N are removed at the start of batch N + 1, that is only after batch N
 committed; skipped and rejected files are never touched.
 """
@@ -61,7 +61,10 @@ def start_relay(
     trigger: str | None = "2 seconds",
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Start relaying new snapshot files from ``landing_path`` to ``topic``."""
+    """Start relaying new snapshot files from the folders below ``landing_path`` to ``topic``.
+
+    With ``available_now``, all files waiting are one batch, whatever ``max_files_per_trigger`` says, and the query ends.
+    """
     if cleanup not in (None, "delete", "archive"):
         raise ValueError("cleanup must be None, 'delete' or 'archive'")
     if cleanup == "archive" and not archive_dir:
@@ -71,7 +74,9 @@ def start_relay(
     rejects_path = rejects_path or f"{checkpoint.rstrip('/')}/rejects"
     relayed_log = f"{checkpoint.rstrip('/')}/relayed"
 
-    files = stream_landing(spark, landing_path, max_files_per_trigger=max_files_per_trigger)
+    # Spark asks this source for its end once in a run over what is available, so that must be the end of all files.
+    most = None if available_now else max_files_per_trigger
+    files = stream_landing(spark, landing_path, f"{checkpoint.rstrip('/')}/listed", max_files_per_trigger=most)
     split = split_candidates(files)
     sent = _sent(F.col("elements"))
     observed = split.observe(
@@ -120,3 +125,20 @@ def start_relay(
     elif trigger:
         w = w.trigger(processingTime=trigger)
     return w.start()
+
+
+def batch_counts(query: StreamingQuery) -> list[tuple[int, int, int]]:
+    """``(batch_id, delivered, refused)`` for each batch in the query's recent progress that took files."""
+    taken = [(p["batchId"], p["observedMetrics"].get("delivery")) for p in query.recentProgress if p["numInputRows"]]
+    return [(batch_id, counts["delivered"], counts["refused"]) for batch_id, counts in taken if counts]
+
+
+def relay_waiting(spark: SparkSession, landing_path: str, checkpoint: str, **target: str) -> DataFrame:
+    """Relay the files that wait in the landing folders, as one batch, and return ``batch_id, delivered, refused``: how
+    many quote messages it sent and how many elements of readable files it refused.  Without new files there is no row.
+
+    ``target`` is that of :func:`start_relay`.
+    """
+    query = start_relay(spark, landing_path, checkpoint, available_now=True, **target)
+    query.awaitTermination()
+    return spark.createDataFrame(batch_counts(query), "batch_id long, delivered long, refused long")

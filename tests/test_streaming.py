@@ -16,7 +16,7 @@ from quoteflow.sources.messages import read_messages, stream_messages
 from quoteflow.sources.tables import table_path
 from quoteflow.streaming.lake import start_lake_ingest
 from quoteflow.streaming.quotes import dedupe_stream, hourly_ohlc_stream, latest_quote_stream
-from quoteflow.streaming.relay import start_relay
+from quoteflow.streaming.relay import batch_counts, relay_waiting, start_relay
 
 
 def _same(a, b):
@@ -130,6 +130,40 @@ def test_relay_once_rejects_and_cleanup(spark):
     assert "crawler-1/20260302_091428.json" not in left and "crawler-1/20260302_091500.json" not in left
 
 
+def test_relay_takes_names_with_an_underscore_once(spark):
+    root = _scratch()
+    folder, checkpoint, dump = os.path.join(root, "landing"), os.path.join(root, "ck"), os.path.join(root, "topic")
+    land_file = lambda name, text: (os.makedirs(os.path.dirname(f"{folder}/{name}"), exist_ok=True), open(f"{folder}/{name}", "w").write(text))
+    land_file("a/_1.json", '[{"Rank": "1"}, {}]')
+    land_file("a/b/.2.json", '[{"Rank": 2.50}]')
+    land_file("a/_bad.json", "[")
+    counts = [tuple(r) for r in relay_waiting(spark, folder, checkpoint, dump_path=dump).collect()]
+    assert counts == [(0, 2, 1)]
+    # Older than what was relayed, and still new.
+    land_file("_c/_3.json", '[{"Rank": "3"}]')
+    os.utime(f"{folder}/_c/_3.json", (1, 1))
+    assert [tuple(r) for r in relay_waiting(spark, folder, checkpoint, dump_path=dump).collect()] == [(1, 1, 0)]
+    assert relay_waiting(spark, folder, checkpoint, dump_path=dump).count() == 0
+    assert sorted(r.key for r in spark.read.parquet(dump).collect()) == [b"1", b"2.50", b"3"]
+    rejects = spark.read.parquet(f"{checkpoint}/rejects").collect()
+    assert sorted((os.path.basename(r.path), r.reason) for r in rejects) == [("_1.json", "no_rank"), ("_bad.json", "not_array")]
+
+
+def test_relay_in_small_batches(spark):
+    root = _scratch()
+    folder, checkpoint, dump = os.path.join(root, "landing"), os.path.join(root, "ck"), os.path.join(root, "topic")
+    os.makedirs(folder)
+    for i in range(5):
+        with open(f"{folder}/{i}.json", "w") as f:
+            f.write(f'[{{"Rank": "{i}"}}]')
+    query = start_relay(spark, folder, checkpoint, dump_path=dump, max_files_per_trigger=2, trigger="0 seconds")
+    while sum(delivered for _, delivered, _ in batch_counts(query)) < 5 and query.isActive:
+        query.awaitTermination(1)
+    query.stop()
+    assert [delivered for _, delivered, _ in batch_counts(query)] == [2, 2, 1]
+    assert sorted(r.key for r in spark.read.parquet(dump).collect()) == [b"%d" % i for i in range(5)]
+
+
 def test_batch_relay_matches_stream_rules(spark):
     root = _scratch()
     files = _landing(root)
