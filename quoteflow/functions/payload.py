@@ -1,8 +1,7 @@
 """Quote payloads: parsing message values, writing them back as JSON, and strict JSON checks.
 
 Parsing against the fixed quote schema is Spark's own ``from_json``.  It reads numbers as floating point and stops
-after the first value, so :func:`parse_payload` quotes numbers first and parses the text inside brackets, where anything
-that trails it is an error.
+after the first value, so :func:`parse_payload` quotes numbers first and makes sure that nothing trails the object.
 
 Telling kinds of JSON documents apart, and splitting an array into the texts of its elements, uses Python's strict
 decoder in an Arrow-batched Pandas UDF.  That helper only classifies or splits a document; all further work is
@@ -138,6 +137,10 @@ _NEXT_NUMBER = (
     r'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
     r"(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?=[ \t\r\n,}\]])"
 )
+#: A field that may hold a number.
+_MAYBE_NUMBER = r'"[ \t\r\n]*+:[ \t\r\n]*+[-0-9]'
+#: Braces around nothing but texts and what holds no bracket: if this is JSON, then it is one object.
+_FLAT_OBJECT = r'(?s)^[ \t\r\n]*+\{(?:[^"{}\[\]]++|"(?:[^"\\]++|\\.)*+")*+\}[ \t\r\n]*+$'
 #: What Spark's reader would accept beyond JSON.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -147,13 +150,14 @@ def parse_payload(value_text: Column) -> Column:
 
     Names match exactly; missing and null fields are NULL, extra ones are dropped, and numbers become their text as
     written (also inside a nested value, which becomes its JSON text).  Anything else, such as an array, a cut object, text after
-    the object, single quotes or NaN, gives a struct of NULLs.
+    the object, single quotes or NaN, gives NULL fields.
     """
-    quoted = F.regexp_replace(value_text, _NEXT_NUMBER, '$1"$2"')
-    # Text after the object may fit into an array or into an object, but not into both.
-    in_array = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<struct<uuid:string>>", _STRICT)
-    in_object = F.concat(F.lit('{"q":'), F.when(F.size(in_array) == 1, quoted), F.lit("}"))
-    return F.from_json(F.coalesce(in_object, F.lit("{}")), T.StructType().add("q", QUOTE_SCHEMA), _STRICT)["q"]
+    wrapped = lambda before, after: F.concat(F.lit(before), value_text, F.lit(after))
+    # Text after the object may fit into an array or into an object, but not into both.  Few values need this look.
+    in_array, in_object = F.json_array_length(wrapped("[", "]")), F.json_object_keys(wrapped('{"q":', "}"))
+    alone = value_text.rlike(_FLAT_OBJECT) | ((in_array == 1) & (F.size(in_object) == 1))
+    quoted = F.when(value_text.rlike(_MAYBE_NUMBER), F.regexp_replace(value_text, _NEXT_NUMBER, '$1"$2"')).otherwise(value_text)
+    return F.from_json(F.when(alone, quoted), QUOTE_SCHEMA, _STRICT)
 
 
 def quote_struct(df_cols: list[Column] | None = None) -> Column:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from quoteflow.operators import analytics as an
 from quoteflow.operators import history as hist
 from quoteflow.operators import landing as land
+from quoteflow.operators import market as mk
 from quoteflow.operators import messages as msg
 from quoteflow.operators import offsets as offs
 from quoteflow.operators import pages as pg
@@ -189,6 +190,22 @@ def offset_log_audit(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- analytics
 
 
+def market_cap_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    return mk.market_cap_hourly(quotes(spark, folder))
+
+
+def market_index(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    return mk.market_index(quotes(spark, folder), n)
+
+
+def price_alerts(spark: SparkSession, folder: str, limit: str = "5") -> DataFrame:
+    return mk.price_alerts(quotes(spark, folder), limit)
+
+
+def max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
+    return mk.max_drawdown(quotes(spark, folder))
+
+
 def latest_quote_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
     return an.latest_quote_per_symbol(quotes(spark, folder))
 
