@@ -195,7 +195,7 @@ def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
         return pd.DataFrame({"tokens": tokens, "decoded": [bpe.decode(t) for t in tokens]})
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("tokens", "decoded")]
-    return docs.select(*kept, coded("text").alias("coded")).select(*kept, "coded.tokens", "coded.decoded")
+    return docs.select(F.struct(*kept).alias("row"), coded("text").alias("coded")).select("row.*", "coded.*")
 
 
 def tokenizer_definition(path: str | None = None) -> str:

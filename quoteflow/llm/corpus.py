@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,6 +47,19 @@ def in_fold(folds: int, doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == 0, F.lit(False))
 
 
+def shipped[T](spark: SparkSession, model: T) -> Callable[[], T]:
+    """A function that gives tasks the model.  Only its fields are broadcast, which must be plain values or arrays, so
+    executors need no copy of this package."""
+    fields, kind = spark.sparkContext.broadcast(vars(model)), type(model)
+
+    def rebuilt() -> T:
+        out = object.__new__(kind)
+        vars(out).update(fields.value)
+        return out
+
+    return rebuilt
+
+
 def blocks_for(docs: DataFrame, block_bytes: int = BLOCK_BYTES, text: str = "text") -> int:
     """How many blocks of about ``block_bytes`` the texts fill."""
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0

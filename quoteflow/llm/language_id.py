@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.llm.corpus import documents, in_fold
+from quoteflow.llm.corpus import documents, in_fold, shipped
 
 #: Hash buckets of trigrams; with MAX_LANGUAGES this bounds the model at 64 MB.
 BUCKETS = 1 << 15
@@ -70,8 +70,8 @@ class LanguageModel:
         return {self.names[chosen[i]]: float(min(1, share[i])) for i in np.argsort(-share)}
 
 
-def fit_languages(docs: DataFrame) -> LanguageModel:
-    """Learn from every row of ``docs (text, lang)`` that has both."""
+def fit_languages(docs: DataFrame) -> LanguageModel | None:
+    """Learn from every row of ``docs (text, lang)`` that has both; without any there is no model."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
@@ -89,22 +89,25 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     for row in tables.limit(MAX_LANGUAGES + 1).toLocalIterator():
         counts[row["lang"]] = np.zeros(BUCKETS)
         counts[row["lang"]][row["bucket"]] = row["n"]
-    if not 0 < len(counts) <= MAX_LANGUAGES:
-        raise ValueError(f"{len(counts)} languages to learn from; 1 to {MAX_LANGUAGES} are possible")
-    return LanguageModel(counts)
+    if len(counts) > MAX_LANGUAGES:
+        raise ValueError(f"more than {MAX_LANGUAGES} languages to learn from")
+    return LanguageModel(counts) if counts else None
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """All columns of ``docs`` and ``languages``: the languages of ``text`` with their shares, largest first.
 
     The share of a text in a single language says how sure that
-    language is.  Texts that are NULL or have no letter have an empty list.
+    language is.  Texts that are NULL or have no letter have an empty list, and so have all texts without a model.
     """
-    held = docs.sparkSession.sparkContext.broadcast(model)
+    if model is None:
+        return docs.withColumn("languages", F.array().cast("array<struct<lang: string, share: double>>"))
+    trained = shipped(docs.sparkSession, model)
 
     @F.pandas_udf("array<struct<lang: string, share: double>>")
     def languages(texts: pd.Series) -> pd.Series:
-        return pd.Series([[{"lang": k, "share": v} for k, v in held.value.shares(t or "").items()] for t in texts])
+        model = trained()
+        return pd.Series([[{"lang": k, "share": v} for k, v in model.shares(t or "").items()] for t in texts])
 
     return docs.withColumn("languages", languages("text"))
 

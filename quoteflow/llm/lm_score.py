@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quoteflow.llm.corpus import blocks_for, documents, identity, in_fold, stored
+from quoteflow.llm.corpus import blocks_for, documents, identity, in_fold, shipped, stored
 from quoteflow.llm.hashing import BYTES, U, found, mixed, powers, word_hashes
 
 #: Bytes of context (-1: the whole word so far), whether the topic counts, and table size as a power of two.
@@ -90,14 +90,6 @@ class ContextMixer:
         self.weights = np.full((GATES, len(CONTEXTS)), 0.3, np.float32)
         self.refined = np.zeros((GATES, STEPS, 2))
 
-    def __getstate__(self) -> dict:
-        """Workers get the counts compressed."""
-        return self.__dict__ | {"counts": zlib.compress(self.counts, 1)}
-
-    def __setstate__(self, state: dict) -> None:
-        self.__dict__ |= state
-        self.counts = np.frombuffer(zlib.decompress(state["counts"]), np.float16).reshape(-1, 2)
-
     def combined(self, slots: np.ndarray, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Predictions in the logistic domain, the gate of each bit, and the combined prediction.  ``known`` are
         the bits themselves if they are part of the counts: one occurrence of each is left out."""
@@ -228,11 +220,14 @@ def fit_mixer(words: DataFrame, per_task: int = 1_000_000) -> ContextMixer:
     known = known.coalesce(tasks)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table, salt = np.zeros(2 * OFFSETS[-1], np.int64), 0
+        table, salt, total = np.zeros(2 * OFFSETS[-1], np.uint32), 0, 0
         for pdf in regrouped(batches, MANY):
             letters = Letters(pdf)
             salt = int(letters.contexts[-1][0] & U(63))
-            weight = letters.weights(pdf["n"].to_numpy()).astype(np.int64)
+            total += int(pdf["n"].sum())
+            if total >= 1 << 32 and table.dtype != np.int64:
+                table = table.astype(np.int64)
+            weight = letters.weights(pdf["n"].to_numpy()).astype(table.dtype)
             for bit, slots in letters.bits():
                 for row in slots:
                     np.add.at(table, row * 2 + bit, weight)
@@ -240,7 +235,7 @@ def fit_mixer(words: DataFrame, per_task: int = 1_000_000) -> ContextMixer:
         used = np.flatnonzero(segments.any(1))
         for at in range(0, len(used), 256):
             part = used[at : at + 256]
-            yield pd.DataFrame({"segment": part, "salt": salt, "data": [segments[i].tobytes() for i in part]})
+            yield pd.DataFrame({"segment": part, "salt": salt, "data": [segments[i].astype(np.int64).tobytes() for i in part]})
 
     def shrink(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -254,10 +249,10 @@ def fit_mixer(words: DataFrame, per_task: int = 1_000_000) -> ContextMixer:
     for row in summed(counted, "segment").mapInPandas(shrink, counted.schema).collect():
         table[row["segment"]] = np.frombuffer(row["data"], np.float16)
     model = ContextMixer(table.reshape(-1, 2))
-    held = words.sparkSession.sparkContext.broadcast(model)
+    counted = shipped(words.sparkSession, model)
 
     def adapt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        mixer, total = ContextMixer(held.value.counts), 0.0
+        mixer, total = ContextMixer(counted().counts), 0.0
         for pdf in regrouped(batches, FEW):
             mixer.learn(pdf)
             total += float(pdf["n"].sum())
@@ -272,7 +267,6 @@ def fit_mixer(words: DataFrame, per_task: int = 1_000_000) -> ContextMixer:
         x, cut = sums.sort_values("at")["x"].to_numpy(), 1 + model.weights.size
         model.weights = (x[1:cut] / x[0]).reshape(model.weights.shape).astype(np.float32)
         model.refined = x[cut:].reshape(model.refined.shape)
-    held.destroy()
     return model
 
 
@@ -289,12 +283,13 @@ def score_texts(docs: DataFrame) -> DataFrame:
     words = stored(vocabulary(rows))
     known = F.count(F.when(F.col("first") & (F.col("everywhere") > 0), 1))
     tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), known).first()
-    mixer = docs.sparkSession.sparkContext.broadcast(fit_mixer(words))
+    trained = shipped(docs.sparkSession, fit_mixer(words))
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        mixer = trained()
         for pdf in regrouped(batches, MANY):
             key = word_hashes([bytes(w).strip() for w in pdf["word"]]).view(np.int64)
-            yield pdf[["topic", "everywhere"]].assign(key=key, score=mixer.value.log10(pdf))
+            yield pdf[["topic", "everywhere"]].assign(key=key, score=mixer.log10(pdf))
 
     def distinct(pdf: pd.DataFrame) -> pd.DataFrame:
         words = defaultdict(set)

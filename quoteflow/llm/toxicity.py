@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.llm.corpus import FILTER_BITS, bit_filter, documents, in_fold
+from quoteflow.llm.corpus import FILTER_BITS, bit_filter, documents, in_fold, shipped
 from quoteflow.llm.decontamination import split_words
 from quoteflow.llm.hashing import U, mixed, word_hashes
 from quoteflow.sources.tables import table_path
@@ -22,7 +22,7 @@ MASK, STEM = U(BUCKETS - 1), 4
 #: Fitting reads at most so many labelled documents of each class, drawn by a hash of their id.
 SAMPLE = 4000
 EPOCHS, BATCH, RATE, DECAY = 10, 32, 0.1, 1e-3
-#: Fewer texts of a class than this in a language, besides those fitted, and it takes the common threshold.
+#: The common threshold counts as much as so many texts of a class in a language, besides those fitted.
 ENOUGH = 10
 #: Thresholds are set on counts of texts by logit, in bins of this width up to this size.
 WIDTH, MOST = 1 / 64, 64
@@ -133,11 +133,12 @@ class TextConvolution:
         """A threshold for each language, which is guessed from the words, from ``counts (language, toxic, bin, n)``."""
         if counts["toxic"].nunique() < 2:
             return
-        self.thresholds[:] = threshold(counts, clean)
+        common = self.thresholds[:] = threshold(counts, clean)
         for k, own in counts.groupby("language"):
             sizes = own.groupby("toxic")["n"].sum()
-            if len(sizes) == 2 and sizes.min() >= ENOUGH:
-                self.thresholds[k] = threshold(own, clean)
+            if len(sizes) == 2:
+                n = sizes.min()
+                self.thresholds[k] = (n * threshold(own, clean) + ENOUGH * common) / (n + ENOUGH)
 
     def bins(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Each text's guessed language and the bin of its logit."""
@@ -159,11 +160,12 @@ class TextConvolution:
         return 1 / (1 + np.exp(np.clip(self.thresholds[spoken] - logits, -500, 500)))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> TextConvolution:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> TextConvolution | None:
     """Learn ``toxic`` (0 or 1) of ``labels (doc_id, toxic)`` from the texts of ``docs (doc_id, text, lang)``.
 
     The model is fitted on at most ``sample`` labelled documents of each class, drawn by a hash of their id, whose
-    texts are used whole.  All other labelled documents are then scored and set the thresholds.
+    texts are used whole.  All other labelled documents are then scored and set the thresholds.  Without labelled
+    documents of both classes there is nothing to learn, and so no model.
     """
     labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     drawn = [labels.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for k in (0, 1)]
@@ -180,7 +182,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Te
     rows = rows.mapInPandas(buckets, "doc_id long, toxic int, lang string, words binary").toPandas()
     rows = rows.drop_duplicates("words").sort_values("doc_id")
     if rows["toxic"].nunique() < 2:
-        raise ValueError("the labelled documents are all of one class")
+        return None
     # A fifth stays out, so that small corpora have texts for the thresholds, too.
     rows = rows.iloc[np.random.default_rng(2).permutation(len(rows))[len(rows) // 5 :]]
     words = [np.frombuffer(w, np.int32).reshape(-1, 2) for w in rows["words"]]
@@ -195,10 +197,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Te
 def binned(texts: DataFrame, labels: DataFrame, model: TextConvolution, fitted: set[bytes]) -> pd.DataFrame:
     """``language, toxic, bin, n``: how many labelled texts, other than those fitted and their copies, have each logit."""
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    held = texts.sparkSession.sparkContext.broadcast((model, fitted, bit_filter(labels.select(F.col("doc_id").cast("long").alias("h")))))
+    trained = shipped(texts.sparkSession, model)
+    held = texts.sparkSession.sparkContext.broadcast((fitted, bit_filter(labels.select(F.col("doc_id").cast("long").alias("h")))))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model, fitted, known = held.value
+        model, (fitted, known) = trained(), held.value
         for pdf in batches:
             pdf = pdf[known[pdf["doc_id"].to_numpy(np.int64) & (FILTER_BITS - 1)]]
             for at in range(0, len(pdf), 256):
@@ -213,16 +216,18 @@ def binned(texts: DataFrame, labels: DataFrame, model: TextConvolution, fitted:
     return placed.join(labels, "doc_id").groupBy("language", "toxic", "bin").agg(F.count("*").alias("n")).toPandas()
 
 
-def score_toxicity(docs: DataFrame, model: TextConvolution) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: TextConvolution | None) -> DataFrame:
     """All columns of ``docs`` and ``toxicity``, between 0 and 1, from ``text`` alone; 0.5 is the threshold.
-    NULL and empty texts get the score of a text without words."""
-    held = docs.sparkSession.sparkContext.broadcast(model)
+    NULL and empty texts get the score of a text without words.  Without a model, nothing is toxic."""
+    if model is None:
+        return docs.withColumn("toxicity", F.lit(0.0))
+    trained = shipped(docs.sparkSession, model)
 
     @F.pandas_udf("double")
     def toxicity(texts: pd.Series) -> pd.Series:
-        out = [np.zeros(0)]
+        out, model = [np.zeros(0)], trained()
         for at in range(0, len(texts), 256):
-            out.append(held.value.score([word_buckets(t) for t in texts.iloc[at : at + 256]]))
+            out.append(model.score([word_buckets(t) for t in texts.iloc[at : at + 256]]))
         return pd.Series(np.concatenate(out))
 
     return docs.withColumn("toxicity", toxicity(F.col("text").cast("binary")))

@@ -25,7 +25,7 @@ def test_tokens_equal_the_library(docs, texts, nothing):
         got = ours.encode(line)
         assert np.frombuffer(got, "<u4").tolist() == want.ids, line
         assert ours.decode(got) == library.decode(want.ids, skip_special_tokens=False)
-    rows = encode_texts(docs, definition).select("text", "tokens").collect()
+    rows = encode_texts(docs.withColumn("coded", F.lit(1)), definition).select("text", "tokens", "coded").collect()
     assert len(rows) == len(texts)
     for row in rows:
         assert np.frombuffer(row["tokens"], "<u4").tolist() == library.encode(row["text"] or "", add_special_tokens=False).ids

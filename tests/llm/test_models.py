@@ -2,6 +2,8 @@
 
 import math
 import os
+import subprocess
+import sys
 import zlib
 from collections import Counter
 
@@ -91,3 +93,28 @@ def test_pipeline_stages_keep_columns_and_take_effect(spark, sf001):
     assert out.columns == [*docs.columns, "tokens", "decoded"]
     assert 0.5 * docs.count() < out.count() < docs.count()
     assert out.select("doc_id").distinct().count() == out.count()
+
+
+def test_models_without_anything_to_learn(spark, docs, nothing):
+    labels = spark.createDataFrame([(1, 1), (2, 1)], "doc_id long, toxic int")
+    for known in (labels, labels.where("false")):
+        assert {r["toxicity"] for r in score_toxicity(docs, fit_toxicity(docs, known)).collect()} == {0.0}
+    assert {len(r["languages"]) for r in identify_languages(docs, fit_languages(nothing)).collect()} == {0}
+
+
+def test_executors_need_no_copy_of_the_package(odd, tmp_path):
+    """Workers start in an empty folder, and only the program itself knows where the package is."""
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    program = f"""
+import sys
+sys.path.insert(0, {root!r})
+from pyspark.sql import SparkSession
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+from quoteflow.llm.language_id import language_report
+from quoteflow.llm.lm_score import lm_report
+from quoteflow.llm.toxicity import toxicity_report
+print("rows", [report(spark, {odd!r}).count() for report in (toxicity_report, language_report, lm_report)])
+"""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", program], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=600)
+    assert "rows" in done.stdout, done.stderr[-3000:]
