@@ -172,7 +172,10 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: Colum
     members = texts.mapInPandas(place, "id long, tiles array<long>").select(F.explode("tiles").alias("tile"), "id")
     members = members.where("tile IS NOT NULL").repartition("tile")
     # All tiles of one group of near copies mostly choose the same member.
-    shared = members.groupBy("tile").agg(F.count("*").alias("k"), F.min("id").alias("b")).where("k > 1")
+    who = F.bit_xor(F.xxhash64("id")).alias("x"), F.sum(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1 << 31))).alias("y")
+    shared = members.groupBy("tile").agg(F.count("*").alias("k"), F.min("id").alias("b"), *who).where("k > 1")
+    # Near copies agree on many ranges; of the tiles with the same members, one says all.
+    shared = shared.groupBy("k", "b", "x", "y").agg(F.min("tile").alias("tile")).drop("x", "y")
     met = materialize(members.join(shared, "tile"))
     facts = sets.select("id", "n", "bits").dropDuplicates(["id"])
 
