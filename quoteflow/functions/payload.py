@@ -11,6 +11,7 @@ native.
 from __future__ import annotations
 
 import json
+from decimal import Decimal, InvalidOperation
 
 import pandas as pd
 from pyspark.sql import Column
@@ -126,6 +127,44 @@ def json_text_kind(text: pd.Series) -> pd.Series:
 json_text_kind = json_text_kind.asNondeterministic()
 
 
+def _amount(text: str) -> bytes:
+    """One form for all texts of the same number: digits without outer zeros, and an exponent."""
+    try:
+        sign, digits, exponent = Decimal(text).as_tuple()
+    except InvalidOperation:
+        return text.encode()
+    all_digits = "".join(map(str, digits)).lstrip("0")
+    kept = all_digits.rstrip("0")
+    return f"{'-' * sign}{kept}e{exponent + len(all_digits) - len(kept)}".encode() if kept else b"0"
+
+
+def _comparable(value):
+    if isinstance(value, dict):
+        return {k: _comparable(v) for k, v in value.items()}
+    if isinstance(value, list):
+        return [_comparable(v) for v in value]
+    # Texts and numbers get different first letters.
+    return "n" + value.decode() if isinstance(value, bytes) else "s" + value if isinstance(value, str) else value
+
+
+def canonical_json(text: str | None) -> str | None:
+    """A text that two JSON documents share if they hold the same value, and no others do; None if it isn't JSON.
+
+    Field order, white space, escapes and the way in which a number is written don't matter; of repeated fields the last
+    counts."""
+    try:
+        value = json.loads(text, parse_int=_amount, parse_float=_amount, parse_constant=_no_constants)
+        return json.dumps(_comparable(value), sort_keys=True, separators=(",", ":"))
+    except (ValueError, TypeError, RecursionError):
+        return None
+
+
+@F.pandas_udf(T.StringType())
+def json_value(text: pd.Series) -> pd.Series:
+    """Vectorised :func:`canonical_json`."""
+    return text.map(canonical_json)
+
+
 def utf8_text(b: Column) -> Column:
     """Bytes decoded as UTF-8, invalid sequences replaced by U+FFFD; NULL stays NULL."""
     return F.make_valid_utf8(b.cast("string"))

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteflow.functions.payload import json_array_elements, parse_payload, quote_struct, encode_json
+from quoteflow.functions.payload import json_array_elements, json_value, parse_payload, quote_struct, encode_json
 from quoteflow.functions.timefmt import MICROS_PER_MINUTE, stamp_to_instant
 from quoteflow.functions.uuid import uuid_timestamp
 from quoteflow.schema import DEFAULT_TOPIC, QUOTE_FIELDS
+from quoteflow.session import materialize
 
 SNAPSHOT_SUFFIX, SKIPPED_NAME = ".json", "output.json"
 
@@ -174,6 +175,20 @@ def delivery_counts(split: DataFrame) -> DataFrame:
     )
 
 
+def relay_audit(relayed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Quotes that the relay should have sent (:func:`snapshot_relay`) but lost or sent more than once.
+
+    A message carries a quote if its value is the same JSON value.  Equal quotes share their messages: ``landed`` says how
+    many landed, ``arrived`` how many messages carry one of them, and rows where both agree are left out."""
+    # Bytes that aren't UTF-8 are no JSON.
+    value = F.col("value").cast("string")
+    quote = json_value(F.when(F.is_valid_utf8(value), value)).alias("quote")
+    quotes = materialize(relayed.select("path", "position", quote))
+    arrived = messages.select(quote).groupBy("quote").agg(F.count("*").alias("arrived"))
+    counts = quotes.groupBy("quote").agg(F.count("*").alias("landed")).join(arrived, "quote", "left").fillna(0, ["arrived"])
+    return quotes.join(counts.where("landed <> arrived"), "quote").select("path", "position", "landed", "arrived")
+
+
 def consume_once(files: DataFrame) -> DataFrame:
     """Outcome per landing file: ``skipped`` (not a candidate), ``rejected`` (unreadable) or
     ``relayed``, with the number of messages sent for it."""

@@ -13,6 +13,7 @@ from quoteflow.functions.html import next_href, quote_rows
 from quoteflow.functions.payload import json_array_elements
 from quoteflow.functions.timefmt import format_in_zone
 from quoteflow.functions.uuid import mint_time_uuid
+from quoteflow.session import materialize
 from quoteflow.sources.files import resolve
 from quoteflow.schema import (
     CELL_CLASS_PREFIX,
@@ -115,56 +116,44 @@ def drop_fragment(url):
     return F.regexp_replace(url, r"#.*$", "")
 
 
-def distinct_page_urls(pages: DataFrame) -> DataFrame:
-    """Distinct requested pages per crawl (fragment dropped), with how often each was asked for
-    or stored.  Malformed links name no page."""
-    asked = pages.select("crawl_id", "url", _page_link(F.col("url"), F.col("html")).alias("l"))
-    urls = asked.select("crawl_id", F.explode(F.array_compact(F.array("url", "l.next_url"))).alias("url"))
-    return urls.groupBy("crawl_id", drop_fragment(F.col("url")).alias("page_url")).agg(F.count(F.lit(1)).alias("requests"))
+def distinct_page_urls(stored: DataFrame) -> DataFrame:
+    """Distinct requested URLs per crawl (fragment dropped), with how often each was asked for or stored.
+
+    ``stored`` has every stored copy of a page.  A page stored under several URLs counts for each; its link, that of
+    its first copy, counts once.  Malformed links name no page."""
+    first = F.min(F.struct("fetched_at", "html", "url")).alias("p")
+    urls = F.collect_set(drop_fragment(F.col("url"))).alias("urls")
+    pages = stored.groupBy("crawl_id", "page_no").agg(first, urls)
+    asked = pages.select("crawl_id", "urls", _page_link(F.col("p.url"), F.col("p.html")).alias("l"))
+    every = F.array_compact(F.concat("urls", F.array(drop_fragment(F.col("l.next_url")))))
+    return asked.select("crawl_id", F.explode(every).alias("page_url")).groupBy("crawl_id", "page_url").agg(F.count("*").alias("requests"))
 
 
 def crawl_chain(pages: DataFrame, links: DataFrame) -> DataFrame:
     """Follow next links from each crawl's page 1: pages reached, last page, and why it ended
     (``last``: no link; ``missing``: link to a page not stored; ``loop``: back to a visited page).
 
-    One join step per hop over the crawls still walking; the loop ends when none is left, so the
-    number of steps is the longest chain, not the number of crawls.  Each step's frontier (one row
-    per walking crawl) is written to the checkpoint folder, which keeps every plan short.
+    Every round doubles the length of the jumps that all pages know, and with it the part of the chain that has been
+    reached, so a chain of a thousand pages takes about ten rounds.
     """
-    from quoteflow.session import materialize
-
-    by_url = pages.groupBy("crawl_id", F.col("url").alias("target")).agg(F.min("page_no").alias("succ"))
-    edges = materialize(
-        pages.select("crawl_id", "page_no")
-        .join(links.select("crawl_id", "page_no", drop_fragment(F.col("next_url")).alias("target")), ["crawl_id", "page_no"], "left")
-        .join(by_url, ["crawl_id", "target"], "left")
-        .select("crawl_id", F.col("page_no").alias("cur"), F.col("target").isNotNull().alias("has_link"), "succ")
-    )
-    walking = pages.where(F.col("page_no") == 1).select(
-        "crawl_id", F.col("page_no").alias("cur"), F.array(F.col("page_no")).alias("seen")
-    )
-    finished = []
-    while True:
-        end = (
-            F.when(~F.coalesce(F.col("has_link"), F.lit(False)), F.lit("last"))
-            .when(F.col("succ").isNull(), F.lit("missing"))
-            .when(F.array_contains("seen", F.col("succ")), F.lit("loop"))
-        )
-        step = materialize(walking.join(edges, ["crawl_id", "cur"], "left").withColumn("end", end))
-        finished.append(
-            step.where(F.col("end").isNotNull()).select(
-                "crawl_id", F.size("seen").cast("int").alias("pages_reached"), F.col("cur").alias("last_page_no"), "end"
-            )
-        )
-        walking = step.where(F.col("end").isNull()).select(
-            "crawl_id", F.col("succ").alias("cur"), F.concat("seen", F.array("succ")).alias("seen")
-        )
-        if walking.isEmpty():
-            break
-    out = finished[0]
-    for f in finished[1:]:
-        out = out.unionByName(f)
-    return out
+    by_url = pages.groupBy("crawl_id", F.col("url").alias("target")).agg(F.min("page_no").alias("to"))
+    targets = links.select("crawl_id", "page_no", drop_fragment(F.col("next_url")).alias("target"))
+    nodes = pages.select("crawl_id", "page_no").join(targets, ["crawl_id", "page_no"], "left").join(by_url, ["crawl_id", "target"], "left")
+    nodes = materialize(nodes)
+    jumps = nodes.where("to IS NOT NULL").select("crawl_id", F.col("page_no").alias("at"), "to")
+    reached = pages.where("page_no = 1").select("crawl_id", F.lit(1).alias("at"), F.lit(0).alias("steps"))
+    length, known, count = 1, 0, reached.count()
+    while count > known:
+        further = reached.join(jumps, ["crawl_id", "at"]).select("crawl_id", F.col("to").alias("at"), F.col("steps") + length)
+        # A page that a loop leads back to keeps the place where it was first met.
+        reached = materialize(reached.union(further).groupBy("crawl_id", "at").agg(F.min("steps").alias("steps")))
+        known, count = count, reached.count()
+        onward = jumps.select("crawl_id", F.col("at").alias("start"), F.col("to").alias("at"))
+        jumps = materialize(onward.join(jumps, ["crawl_id", "at"]).select("crawl_id", F.col("start").alias("at"), "to"))
+        length *= 2
+    last = reached.groupBy("crawl_id").agg(F.count("*").cast("int").alias("pages_reached"), F.max_by("at", "steps").alias("page_no"))
+    end = F.when(F.col("target").isNull(), "last").when(F.col("to").isNull(), "missing").otherwise("loop")
+    return last.join(nodes, ["crawl_id", "page_no"]).select("crawl_id", "pages_reached", F.col("page_no").alias("last_page_no"), end.alias("end"))
 
 
 # DuckDB statement over `quote_pages`: each page's snapshot name from its first fetch, in UTC.
@@ -254,8 +243,6 @@ def crawl_extract_report(pages: DataFrame, rows: DataFrame, n: int = ROWS_PER_CR
 
     The extracted rows feed two aggregations, so they are written once (page parsing runs once).
     """
-    from quoteflow.session import materialize
-
     rows = materialize(rows)
     per_page = rows.groupBy("crawl_id", "page_no").agg(F.count(F.lit(1)).alias("_rows"))
     page_stats = (

@@ -54,6 +54,10 @@ def pages(spark: SparkSession, folder: str) -> DataFrame:
     return pg.distinct_pages(read_table(spark, folder, "quote_pages", ["crawl_id", "page_no"]))
 
 
+def history_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    return hist.history_numbers(history(spark, folder))
+
+
 def history(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "quote_history")
 
@@ -333,6 +337,10 @@ def delivery_counts(spark: SparkSession, folder: str) -> DataFrame:
     return land.delivery_counts(landing_split(spark, folder))
 
 
+def relay_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return land.relay_audit(snapshot_relay(spark, folder), messages(spark, folder))
+
+
 def consume_once(spark: SparkSession, folder: str) -> DataFrame:
     return land.consume_once(landing(spark, folder))
 
@@ -365,7 +373,7 @@ def next_page_links(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_page_urls(spark: SparkSession, folder: str) -> DataFrame:
-    return pg.distinct_page_urls(pages(spark, folder))
+    return pg.distinct_page_urls(read_table(spark, folder, "quote_pages", ["crawl_id", "page_no"]))
 
 
 def crawl_chain(spark: SparkSession, folder: str) -> DataFrame:
@@ -422,10 +430,8 @@ def console_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lake_catalog_sql(spark: SparkSession, folder: str, table: str = "quote_lake") -> DataFrame:
-    path = _write_lake(spark, folder)
-    name = f"{table}_{path.rsplit('-', 1)[-1]}"
-    lk.register_lake_table(spark, name, path)
-    return lk.daily_arrivals(spark, name)
+    lk.publish_lake(spark, table, _write_lake(spark, folder))
+    return lk.daily_arrivals(spark, table)
 
 
 def infer_lake_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -433,7 +439,4 @@ def infer_lake_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def register_lake_table(spark: SparkSession, folder: str, table: str = "quote_lake") -> DataFrame:
-    path = _write_lake(spark, folder)
-    name = f"{table}_{path.rsplit('-', 1)[-1]}"
-    lk.register_lake_table(spark, name, path)
-    return lk.register_lake_table(spark, name, path)
+    return lk.publish_lake(spark, table, _write_lake(spark, folder))
