@@ -62,10 +62,23 @@ def tiles(x: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def signature(x: np.ndarray) -> np.ndarray:
+def signature(x: np.ndarray, bits: int = BITS) -> np.ndarray:
     """One bit per hash bucket: whether an odd number of the set's members fall into it.  Two signatures
     differ in no more bits than the sets differ in members."""
-    return np.packbits(np.bincount((x & U(BITS - 1)).astype(np.int64), minlength=BITS) & 1)
+    return np.packbits(np.bincount((x & U(bits - 1)).astype(np.int64), minlength=bits) & 1)
+
+
+def wide_signature(x: np.ndarray) -> np.ndarray:
+    """A signature with at least two bits for each member, so that it tells large sets apart, too."""
+    return signature(x, max(BITS, 1 << (2 * len(x) - 1).bit_length()))
+
+
+def may_be_similar(n1: int, b1: bytes, n2: int, b2: bytes, percent: int) -> bool:
+    """:func:`close` for wide signatures, of which the longer one is folded to the length of the other."""
+    x, y = np.frombuffer(b1, U), np.frombuffer(b2, U)
+    size = min(len(x), len(y))
+    x, y = (np.bitwise_xor.reduce(b.reshape(-1, size)) for b in (x, y))
+    return bool(close(np.array(n1), x, np.array(n2), y, percent))
 
 
 def similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
@@ -101,10 +114,22 @@ def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             pdf = pdf[wanted(pdf["id"])]
-            yield pd.DataFrame({"id": pdf["id"], "grams": [shingles(t, size).tobytes() for t in pdf["text"]]})
+            found = [shingles(t, size) for t in pdf["text"]]
+            wide = [wide_signature(x).tobytes() for x in found]
+            yield pd.DataFrame({"id": pdf["id"], "n": [len(x) for x in found], "wide": wide, "grams": [x.tobytes() for x in found]})
+
+    grams = texts.mapInPandas(sets, "id long, n long, wide binary, grams binary").join(ids, "id", "left_semi")
+    grams = materialize(grams.groupBy("id").agg(*[F.min(c).alias(c) for c in ("n", "wide", "grams")]))
+
+    @F.pandas_udf("boolean")
+    def may_link(n1: pd.Series, b1: pd.Series, n2: pd.Series, b2: pd.Series) -> pd.Series:
+        return pd.Series([may_be_similar(*pair, percent) for pair in zip(n1, b1, n2, b2)], dtype=bool)
 
-    grams = texts.mapInPandas(sets, "id long, grams binary").join(ids, "id", "left_semi")
-    grams = materialize(grams.groupBy("id").agg(F.min("grams").alias("grams")))
+    # Whole sets are many times larger than their signatures, so they move only for the pairs that pass this.
+    marks = grams.select("id", "n", "wide")
+    pairs = pairs.join(marks.toDF("a", "n1", "b1"), "a").join(marks.toDF("b", "n2", "b2"), "b")
+    pairs = materialize(pairs.where(may_link("n1", "b1", "n2", "b2")).select("a", "b"))
+    grams = grams.select("id", "grams")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head = None
