@@ -6,8 +6,10 @@ text's topic, which is its most frequent word.  The predictions are combined in
 weights that depend on how often the contexts were seen, and then refined by what came true for such combined
 predictions.
 
-No context but the topic crosses a word's start, so a word costs the same bits wherever it occurs under a topic:
-the model learns from and scores the vocabulary with its counts, not the running text.
+None of these contexts but the topic crosses a word's start, so a word's spelling costs the same bits wherever it
+occurs under a topic, and is scored once for all texts.  The running text adds one more bit before a word: whether it
+is the word that followed the same words earlier in this text.  Its predictor learns online, as the text goes on, and
+a word guessed right isn't spelled.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quoteflow.llm.corpus import blocks_for, documents, identity, in_fold, shipped, stored
-from quoteflow.llm.hashing import BYTES, U, found, mixed, powers, word_hashes
+from quoteflow.llm.hashing import BYTES, U, found, mixed, powers, window_hashes, word_hashes
 
 #: Bytes of context (-1: the whole word so far), whether the topic counts, and table size as a power of two.
 CONTEXTS = ((2, False, 18), (3, True, 20), (4, False, 20), (-1, False, 22), (-1, True, 22))
@@ -38,6 +40,8 @@ END = b"\n"
 #: Words counted or scored, and learned from, at once: few enough for their arrays to stay in the processor's cache.
 MANY, FEW = 10_000, 5_000
 RATE = 0.05
+#: Words before a guessed word, and steps of how many guesses in a row were right before it.
+REACH, RUNS = (1, 3), np.array([1, 2, 4, 8, 16])
 
 
 class Letters:
@@ -155,6 +159,34 @@ def topic_of(words: Counter[bytes]) -> int:
     return zlib.crc32(b"") % TOPICS
 
 
+def guesses(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each word of a text, as hashes: whether it is the one that followed the same words when they last occurred,
+    the most words of ``REACH`` that did, and how probable that was; 0 if they are new.
+
+    The probability comes from the guesses before it that had as many words and as long a run of right ones.
+    """
+    n = len(words)
+    reach, said, at = np.zeros(n, np.int64), np.zeros(n, U), np.arange(n)
+    for k, size in enumerate(REACH, 1):
+        before = window_hashes(words[:-1], size)
+        order = np.argsort(before, kind="stable")
+        again = np.flatnonzero(before[order[1:]] == before[order[:-1]])
+        now, last = order[again + 1] + size, order[again] + size
+        reach[now], said[now] = k, words[last]
+    right = (reach > 0) & (said == words)
+    run = np.append(0, (at - np.maximum.accumulate(np.where(right, 0, at)))[:-1])
+    steps = np.searchsorted(RUNS, run, side="right")
+    gate = reach * (len(RUNS) + 1) + steps
+    order = np.argsort(gate, kind="stable")
+    begins = np.searchsorted(gate[order], gate[order])
+    hits = np.append(0, np.cumsum(right[order]))
+    # A run of right guesses counts as so many observations, and one wrong guess is always assumed.
+    assumed = np.append(0.1, RUNS)[steps[order]]
+    p = np.empty(n)
+    p[order] = (hits[:-1] - hits[begins] + assumed) / (at - begins + assumed + 1)
+    return right, np.where(reach > 0, p, 0)
+
+
 def vocabulary(docs: DataFrame) -> DataFrame:
     """``word, topic, n, everywhere, first``: how often each word, or the end mark, occurs under a topic and
     in all, in rows that aren't ``held_out``; ``first`` marks one row of each word."""
@@ -271,10 +303,11 @@ def fit_mixer(words: DataFrame, per_task: int = 1_000_000) -> ContextMixer:
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` for each row of
+    """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte`` for each row of
     ``docs (doc_id, text, held_out)``; the models learn from the rows that aren't held out.
 
-    ``score`` is the mixture's log10 probability of the text, the naming of its topic included.  ``base_score`` is
+    ``score`` is the mixture's log10 probability of the text, the naming of its topic included, and ``bits_per_byte``
+    the same in bits over the text's bytes and its end mark.  ``base_score`` is
     that of a unigram model with 0.1 added to each count.  Tokens are the words and one end mark, so a NULL or
     empty text has one token.
     """
@@ -310,9 +343,13 @@ def score_texts(docs: DataFrame) -> DataFrame:
         out = []
         for text in pdf["text"]:
             words = split(text)
-            at = found(key, under(np.array(topic_of(Counter(words))), word_hashes([*words, b""])))
-            out.append((len(at), int((n[at] > 0).sum()), tokens, base[at].sum(), cost[at].sum() - np.log10(TOPICS)))
-        out = pd.DataFrame(out, columns=["n_tokens", "n_known", "train_tokens", "base_score", "score"])
+            hashes = word_hashes([*words, b""])
+            at = found(key, under(np.array(topic_of(Counter(words))), hashes))
+            right, p = guesses(hashes)
+            total = np.where(right, np.log10(np.where(right, p, 1)), np.log10(1 - p) + cost[at]).sum() - np.log10(TOPICS)
+            bits = -total * np.log2(10) / (len(text or b"") + 1)
+            out.append((len(at), int((n[at] > 0).sum()), tokens, base[at].sum(), total, bits))
+        out = pd.DataFrame(out, columns=["n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"])
         return pd.concat([pdf[["doc_id", "held_out"]].reset_index(drop=True), out], axis=1)
 
     by_block = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).groupBy("block")
@@ -320,7 +357,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     weighed = weighed.mapInPandas(weigh, "topic int, key long, everywhere long, score float")
     # Words meet by topic and 64-bit hash, which take less room than the words.
     needed = by_block.applyInPandas(distinct, "block int, topic int, key long").join(weighed, ["topic", "key"])
-    result = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    result = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
     return by_block.cogroup(needed.groupBy("block")).applyInPandas(score, result)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quoteflow.llm.corpus import in_fold
 from quoteflow.llm.language_id import fit_languages, identify_languages, language_report
-from quoteflow.llm.lm_score import fit_mixer, score_texts
+from quoteflow.llm.lm_score import REACH, RUNS, fit_mixer, guesses, score_texts
 from quoteflow.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -73,6 +73,37 @@ def test_text_scores(docs, texts, nothing):
     assert not score_texts(nothing.withColumn("held_out", F.lit(False))).count()
 
 
+def test_guesses_follow_the_running_text():
+    words = np.random.default_rng(3).integers(0, 4, 300).astype(np.uint64)
+    right, p = guesses(words)
+    tried = {}
+    run = 0
+    for i, word in enumerate(words):
+        said = None
+        for k, size in enumerate(REACH):
+            earlier = [j for j in range(size, i) if i >= size and (words[j - size : j] == words[i - size : i]).all()]
+            said = (k, words[earlier[-1]]) if earlier else said
+        assert right[i] == (said is not None and said[1] == word) and (p[i] > 0) == (said is not None)
+        if said:
+            step = sum(run >= r for r in RUNS)
+            hits, n = tried.get((said[0], step), (0, 0))
+            assumed = [0.1, *RUNS][step]
+            assert math.isclose(p[i], (hits + assumed) / (n + assumed + 1))
+            tried[said[0], step] = hits + right[i], n + 1
+        run = run + 1 if right[i] else 0
+    assert [len(x) for x in guesses(words[:1])] == [1, 1]
+
+
+def test_a_text_scores_better_than_its_words_shuffled(spark):
+    # Made up: twelve lines, written twice, and the same words in another order.
+    words = [f"w{k * k % 97}" for k in range(120)] * 2
+    mixed = [words[k * 77 % 240] for k in range(240)]
+    assert sorted(words) == sorted(mixed)
+    rows = spark.createDataFrame([(1, " ".join(words), False), (2, " ".join(mixed), False)], "doc_id long, text string, held_out boolean")
+    got = {r["doc_id"]: r for r in score_texts(rows).collect()}
+    assert got[1]["score"] > got[2]["score"] and got[1]["bits_per_byte"] < got[2]["bits_per_byte"]
+
+
 def test_large_counts_weigh_the_same_in_one_task_and_in_several(spark):
     rows = [(b"a", 1, 5_000_000), (b"b", 1, 1_000_000), (b"a", 2, 100_000), (b"b", 2, 900_000)]
     words = spark.createDataFrame(rows, "word binary, topic int, n long").repartitionByRange(2, "topic")
