@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -240,11 +240,12 @@ def summed(rows: DataFrame, *by: str) -> DataFrame:
     return rows.groupBy(*by).applyInPandas(add, rows.schema)
 
 
-def fit_mixer(words: DataFrame, per_task: int = 1_000_000) -> ContextMixer:
+def fit_mixer(words: DataFrame, per_task: int = 1_000_000) -> tuple[ContextMixer, Callable[[], ContextMixer]]:
     """Learn from every row of ``words (word, topic, n)`` with n > 0, about ``per_task`` in each task.
 
     First all tasks count bits under hashed contexts in tables of a fixed size, which are added up in
-    segments; then each task adapts the weights on its words, and the results are averaged.
+    segments; then each task adapts the weights on its words, and the results are averaged.  Returns the model and a
+    function that gives it to tasks, which have its count table already.
     """
     known = words.where("n > 0").select("word", "topic", "n")
     tasks = known.count() // per_task + 1
@@ -299,7 +300,14 @@ def fit_mixer(words: DataFrame, per_task: int = 1_000_000) -> ContextMixer:
         x, cut = sums.sort_values("at")["x"].to_numpy(), 1 + model.weights.size
         model.weights = (x[1:cut] / x[0]).reshape(model.weights.shape).astype(np.float32)
         model.refined = x[cut:].reshape(model.refined.shape)
-    return model
+    weights, refined = model.weights, model.refined
+
+    def trained() -> ContextMixer:
+        mixer = counted()
+        mixer.weights, mixer.refined = weights, refined
+        return mixer
+
+    return model, trained
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -316,7 +324,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     words = stored(vocabulary(rows))
     known = F.count(F.when(F.col("first") & (F.col("everywhere") > 0), 1))
     tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), known).first()
-    trained = shipped(docs.sparkSession, fit_mixer(words))
+    _, trained = fit_mixer(words)
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         mixer = trained()

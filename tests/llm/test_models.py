@@ -107,7 +107,7 @@ def test_a_text_scores_better_than_its_words_shuffled(spark):
 def test_large_counts_weigh_the_same_in_one_task_and_in_several(spark):
     rows = [(b"a", 1, 5_000_000), (b"b", 1, 1_000_000), (b"a", 2, 100_000), (b"b", 2, 900_000)]
     words = spark.createDataFrame(rows, "word binary, topic int, n long").repartitionByRange(2, "topic")
-    one, several = fit_mixer(words), fit_mixer(words, per_task=2)
+    (one, _), (several, _) = fit_mixer(words), fit_mixer(words, per_task=2)
     assert np.array_equal(one.counts, several.counts)
 
 
