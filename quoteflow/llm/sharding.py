@@ -6,6 +6,8 @@ covers a small box of the metadata space and readers that filter on any of the c
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,14 +47,43 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def as_number(column: Column, kind: str) -> Column:
-    """A number in the order of the column; texts by their first six bytes.  NULL comes first."""
+def number_cuts(rows: DataFrame, number: Column) -> list[float]:
+    marks = [i / (1 << BITS) for i in range(1, 1 << BITS)]
+    return rows.agg(F.percentile_approx(number, marks)).first()[0] or []
+
+
+def text_cuts(rows: DataFrame, value: Column) -> list[bytes]:
+    """The values, whole, at which the sorted rows pass another of 2^BITS equal parts."""
+    counts = rows.select(value.alias("value")).where("value IS NOT NULL").groupBy("value").agg(F.count("*").alias("n"))
+    counts = counts.repartitionByRange("value").sortWithinPartitions("value")
+    counts = materialize(counts.withColumn("part", F.spark_partition_id()))
+    starts, total = {}, 0
+    for part, n in sorted(counts.groupBy("part").agg(F.sum("n")).collect()):
+        starts[part] = total
+        total += n
+
+    def passing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        before = None
+        for pdf in batches:
+            if len(pdf):
+                before = starts[int(pdf["part"].iloc[0])] if before is None else before
+                ends = before + pdf["n"].cumsum()
+                yield pdf.loc[ends * (1 << BITS) // total > (ends - pdf["n"]) * (1 << BITS) // total, ["value"]]
+                before = int(ends.iloc[-1])
+
+    return [bytes(r["value"]) for r in counts.mapInPandas(passing, "value binary").collect()]
+
+
+def cell(rows: DataFrame, dimension: str) -> Column:
+    """The cell of a column's value, in the order of its values.  NULL comes first."""
+    column, kind = F.col(f"`{dimension}`"), dict(rows.dtypes)[dimension]
     if kind in ("string", "binary"):
-        start = F.rpad(F.hex(F.substring(column.cast("binary"), 1, 6)), 12, "0")
-        column = F.conv(start, 16, 10)
-    elif kind in ("date", "timestamp", "boolean"):
-        column = column.cast("timestamp" if kind == "date" else kind)
-    return F.coalesce(column.cast("double"), F.lit(float("-inf")))
+        value = column.cast("binary")
+        cuts = text_cuts(rows, value)
+    else:
+        value = F.coalesce(column.cast("timestamp" if kind == "date" else kind).cast("double"), F.lit(float("-inf")))
+        cuts = number_cuts(rows, value)
+    return sum((F.coalesce(value > F.lit(cut), F.lit(False)).cast("int") for cut in sorted(set(cuts))), F.lit(0))
 
 
 def hilbert_shards(rows: DataFrame, dimensions: list[str], order: list[Column], shards: int = 8) -> DataFrame:
@@ -62,10 +93,7 @@ def hilbert_shards(rows: DataFrame, dimensions: list[str], order: list[Column],
     ``order``, which should tell rows apart, and cut into ``shards`` runs whose lengths differ by one at
     most; ``slot`` counts from 0 in each.  Many equal rows are dealt out like any others.
     """
-    numbers = [as_number(F.col(f"`{d}`"), dict(rows.dtypes)[d]) for d in dimensions]
-    marks = [i / (1 << BITS) for i in range(1, 1 << BITS)]
-    cuts = rows.agg(*[F.percentile_approx(n, marks).alias(f"d{i}") for i, n in enumerate(numbers)]).first()
-    cells = [sum(((n > cut).cast("int") for cut in sorted(set(c or []))), F.lit(0)) for n, c in zip(numbers, cuts)]
+    cells = [cell(rows, d) for d in dimensions]
 
     @F.pandas_udf("long")
     def curve(*cells: pd.Series) -> pd.Series:

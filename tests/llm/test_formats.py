@@ -66,6 +66,16 @@ def test_neighbours_on_the_curve_are_neighbours_in_space(dimensions, bits):
     assert (abs(np.diff(cells[index.argsort()], axis=0)).sum(1) == 1).all()
 
 
+def test_texts_that_begin_alike_have_cells_of_their_own(spark):
+    # Made-up sources, the last without a name.
+    names = ["common_crawl_1", "common_crawl_2", "common_crawl_2é", None]
+    rows = spark.createDataFrame([(k, names[k % 4]) for k in range(400)], "id long, source string")
+    found = {(r["curve"], r["source"]) for r in hilbert_shards(rows, ["source"], [F.col("id")], 4).collect()}
+    curves = dict((source, curve) for curve, source in found)
+    assert len(found) == 4 and curves["common_crawl_1"] < curves["common_crawl_2"] < curves["common_crawl_2é"]
+    assert curves[None] <= curves["common_crawl_1"]
+
+
 def test_shards_are_equal_and_gapless(docs, texts, nothing, tmp_path):
     sharded = hilbert_shards(docs, ["doc_id", "source", "text"], [F.col("doc_id"), F.col("text")], 5)
     slots = {}
