@@ -16,30 +16,31 @@ def _ts(spark, values):
 
 
 def test_known_event_times(spark):
+    # UUIDs made up for the test.
     got = _ts(
         spark,
         [
-            "df5561f8-b871-11ef-be55-9828a62a42d2",
-            "df588ae5-b871-11ef-ade8-9828a62a42d2",
-            "df5a171f-b871-11ef-93e1-9828a62a42d2",
+            "fa159380-160f-11f1-8110-020000000a00",
+            "fa181a0a-160f-11f1-8211-020000000a01",
+            "7b2f3ffe-f846-11f2-8312-020000000a02",
             "13814000-1dd2-11b2-8000-000000000000",
         ],
     )
     assert got == [
-        dt.datetime(2024, 12, 12, 10, 14, 28, 950476),
-        dt.datetime(2024, 12, 12, 10, 14, 28, 971184),
-        dt.datetime(2024, 12, 12, 10, 14, 28, 981327),
+        dt.datetime(2026, 3, 2, 8, 15, 30, 123456),
+        dt.datetime(2026, 3, 2, 8, 15, 30, 140007),
+        dt.datetime(2027, 11, 5, 23, 59, 59, 999999),
         dt.datetime(1970, 1, 1),
     ]
 
 
 def test_not_version_one_is_null(spark):
-    got = _ts(spark, [None, "N/A", str(pyuuid.uuid4()), " df5561f8-b871-11ef-be55-9828a62a42d2", "zz", ""])
+    got = _ts(spark, [None, "N/A", str(pyuuid.uuid4()), " fa159380-160f-11f1-8110-020000000a00", "zz", ""])
     assert got == [None] * 6
 
 
 def test_case_braces_hyphens_and_prefix_do_not_matter(spark):
-    u = "df5561f8-b871-11ef-be55-9828a62a42d2"
+    u = "fa159380-160f-11f1-8110-020000000a00"
     forms = [u, u.upper(), "{" + u + "}", u.replace("-", ""), "urn:uuid:" + u, "{" + u.upper() + "}"]
     got = _ts(spark, forms)
     assert len(set(got)) == 1 and got[0] is not None
