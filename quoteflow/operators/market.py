@@ -5,19 +5,23 @@ or with the symbol ``N/A``, belong to no asset and are left out.
 
 Steps that depend on what happened to an asset before run on *slices*, its quotes of one hour.  A first pass says what each
 slice does to whatever enters it, a pass over these short statements finds what does enter it, and a second
-pass over the slices gives the results.  So an asset with very many quotes is spread over its hours.
+pass over the slices gives the results.  So an asset with very many quotes is spread over its hours.  The passes take
+quotes one after another (:func:`quoteflow.operators.ordered.in_order`), so a slice may hold any number of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from bisect import insort
+from collections.abc import Iterable, Iterator, Sequence
 from decimal import Context, Decimal, localcontext
+from itertools import groupby
+from operator import itemgetter
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteflow.functions.timefmt import utc_day, utc_hour_start
+from quoteflow.functions.timefmt import MICROS_PER_HOUR, floor_micros, utc_day, utc_hour_start
+from quoteflow.operators.ordered import in_order
 from quoteflow.session import materialize
 
 #: Enough digits for products of two prices.
@@ -30,12 +34,14 @@ def of_assets(quotes: DataFrame) -> DataFrame:
     return quotes.where(F.col("symbol").isNotNull() & (F.col("symbol") != "N/A"))
 
 
-def hourly_slices(quotes: DataFrame) -> DataFrame:
-    """``symbol, hour, quotes``: the quotes with a price above zero, as an array of ``at, quote_id, price`` in that order;
-    ``at`` is the time in microseconds since 1970."""
+def priced(quotes: DataFrame) -> DataFrame:
+    """``symbol, hour, given, at, quote_id, price`` of the quotes with a price above zero.
+
+    ``at`` is the time in microseconds since 1970 and ``hour`` that in hours.  ``given`` is 1; a row with 0, which comes first
+    in its slice, stands for what happened before."""
     rows = of_assets(quotes).where(F.col("price") > 0)
-    in_order = F.sort_array(F.collect_list(F.struct(F.unix_micros("event_time").alias("at"), "quote_id", "price")))
-    return materialize(rows.groupBy("symbol", utc_hour_start(F.col("event_time")).alias("hour")).agg(in_order.alias("quotes")))
+    hour = floor_micros(F.col("event_time"), MICROS_PER_HOUR).alias("hour")
+    return materialize(rows.select("symbol", hour, F.lit(1).alias("given"), F.unix_micros("event_time").alias("at"), "quote_id", "price"))
 
 
 def market_cap_hourly(quotes: DataFrame) -> DataFrame:
@@ -100,33 +106,44 @@ def alerts_after(prices: Sequence[Decimal], base: Decimal | None, limit: Decimal
     return out
 
 
-def exits(prices: Sequence[Decimal], limit: Decimal) -> list[tuple[Decimal, Decimal]]:
+def exits(prices: Iterable[Decimal], limit: Decimal) -> list[tuple[Decimal, Decimal]]:
     """What a slice does to any base: pairs of a price and the base in force at the end if that price raises the slice's
     first alert.
 
-    Only prices above or below all before them can be the first to move far enough from a base.
+    Only prices above or below all before them can be the first to move far enough from a base.  Each of them starts as a
+    base of its own; those that a later price moves away from become one.
     """
-    last: dict[int, Decimal] = {}
-
-    def end(i: int) -> Decimal:
-        way = [i]
-        while way[-1] not in last:
-            at = way[-1]
-            following = next((j for j in range(at + 1, len(prices)) if moved(prices[j], prices[at], limit)), None)
-            if following is None:
-                last[at] = prices[at]
-            else:
-                way.append(following)
-        for at in way:
-            last[at] = last[way[-1]]
-        return last[i]
-
-    out, low, high = [], None, None
-    for i, price in enumerate(prices):
-        if low is None or price < low or price > high:
-            out.append((price, end(i)))
+    firsts: list[Decimal] = []
+    bases: list[Decimal] = []  # in force now, ascending
+    starts: dict[Decimal, list[int]] = {}  # the places in ``firsts`` that led to each
+    low = high = None
+    for price in prices:
+        left = []
+        # The bases farthest from a price are the lowest and the highest.
+        while bases and moved(price, bases[-1], limit):
+            left.append(bases.pop())
+        below = 0
+        while below < len(bases) and moved(price, bases[below], limit):
+            below += 1
+        left += bases[:below]
+        del bases[:below]
+        first = low is None or price < low or price > high
+        if not (left or first):
+            continue
+        if price not in starts:
+            insort(bases, price)
+        led = starts.pop(price, [])
+        for base in left:
+            more = starts.pop(base)
+            led, more = (led, more) if len(led) >= len(more) else (more, led)
+            led += more
+        if first:
+            led.append(len(firsts))
+            firsts.append(price)
             low, high = min(price, low or price), max(price, high or price)
-    return out
+        starts[price] = led
+    ends = {i: base for base, led in starts.items() for i in led}
+    return [(price, ends[i]) for i, price in enumerate(firsts)]
 
 
 def price_alerts(quotes: DataFrame, limit: str = "5") -> DataFrame:
@@ -135,41 +152,38 @@ def price_alerts(quotes: DataFrame, limit: str = "5") -> DataFrame:
     The base is the price of the asset's last alert, and before that its first price.
     """
     share = Decimal(limit)
-    slices = hourly_slices(quotes)
-    prices = lambda quotes: [q["price"] for q in quotes]
+    rows = priced(quotes)
+    sliced, by_time = ["symbol", "hour"], ["given", "at", "quote_id", "price"]
 
-    @F.pandas_udf(f"array<struct<price:{PRICE},base:{PRICE}>>")
-    def effect(column: pd.Series) -> pd.Series:
+    def effects(rows: Iterator[tuple]) -> Iterator[tuple]:
         with localcontext(EXACT):
-            return column.map(lambda quotes: [{"price": p, "base": b} for p, b in exits(prices(quotes), share)])
+            for (symbol, hour), own in groupby(rows, itemgetter(0, 1)):
+                for place, (price, base) in enumerate(exits((price for *_, price in own), share)):
+                    yield symbol, hour, place, price, base
 
-    def entering(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf, base, bases = pdf.sort_values("hour"), None, []
+    def entering(rows: Iterator[tuple]) -> Iterator[tuple]:
         with localcontext(EXACT):
-            for effect in pdf.pop("effect"):
-                bases.append(base)
-                base = next((e["base"] for e in effect if base is None or moved(e["price"], base, share)), base)
-        return pdf.assign(base=bases)
-
-    bases = slices.select("symbol", "hour", effect("quotes").alias("effect"))
-    bases = bases.groupBy("symbol").applyInPandas(entering, f"symbol string, hour timestamp, base {PRICE}")
-
-    @F.pandas_udf(f"array<struct<at:int,base:{PRICE}>>")
-    def raised(column: pd.Series, bases: pd.Series) -> pd.Series:
-        out = []
-        for quotes, base in zip(column, bases):
-            values = prices(quotes)
-            base = values[0] if base is None else base
-            with localcontext(EXACT):
-                hits = alerts_after(values, base, share)
-            out.append([{"at": i, "base": b} for i, b in zip(hits, [base, *(values[i] for i in hits)])])
-        return pd.Series(out)
-
-    found = slices.join(bases, ["symbol", "hour"]).select("symbol", "quotes", F.explode(raised("quotes", "base")).alias("alert"))
-    found = found.select("symbol", F.get("quotes", F.col("alert.at")).alias("quote"), F.col("alert.base").alias("base_price"))
-    move = (F.col("quote.price").cast("double") / F.col("base_price").cast("double") - 1) * 100
-    time = F.timestamp_micros("quote.at").alias("event_time")
-    return found.select("quote.quote_id", "symbol", time, "base_price", "quote.price", move.alias("move"))
+            for symbol, own in groupby(rows, itemgetter(0)):
+                base = None
+                for hour, effect in groupby(own, itemgetter(1)):
+                    if base is not None:
+                        yield symbol, hour, 0, 0, "", base
+                    base = next((end for *_, price, end in effect if base is None or moved(price, base, share)), base)
+
+    def raised(rows: Iterator[tuple]) -> Iterator[tuple]:
+        with localcontext(EXACT):
+            for (symbol, _), own in groupby(rows, itemgetter(0, 1)):
+                base = next(own)[-1]
+                for *_, at, quote_id, price in own:
+                    if moved(price, base, share):
+                        yield quote_id, symbol, at, base, price
+                        base = price
+
+    effect = in_order(rows, sliced, by_time, effects, f"symbol string, hour long, place int, price {PRICE}, base {PRICE}")
+    bases = in_order(effect, ["symbol"], ["hour", "place"], entering, rows.schema)
+    found = in_order(rows.union(bases), sliced, by_time, raised, f"quote_id string, symbol string, at long, base_price {PRICE}, price {PRICE}")
+    move = (F.col("price").cast("double") / F.col("base_price").cast("double") - 1) * 100
+    return found.select("quote_id", "symbol", F.timestamp_micros("at").alias("event_time"), "base_price", "price", move.alias("move"))
 
 
 def deeper(a: dict, b: dict | None) -> bool:
@@ -180,9 +194,9 @@ def deeper(a: dict, b: dict | None) -> bool:
     return x < y or x == y and (a["trough_at"], a["trough_id"], a["peak_at"]) < (b["trough_at"], b["trough_id"], b["peak_at"])
 
 
-def deepest(quotes: Sequence[dict], peak: dict | None) -> dict | None:
-    """The largest fall that ends in a slice, given the highest price before it."""
-    best = None
+def deepest(quotes: Iterable[dict]) -> dict | None:
+    """The largest fall among quotes in order of time."""
+    best = peak = None
     for q in quotes:
         if peak is None or q["price"] > peak["price"]:
             peak = q
@@ -198,31 +212,34 @@ def deepest(quotes: Sequence[dict], peak: dict | None) -> dict | None:
 
 def max_drawdown(quotes: DataFrame) -> DataFrame:
     """Each asset's largest fall in percent, from a peak to a later trough, and when the peak's price was next reached."""
-    slices = hourly_slices(quotes)
+    rows = priced(quotes)
     # The first of the highest prices: the least in falling order of price.
-    top = F.array_min(F.transform("quotes", lambda q: F.struct((-q["price"]).alias("below"), q["at"].alias("at"))))
+    top = rows.groupBy("symbol", "hour").agg(F.min(F.struct((-F.col("price")).alias("below"), "at")).alias("top"))
     before = Window.partitionBy("symbol").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    peaks = slices.select("symbol", "hour", top.alias("top")).withColumn("top", F.min("top").over(before))
+    peaks = top.withColumn("top", F.min("top").over(before)).where("top IS NOT NULL")
+    peaks = peaks.select("symbol", "hour", F.lit(0).alias("given"), "top.at", F.lit("").alias("quote_id"), (-F.col("top.below")).alias("price"))
 
-    @F.pandas_udf(f"array<struct<{FALL}>>")
-    def fall(column: pd.Series, prices: pd.Series, times: pd.Series) -> pd.Series:
-        peaks = [None if p is None else {"price": -p, "at": at} for p, at in zip(prices, times)]
+    def fall(rows: Iterator[tuple]) -> Iterator[tuple]:
         with localcontext(EXACT):
-            return pd.Series([[f] if (f := deepest(quotes, peak)) else [] for quotes, peak in zip(column, peaks)])
+            for (symbol, _), own in groupby(rows, itemgetter(0, 1)):
+                if found := deepest({"at": at, "quote_id": quote_id, "price": price} for *_, at, quote_id, price in own):
+                    yield symbol, *found.values()
 
-    def largest(pdf: pd.DataFrame) -> pd.DataFrame:
-        best = None
+    def largest(rows: Iterator[tuple]) -> Iterator[tuple]:
         with localcontext(EXACT):
-            for row in pdf.to_dict("records"):
-                best = row if deeper(row, best) else best
-        return pd.DataFrame([best])
-
-    falls = slices.join(peaks, ["symbol", "hour"]).select("symbol", F.inline(fall("quotes", "top.below", "top.at")))
-    falls = materialize(falls.groupBy("symbol").applyInPandas(largest, falls.schema))
-    trough = F.struct(F.col("trough_at").alias("at"), F.col("trough_id").alias("quote_id"))
-    after = lambda q: (q["price"] >= F.col("peak_price")) & (F.struct(q["at"], q["quote_id"]) > trough)
-    back = slices.join(falls, "symbol").where(F.col("hour") >= utc_hour_start(F.timestamp_micros("trough_at")))
-    back = back.select("symbol", F.get(F.filter("quotes", after), F.lit(0))["at"].alias("at")).groupBy("symbol").agg(F.min("at").alias("back_at"))
+            for symbol, own in groupby(rows, itemgetter(0)):
+                best = None
+                for _, *values in own:
+                    found = dict(zip(names, values))
+                    best = found if deeper(found, best) else best
+                yield symbol, *best.values()
+
+    schema = f"symbol string, {FALL}"
+    names = [field.split()[0] for field in FALL.split(", ")]
+    falls = in_order(rows.union(peaks), ["symbol", "hour"], ["given", "at", "quote_id", "price"], fall, schema)
+    falls = materialize(in_order(falls, ["symbol"], ["trough_at"], largest, schema))
+    after = F.struct("at", "quote_id") > F.struct(F.col("trough_at").alias("at"), F.col("trough_id").alias("quote_id"))
+    back = rows.join(falls, "symbol").where(after & (F.col("price") >= F.col("peak_price"))).groupBy("symbol").agg(F.min("at").alias("back_at"))
     return falls.join(back, "symbol", "left").select(
         "symbol",
         "drawdown",

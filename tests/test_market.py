@@ -1,6 +1,7 @@
 """Market-wide jobs and each asset's larger moves against plain sequential versions."""
 
 import random
+import tracemalloc
 from collections import defaultdict
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -80,6 +81,27 @@ def test_max_drawdown(quotes):
     assert all(close(r["drawdown"], want[k][1]) for k, r in got.items())
 
 
+def peak_kb(run):
+    tracemalloc.start()
+    run()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    return peak / 1000
+
+
+def test_exits_of_a_slice():
+    """A slice of any size passes by price by price, and tells what becomes of any base."""
+    r = random.Random(1)
+    for n in (1, 2, 40, 400):
+        prices = [Decimal(r.randint(80, 125)) / r.choice([1, 1, 3]) for _ in range(n)]
+        effect = mk.exits(iter(prices), Decimal(5))
+        for base in map(Decimal, range(20, 140)):
+            hits = mk.alerts_after(prices, base, Decimal(5))
+            end = next((end for price, end in effect if mk.moved(price, base, Decimal(5))), base)
+            assert end == (prices[hits[-1]] if hits else base)
+    assert peak_kb(lambda: mk.exits((Decimal(100 + i % 7) for i in range(20_000)), Decimal(5))) < 100
+
+
 def test_market_cap_hourly(quotes):
     df, rows = quotes
     hours, caps, want = defaultdict(list), {}, []
