@@ -102,6 +102,12 @@ def test_exits_of_a_slice():
     assert peak_kb(lambda: mk.exits((Decimal(100 + i % 7) for i in range(20_000)), Decimal(5))) < 100
 
 
+def test_deepest_fall_of_a_slice():
+    quotes = lambda: ({"at": i, "quote_id": str(i), "price": Decimal(100 - i % 7)} for i in range(20_000))
+    assert peak_kb(lambda: mk.deepest(quotes())) < 100
+    assert (fall := mk.deepest(quotes()))["peak_at"] == 0 and fall["trough_at"] == 6
+
+
 def test_market_cap_hourly(quotes):
     df, rows = quotes
     hours, caps, want = defaultdict(list), {}, []
