@@ -35,15 +35,10 @@ ROW_TYPE = T.ArrayType(
 )
 
 
-@F.pandas_udf(ROW_TYPE)
-def _page_rows(html: pd.Series) -> pd.Series:
-    def one(h):
-        return [
-            {"row_pos": pos, "cells": cells, **fields}
-            for pos, cells, fields in quote_rows(h, ROW_CLASS, CELL_SELECTORS, CELL_CLASS_PREFIX)
-        ]
-
-    return html.map(one)
+# Pages are long, so they are parsed by plain functions: Spark hands these a hundred rows at a time, not ten thousand.
+@F.udf(ROW_TYPE, useArrow=False)
+def _page_rows(html: str | None) -> list[tuple]:
+    return [(pos, cells, *fields.values()) for pos, cells, fields in quote_rows(html, ROW_CLASS, CELL_SELECTORS, CELL_CLASS_PREFIX)]
 
 
 LINK_TYPE = T.StructType([T.StructField("href", T.StringType()), T.StructField("next_url", T.StringType())])
