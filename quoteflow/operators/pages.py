@@ -54,11 +54,10 @@ def resolve_link(url: str | None, href: str | None) -> str | None:
         return None
 
 
-@F.pandas_udf(LINK_TYPE)
-def _page_link(url: pd.Series, html: pd.Series) -> pd.DataFrame:
-    hrefs = html.map(lambda h: next_href(h, NEXT_LINK_CLASS))
-    nxt = [resolve_link(u, h) for u, h in zip(url, hrefs)]
-    return pd.DataFrame({"href": hrefs, "next_url": nxt})
+@F.udf(LINK_TYPE, useArrow=False)
+def _page_link(url: str | None, html: str | None) -> tuple[str | None, str | None]:
+    href = next_href(html, NEXT_LINK_CLASS)
+    return href, resolve_link(url, href)
 
 
 # Filters on the link stay above the page's parsing, instead of being copied below it.

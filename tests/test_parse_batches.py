@@ -7,3 +7,7 @@ from quoteflow.operators import pages as pg
 
 def test_ranking_rows():
     assert pg._page_rows.evalType == PythonEvalType.SQL_BATCHED_UDF
+
+
+def test_next_links():
+    assert pg._page_link.evalType == PythonEvalType.SQL_BATCHED_UDF
