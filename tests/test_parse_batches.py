@@ -2,6 +2,7 @@
 
 from pyspark.util import PythonEvalType
 
+from quoteflow.functions.payload import json_array_elements
 from quoteflow.operators import pages as pg
 
 
@@ -11,3 +12,7 @@ def test_ranking_rows():
 
 def test_next_links():
     assert pg._page_link.evalType == PythonEvalType.SQL_BATCHED_UDF
+
+
+def test_snapshot_files():
+    assert json_array_elements.evalType == PythonEvalType.SQL_BATCHED_UDF
