@@ -1,4 +1,4 @@
-"""Jobs that parse texts in Python do so once per input row."""
+"""Jobs parse each input row once."""
 
 import pytest
 
@@ -20,3 +20,13 @@ from quoteflow.plans import jobs
 def test_one_python_step(spark, odd, job):
     plan = job(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("EvalPython") == 1, plan
+
+
+def optimized(rows):
+    return rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("job", [jobs.dedupe_resent, jobs.stream_dedupe_watermark])
+def test_messages_are_parsed_once(spark, odd, job):
+    plan = optimized(job(spark, odd))
+    assert plan.count("from_json(") == 1, plan
