@@ -26,7 +26,7 @@ def optimized(rows):
     return rows._jdf.queryExecution().optimizedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [jobs.dedupe_resent, jobs.latest_quote_per_symbol, jobs.stream_dedupe_watermark])
+@pytest.mark.parametrize("job", [jobs.dedupe_resent, jobs.latest_quote_per_symbol, jobs.approx_price_quantiles, jobs.stream_dedupe_watermark])
 def test_messages_are_parsed_once(spark, odd, job):
     plan = optimized(job(spark, odd))
     assert plan.count("from_json(") == 1, plan
