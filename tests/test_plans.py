@@ -30,3 +30,7 @@ def optimized(rows):
 def test_messages_are_parsed_once(spark, odd, job):
     plan = optimized(job(spark, odd))
     assert plan.count("from_json(") == 1, plan
+
+
+def test_both_rankings_read_the_same_short_table(spark, odd):
+    assert "from_json(" not in optimized(jobs.top_movers_daily(spark, odd))
