@@ -34,3 +34,7 @@ def test_messages_are_parsed_once(spark, odd, job):
 
 def test_both_rankings_read_the_same_short_table(spark, odd):
     assert "from_json(" not in optimized(jobs.top_movers_daily(spark, odd))
+
+
+def test_rejected_history_rows_are_read_from_the_merged_ones(spark, odd):
+    assert "from_json(" not in optimized(jobs.history_merge_rejects(spark, odd))
