@@ -14,16 +14,17 @@ a word guessed right isn't spelled.
 
 from __future__ import annotations
 
+import itertools
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quoteflow.llm.corpus import blocks_for, documents, identity, in_fold, shipped, stored
+from quoteflow.llm.corpus import blocks_for, documents, identity, in_fold, shipped, stored, tidy
 from quoteflow.llm.hashing import BYTES, U, found, mixed, powers, window_hashes, word_hashes
 
 #: Bytes of context (-1: the whole word so far), whether the topic counts, and table size as a power of two.
@@ -39,6 +40,8 @@ GATES = (len(SEEN) + 1) ** 2
 END = b"\n"
 #: Words counted or scored, and learned from, at once: few enough for their arrays to stay in the processor's cache.
 MANY, FEW = 10_000, 5_000
+#: Counted words that a task hands on at a time.
+ROWS = 50_000
 RATE = 0.05
 #: Words before a guessed word, and steps of how many guesses in a row were right before it.
 REACH, RUNS = (1, 3), np.array([1, 2, 4, 8, 16])
@@ -187,31 +190,45 @@ def guesses(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return right, np.where(reach > 0, p, 0)
 
 
+def tallied(texts: Iterable[tuple[bytes | None, bool]], at_once: int = 2_000_000) -> Iterator[pd.DataFrame]:
+    """``topic, word, n``: how often the words and end marks of some texts occur under each topic, held-out texts not
+    counted.  Each time ``at_once`` words are read, their counts are handed on.
+
+    Every word is kept once, and its counts under all topics lie in arrays.
+    """
+    place, keys, counts, read = defaultdict(itertools.count().__next__), [], [], 0
+
+    def rows() -> Iterator[pd.DataFrame]:
+        key, at = np.unique(np.concatenate(keys), return_inverse=True)
+        n = np.bincount(at, np.concatenate(counts)).astype(np.int64)
+        word = np.array(list(place), object)
+        for at in range(0, len(key), ROWS):
+            part = key[at : at + ROWS]
+            yield pd.DataFrame({"topic": part >> 32, "word": word[part & 0xFFFFFFFF], "n": n[at : at + ROWS]})
+
+    for text, held_out in texts:
+        words = Counter(split(text))
+        topic = topic_of(words)
+        read += words.total() + 1
+        words[END] = 1
+        keys.append(np.fromiter(map(place.__getitem__, words), np.int64, len(words)) | topic << 32)
+        counts.append(np.zeros(len(words), np.int64) if held_out else np.fromiter(words.values(), np.int64, len(words)))
+        if read > at_once:
+            yield from rows()
+            place, keys, counts, read = defaultdict(itertools.count().__next__), [], [], 0
+    if read:
+        yield from rows()
+
+
 def vocabulary(docs: DataFrame) -> DataFrame:
     """``word, topic, n, everywhere, first``: how often each word, or the end mark, occurs under a topic and
     in all, in rows that aren't ``held_out``; ``first`` marks one row of each word."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: defaultdict[tuple[int, bool], Counter[bytes]] = defaultdict(Counter)
-        read = 0
-
-        def rows() -> pd.DataFrame:
-            parts = [pd.DataFrame({"topic": t, "word": list(c), "n": 0 if held_out else list(c.values())}) for (t, held_out), c in seen.items()]
-            return pd.concat([pd.DataFrame({"topic": [], "word": [], "n": []}), *parts])
-
-        for pdf in batches:
-            for text, held_out in zip(pdf["text"], pdf["held_out"]):
-                words = split(text)
-                seen[topic_of(Counter(words)), held_out].update([*words, END])
-                read += len(words)
-                if read > 2_000_000:
-                    yield rows()
-                    seen.clear()
-                    read = 0
-        yield rows()
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return tallied(row for pdf in batches for row in zip(pdf["text"], pdf["held_out"]))
 
     word = Window.partitionBy("word")
-    counts = docs.select("text", "held_out").mapInPandas(count, "topic int, word binary, n long").repartition("word")
+    counts = docs.select("text", "held_out").mapInPandas(tidy(counted), "topic int, word binary, n long").repartition("word")
     counts = counts.groupBy("word", "topic").agg(F.sum("n").alias("n"))
     return counts.select("*", F.sum("n").over(word).alias("everywhere"), (F.min("topic").over(word) == F.col("topic")).alias("first"))
 
@@ -229,13 +246,13 @@ def regrouped(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFra
         yield pd.concat(held, ignore_index=True)
 
 
-def summed(rows: DataFrame, *by: str) -> DataFrame:
-    """Add up the count tables of each group, as whole counts."""
+def summed(rows: DataFrame, *by: str, last: bool = False) -> DataFrame:
+    """Add up the count tables of each group, as whole counts; the ``last`` sums are scaled to half precision."""
     kept = [c for c in rows.columns if c != "data"]
 
     def add(pdf: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(d, np.int64) for d in pdf["data"])
-        return pdf[kept].head(1).assign(data=[total.tobytes()])
+        return pdf[kept].head(1).assign(data=[(halved(total.reshape(-1, 2)) if last else total).tobytes()])
 
     return rows.groupBy(*by).applyInPandas(add, rows.schema)
 
@@ -270,16 +287,12 @@ def fit_mixer(words: DataFrame, per_task: int = 1_000_000) -> tuple[ContextMixer
             part = used[at : at + 256]
             yield pd.DataFrame({"segment": part, "salt": salt, "data": [segments[i].astype(np.int64).tobytes() for i in part]})
 
-    def shrink(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            yield pdf.assign(data=[halved(np.frombuffer(d, np.int64).reshape(-1, 2)).tobytes() for d in pdf["data"]])
-
-    counted = known.sortWithinPartitions("word").mapInPandas(count, "segment long, salt long, data binary")
+    counted = known.sortWithinPartitions("word").mapInPandas(tidy(count), "segment long, salt long, data binary")
     table = np.zeros((OFFSETS[-1] // SEGMENT, 2 * SEGMENT), np.float16)
     # The table has a fixed size: 2 * OFFSETS[-1] numbers of 2 bytes.
     counted = summed(counted, "segment", "salt") if tasks > 64 else counted
     # Only whole sums are scaled, so it doesn't matter how the words are dealt over tasks.
-    for row in summed(counted, "segment").mapInPandas(shrink, counted.schema).collect():
+    for row in summed(counted, "segment", last=True).collect():
         table[row["segment"]] = np.frombuffer(row["data"], np.float16)
     model = ContextMixer(table.reshape(-1, 2))
     counted = shipped(words.sparkSession, model)
@@ -295,7 +308,7 @@ def fit_mixer(words: DataFrame, per_task: int = 1_000_000) -> tuple[ContextMixer
 
     # In no order of meaning, but with words of one beginning together, which share most of their bits.
     shuffled = known.sortWithinPartitions(F.xxhash64(F.substring("word", 1, 3)), "word")
-    sums = shuffled.mapInPandas(adapt, "at long, x double").groupBy("at").agg(F.sum("x").alias("x")).toPandas()
+    sums = shuffled.mapInPandas(tidy(adapt), "at long, x double").groupBy("at").agg(F.sum("x").alias("x")).toPandas()
     if len(sums):
         x, cut = sums.sort_values("at")["x"].to_numpy(), 1 + model.weights.size
         model.weights = (x[1:cut] / x[0]).reshape(model.weights.shape).astype(np.float32)
@@ -362,7 +375,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     by_block = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).groupBy("block")
     weighed = words.select("topic", "word", "everywhere").sortWithinPartitions("word")
-    weighed = weighed.mapInPandas(weigh, "topic int, key long, everywhere long, score float")
+    weighed = weighed.mapInPandas(tidy(weigh), "topic int, key long, everywhere long, score float")
     # Words meet by topic and 64-bit hash, which take less room than the words.
     needed = by_block.applyInPandas(distinct, "block int, topic int, key long").join(weighed, ["topic", "key"])
     result = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"

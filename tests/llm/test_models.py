@@ -9,11 +9,12 @@ from collections import Counter
 
 import corpus_pipeline
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
-from quoteflow.llm.corpus import in_fold
+from quoteflow.llm.corpus import in_fold, tidy
 from quoteflow.llm.language_id import fit_languages, identify_languages, language_report
-from quoteflow.llm.lm_score import REACH, RUNS, fit_mixer, guesses, score_texts
+from quoteflow.llm.lm_score import REACH, RUNS, fit_mixer, guesses, score_texts, split, tallied, topic_of
 from quoteflow.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -73,6 +74,35 @@ def test_text_scores(docs, texts, nothing):
     assert not score_texts(nothing.withColumn("held_out", F.lit(False))).count()
 
 
+def test_words_are_counted_by_topic():
+    # Made up: few words in many mixtures.
+    texts = [(b" ".join(b"w%d" % (i * k % 7) for k in range(i % 9)) or None, i % 4 == 0) for i in range(60)]
+    want = Counter()
+    for text, held_out in texts:
+        for word in [*split(text), b"\n"]:
+            want[topic_of(Counter(split(text))), word] += not held_out
+    for at_once in (1, 50, 10**6):
+        parts = list(tallied(texts, at_once))
+        got = pd.concat(parts).groupby(["topic", "word"])["n"].sum()
+        assert got.to_dict() == dict(want) and (len(parts) > 1) == (at_once < 100)
+
+
+def test_a_task_leaves_its_worker_without_unused_memory():
+    def held():
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
+
+    def run(batches):
+        texts = [bytes(2000) for _ in range(100_000)]
+        kept.append(bytes(2000))
+        during.append(held())
+        yield from batches
+
+    kept, during = [], []
+    assert list(tidy(run)(iter([1, 2]))) == [1, 2]
+    assert held() < during[0] - 150
+
+
 def test_guesses_follow_the_running_text():
     words = np.random.default_rng(3).integers(0, 4, 300).astype(np.uint64)
     right, p = guesses(words)
