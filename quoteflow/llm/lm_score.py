@@ -40,9 +40,9 @@ GATES = (len(SEEN) + 1) ** 2
 END = b"\n"
 #: Words counted or scored, and learned from, at once: few enough for their arrays to stay in the processor's cache.
 MANY, FEW = 10_000, 5_000
-#: Counted words that a task hands on at a time.
-ROWS = 50_000
 RATE = 0.05
+#: Text scored by one grouped call.  The more texts share their words' scores, the fewer scores are shuffled.
+SCORED_BYTES = 16 << 20
 #: Words before a guessed word, and steps of how many guesses in a row were right before it.
 REACH, RUNS = (1, 3), np.array([1, 2, 4, 8, 16])
 
@@ -196,28 +196,31 @@ def tallied(texts: Iterable[tuple[bytes | None, bool]], at_once: int = 2_000_000
 
     Every word is kept once, and its counts under all topics lie in arrays.
     """
-    place, keys, counts, read = defaultdict(itertools.count().__next__), [], [], 0
-
-    def rows() -> Iterator[pd.DataFrame]:
-        key, at = np.unique(np.concatenate(keys), return_inverse=True)
-        n = np.bincount(at, np.concatenate(counts)).astype(np.int64)
-        word = np.array(list(place), object)
-        for at in range(0, len(key), ROWS):
-            part = key[at : at + ROWS]
-            yield pd.DataFrame({"topic": part >> 32, "word": word[part & 0xFFFFFFFF], "n": n[at : at + ROWS]})
+    place, seen, read = defaultdict(itertools.count().__next__), defaultdict(list), 0
+
+    def rows() -> pd.DataFrame:
+        word, parts = np.array(list(place), object), []
+        for (topic, held_out), counts in seen.items():
+            at, n = np.concatenate(counts, axis=1)
+            at, first, same = np.unique(at, return_index=True, return_inverse=True)
+            # As the words came: models learn from them in an order that depends on this one.
+            order = np.argsort(first)
+            n = 0 if held_out else np.bincount(same, n).astype(np.int64)[order]
+            parts.append(pd.DataFrame({"topic": topic, "word": word[at[order]], "n": n}))
+        return pd.concat(parts)
 
     for text, held_out in texts:
         words = Counter(split(text))
         topic = topic_of(words)
-        read += words.total() + 1
+        read += words.total()
         words[END] = 1
-        keys.append(np.fromiter(map(place.__getitem__, words), np.int64, len(words)) | topic << 32)
-        counts.append(np.zeros(len(words), np.int64) if held_out else np.fromiter(words.values(), np.int64, len(words)))
+        places = np.fromiter(map(place.__getitem__, words), np.int64, len(words))
+        seen[topic, held_out].append(np.stack([places, np.fromiter(words.values(), np.int64, len(words))]))
         if read > at_once:
-            yield from rows()
-            place, keys, counts, read = defaultdict(itertools.count().__next__), [], [], 0
-    if read:
-        yield from rows()
+            yield rows()
+            place, seen, read = defaultdict(itertools.count().__next__), defaultdict(list), 0
+    if seen:
+        yield rows()
 
 
 def vocabulary(docs: DataFrame) -> DataFrame:
@@ -332,32 +335,32 @@ def score_texts(docs: DataFrame) -> DataFrame:
     that of a unigram model with 0.1 added to each count.  Tokens are the words and one end mark, so a NULL or
     empty text has one token.
     """
-    blocks = blocks_for(docs)
+    blocks = blocks_for(docs, SCORED_BYTES)
     rows = docs.select(identity().alias("id"), "doc_id", "held_out", F.col("text").cast("binary").alias("text"))
     words = stored(vocabulary(rows))
     known = F.count(F.when(F.col("first") & (F.col("everywhere") > 0), 1))
     tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), known).first()
     _, trained = fit_mixer(words)
 
+    def under(topics: np.ndarray, words: np.ndarray) -> np.ndarray:
+        return mixed(words.view(U) + topics.astype(U))
+
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         mixer = trained()
         for pdf in regrouped(batches, MANY):
-            key = word_hashes([bytes(w).strip() for w in pdf["word"]]).view(np.int64)
-            yield pdf[["topic", "everywhere"]].assign(key=key, score=mixer.log10(pdf))
+            key = under(pdf["topic"].to_numpy(), word_hashes([bytes(w).strip() for w in pdf["word"]]))
+            yield pdf[["everywhere"]].assign(key=key.view(np.int64), score=mixer.log10(pdf))
 
     def distinct(pdf: pd.DataFrame) -> pd.DataFrame:
         words = defaultdict(set)
         for text in pdf["text"]:
             seen = Counter(split(text))
             words[topic_of(seen)].update(seen, [b""])
-        parts = [pd.DataFrame({"topic": t, "key": word_hashes(list(w)).view(np.int64)}) for t, w in words.items()]
+        parts = [pd.DataFrame({"key": under(np.array(t), word_hashes(list(w))).view(np.int64)}) for t, w in words.items()]
         return pd.concat(parts).assign(block=pdf["block"].iloc[0])
 
-    def under(topics: np.ndarray, words: np.ndarray) -> np.ndarray:
-        return mixed(words.view(U) + topics.astype(U))
-
     def score(pdf: pd.DataFrame, weighed: pd.DataFrame) -> pd.DataFrame:
-        key = under(weighed["topic"].to_numpy(), weighed["key"].to_numpy())
+        key = weighed["key"].to_numpy().view(U)
         order = np.argsort(key)
         key, n, cost = key[order], weighed["everywhere"].to_numpy()[order], weighed["score"].to_numpy(np.float64)[order]
         base = np.log10((n + 0.1) / (tokens + 0.1 * (types + 1)))
@@ -375,9 +378,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     by_block = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).groupBy("block")
     weighed = words.select("topic", "word", "everywhere").sortWithinPartitions("word")
-    weighed = weighed.mapInPandas(tidy(weigh), "topic int, key long, everywhere long, score float")
-    # Words meet by topic and 64-bit hash, which take less room than the words.
-    needed = by_block.applyInPandas(distinct, "block int, topic int, key long").join(weighed, ["topic", "key"])
+    weighed = weighed.mapInPandas(tidy(weigh), "key long, everywhere long, score float")
+    # Words meet by a 64-bit hash of topic and word, which takes less room than both.
+    needed = by_block.applyInPandas(distinct, "block int, key long").join(weighed, "key")
     result = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
     return by_block.cogroup(needed.groupBy("block")).applyInPandas(score, result)
 
