@@ -14,7 +14,6 @@ a word guessed right isn't spelled.
 
 from __future__ import annotations
 
-import itertools
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
@@ -192,33 +191,21 @@ def guesses(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def tallied(texts: Iterable[tuple[bytes | None, bool]], at_once: int = 2_000_000) -> Iterator[pd.DataFrame]:
     """``topic, word, n``: how often the words and end marks of some texts occur under each topic, held-out texts not
-    counted.  Each time ``at_once`` words are read, their counts are handed on.
-
-    Every word is kept once, and its counts under all topics lie in arrays.
-    """
-    place, seen, read = defaultdict(itertools.count().__next__), defaultdict(list), 0
+    counted.  Each time ``at_once`` words are read, their counts are handed on."""
+    seen: defaultdict[tuple[int, bool], Counter[bytes]] = defaultdict(Counter)
+    read = 0
 
     def rows() -> pd.DataFrame:
-        word, parts = np.array(list(place), object), []
-        for (topic, held_out), counts in seen.items():
-            at, n = np.concatenate(counts, axis=1)
-            at, first, same = np.unique(at, return_index=True, return_inverse=True)
-            # As the words came: models learn from them in an order that depends on this one.
-            order = np.argsort(first)
-            n = 0 if held_out else np.bincount(same, n).astype(np.int64)[order]
-            parts.append(pd.DataFrame({"topic": topic, "word": word[at[order]], "n": n}))
-        return pd.concat(parts)
+        return pd.concat([pd.DataFrame({"topic": t, "word": list(c), "n": 0 if held_out else list(c.values())}) for (t, held_out), c in seen.items()])
 
     for text, held_out in texts:
-        words = Counter(split(text))
-        topic = topic_of(words)
-        read += words.total()
-        words[END] = 1
-        places = np.fromiter(map(place.__getitem__, words), np.int64, len(words))
-        seen[topic, held_out].append(np.stack([places, np.fromiter(words.values(), np.int64, len(words))]))
+        words = split(text)
+        seen[topic_of(Counter(words)), held_out].update([*words, END])
+        read += len(words)
         if read > at_once:
             yield rows()
-            place, seen, read = defaultdict(itertools.count().__next__), defaultdict(list), 0
+            seen.clear()
+            read = 0
     if seen:
         yield rows()
 
