@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.llm.corpus import documents
+from quoteflow.llm.corpus import documents, lean
 
 #: Words, and arcs, that one Python worker remembers.
 REMEMBERED = 500_000
@@ -188,11 +188,15 @@ def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
     """
     held = docs.sparkSession.sparkContext.broadcast(definition)
 
-    @F.pandas_udf("struct<tokens: binary, decoded: string>")
-    def coded(texts: pd.Series) -> pd.DataFrame:
+    def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         bpe = automaton(held.value)
-        tokens = [bpe.encode(t or "") for t in texts]
-        return pd.DataFrame({"tokens": tokens, "decoded": [bpe.decode(t) for t in tokens]})
+        for texts in batches:
+            tokens = [bpe.encode(t or "") for t in texts]
+            yield pd.DataFrame({"tokens": tokens, "decoded": [bpe.decode(t) for t in tokens]})
+
+    @F.pandas_udf("struct<tokens: binary, decoded: string>")
+    def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        return lean(code)(batches)
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("tokens", "decoded")]
     return docs.select(F.struct(*kept).alias("row"), coded("text").alias("coded")).select("row.*", "coded.*")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.llm.corpus import FILTER_BITS, bit_filter, components, documents, row_key
+from quoteflow.llm.corpus import FILTER_BITS, bit_filter, components, documents, lean, row_key
 from quoteflow.llm.hashing import U, mixed, window_hashes, word_hashes
 from quoteflow.session import materialize
 
@@ -118,7 +118,7 @@ def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
             wide = [wide_signature(x).tobytes() for x in found]
             yield pd.DataFrame({"id": pdf["id"], "n": [len(x) for x in found], "wide": wide, "grams": [x.tobytes() for x in found]})
 
-    grams = texts.mapInPandas(sets, "id long, n long, wide binary, grams binary").join(ids, "id", "left_semi")
+    grams = texts.mapInPandas(lean(sets), "id long, n long, wide binary, grams binary").join(ids, "id", "left_semi")
     grams = materialize(grams.groupBy("id").agg(*[F.min(c).alias(c) for c in ("n", "wide", "grams")]))
 
     @F.pandas_udf("boolean")
@@ -181,7 +181,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: Colum
             sums = np.array([[mixed(x, k).sum(dtype=U) for k in (1, 2)] for x in sets], U).reshape(-1, 2).view(np.int64)
             yield pdf.assign(n=[len(x) for x in sets], s1=sums[:, 0], s2=sums[:, 1], bits=[signature(x).tobytes() for x in sets])
 
-    sets = materialize(texts.mapInPandas(fingerprint, "doc_id long, id long, n long, s1 long, s2 long, bits binary"))
+    sets = materialize(texts.mapInPandas(lean(fingerprint), "doc_id long, id long, n long, s1 long, s2 long, bits binary"))
     texts = texts.drop("doc_id")
     heads = materialize(sets.where("n > 0").groupBy("s1", "s2", "n").agg(F.min("id").alias("id"), *smallest("doc_id", "id")))
     # A copy that passes this test as well is linked to its head like any other document.
@@ -194,7 +194,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: Colum
             yield pd.DataFrame([(i, tiles(x, percent).view(np.int64)) for i, x in sets], columns=["id", "tiles"])
 
     # Most tiles have one member and end here.  Both uses of the members share this one shuffle.
-    members = texts.mapInPandas(place, "id long, tiles array<long>").select(F.explode("tiles").alias("tile"), "id")
+    members = texts.mapInPandas(lean(place), "id long, tiles array<long>").select(F.explode("tiles").alias("tile"), "id")
     members = members.where("tile IS NOT NULL").repartition("tile")
     # All tiles of one group of near copies mostly choose the same member.
     who = F.bit_xor(F.xxhash64("id")).alias("x"), F.sum(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1 << 31))).alias("y")

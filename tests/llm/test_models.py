@@ -10,9 +10,10 @@ from collections import Counter
 import corpus_pipeline
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from quoteflow.llm.corpus import in_fold, tidy
+from quoteflow.llm.corpus import FEW_TEXTS, in_fold, lean, tidy
 from quoteflow.llm.language_id import fit_languages, identify_languages, language_report
 from quoteflow.llm.lm_score import REACH, RUNS, fit_mixer, guesses, score_texts, split, tallied, topic_of
 from quoteflow.llm.toxicity import fit_toxicity, score_toxicity
@@ -103,6 +104,14 @@ def test_a_task_leaves_its_worker_without_unused_memory():
     assert held() < during[0] - 150
 
 
+@pytest.mark.parametrize("kind", [pd.DataFrame, pd.Series])
+def test_long_texts_reach_python_a_few_at_a_time(kind):
+    batches = [kind(np.arange(n)) for n in (0, 10_000, 3)]
+    parts = list(lean(lambda parts: parts)(iter(batches)))
+    assert max(map(len, parts)) <= FEW_TEXTS and all(part.index[0] == 0 for part in parts)
+    assert pd.concat(parts).to_numpy().ravel().tolist() == [*range(10_000), *range(3)]
+
+
 def test_guesses_follow_the_running_text():
     words = np.random.default_rng(3).integers(0, 4, 300).astype(np.uint64)
     right, p = guesses(words)
