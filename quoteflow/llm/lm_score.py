@@ -17,6 +17,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -42,6 +43,8 @@ MANY, FEW = 10_000, 5_000
 RATE = 0.05
 #: Text scored by one grouped call.  The more texts share their words' scores, the fewer scores are shuffled.
 SCORED_BYTES = 16 << 20
+#: Bytes of texts whose words are looked up at once.
+TOGETHER = 1 << 18
 #: Words before a guessed word, and steps of how many guesses in a row were right before it.
 REACH, RUNS = (1, 3), np.array([1, 2, 4, 8, 16])
 
@@ -161,26 +164,42 @@ def topic_of(words: Counter[bytes]) -> int:
     return zlib.crc32(b"") % TOPICS
 
 
-def guesses(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each word of a text, as hashes: whether it is the one that followed the same words when they last occurred,
-    the most words of ``REACH`` that did, and how probable that was; 0 if they are new.
+def by_value(hashes: np.ndarray) -> np.ndarray:
+    """Indexes that bring equal hashes together, in their order.
 
-    The probability comes from the guesses before it that had as many words and as long a run of right ones.
+    The index takes the place of each hash's lowest bits, so plain numbers are sorted, which is several times faster
+    than sorting indexes.
+    """
+    low = U((1 << len(hashes).bit_length()) - 1)
+    return (np.sort(hashes & ~low | np.arange(len(hashes), dtype=U)) & low).astype(np.int64)
+
+
+def guesses(words: np.ndarray, text: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """For each word of some texts, as hashes: whether it is the one that followed the same words when they last
+    occurred in its text, the most words of ``REACH`` that did, and how probable that was; 0 if they are new.
+
+    The probability comes from the guesses before it in the text that had as many words and as long a run of right ones.
+    ``text`` numbers each word's text, in rising order; by default there is one.
     """
     n = len(words)
+    text = np.zeros(n, np.int64) if text is None else text
     reach, said, at = np.zeros(n, np.int64), np.zeros(n, U), np.arange(n)
     for k, size in enumerate(REACH, 1):
         before = window_hashes(words[:-1], size)
-        order = np.argsort(before, kind="stable")
-        again = np.flatnonzero(before[order[1:]] == before[order[:-1]])
-        now, last = order[again + 1] + size, order[again] + size
+        order = by_value(before)
+        now, last = order[1:] + size, order[:-1]
+        again = (before[order[1:]] == before[last]) & (text[now] == text[last])
+        now, last = now[again], last[again] + size
         reach[now], said[now] = k, words[last]
+    # A text's first word is never guessed, so no run reaches into the next text.
     right = (reach > 0) & (said == words)
     run = np.append(0, (at - np.maximum.accumulate(np.where(right, 0, at)))[:-1])
-    steps = np.searchsorted(RUNS, run, side="right")
-    gate = reach * (len(RUNS) + 1) + steps
-    order = np.argsort(gate, kind="stable")
-    begins = np.searchsorted(gate[order], gate[order])
+    steps = np.searchsorted(RUNS, np.arange(RUNS[-1] + 1), side="right")[np.minimum(run, RUNS[-1])]
+    gate = (text * (len(REACH) + 1) + reach) * (len(RUNS) + 1) + steps
+    order = by_value(gate.astype(U) << U(n.bit_length()))
+    gate = gate[order]
+    first = np.flatnonzero(np.append(True, gate[1:] != gate[:-1]))
+    begins = np.repeat(first, np.diff(np.append(first, n)))
     hits = np.append(0, np.cumsum(right[order]))
     # A run of right guesses counts as so many observations, and one wrong guess is always assumed.
     assumed = np.append(0.1, RUNS)[steps[order]]
@@ -352,14 +371,26 @@ def score_texts(docs: DataFrame) -> DataFrame:
         key, n, cost = key[order], weighed["everywhere"].to_numpy()[order], weighed["score"].to_numpy(np.float64)[order]
         base = np.log10((n + 0.1) / (tokens + 0.1 * (types + 1)))
         out = []
-        for text in pdf["text"]:
-            words = split(text)
-            hashes = word_hashes([*words, b""])
-            at = found(key, under(np.array(topic_of(Counter(words))), hashes))
-            right, p = guesses(hashes)
-            total = np.where(right, np.log10(np.where(right, p, 1)), np.log10(1 - p) + cost[at]).sum() - np.log10(TOPICS)
-            bits = -total * np.log2(10) / (len(text or b"") + 1)
-            out.append((len(at), int((n[at] > 0).sum()), tokens, base[at].sum(), total, bits))
+        # Short texts share the fixed cost of array operations.
+        size = np.array([len(t or b"") for t in pdf["text"]])
+        for _, texts in pdf["text"].groupby(np.cumsum(size) // TOGETHER):
+            words = [[*split(t), b""] for t in texts]
+            sizes = np.array([len(w) for w in words])
+            topics = np.array([topic_of(Counter(w[:-1])) for w in words])
+            hashes = word_hashes(list(chain.from_iterable(words)))
+            wanted = under(np.repeat(topics, sizes), hashes)
+            # Sorted keys are found faster, because neighbours lie close together.
+            order = by_value(wanted)
+            at = np.empty_like(order)
+            at[order] = found(key, wanted[order])
+            right, p = guesses(hashes, np.repeat(np.arange(len(words)), sizes))
+            seen, plain = n[at] > 0, base[at]
+            total = np.where(right, np.log10(np.where(right, p, 1)), np.log10(1 - p) + cost[at])
+            for text, end, length in zip(texts, np.cumsum(sizes), sizes):
+                own = slice(end - length, end)
+                score = total[own].sum() - np.log10(TOPICS)
+                bits = -score * np.log2(10) / (len(text or b"") + 1)
+                out.append((length, int(seen[own].sum()), tokens, plain[own].sum(), score, bits))
         out = pd.DataFrame(out, columns=["n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"])
         return pd.concat([pdf[["doc_id", "held_out"]].reset_index(drop=True), out], axis=1)
 

@@ -133,6 +133,14 @@ def test_guesses_follow_the_running_text():
     assert [len(x) for x in guesses(words[:1])] == [1, 1]
 
 
+def test_texts_are_guessed_together_as_they_are_alone():
+    r = np.random.default_rng(4)
+    texts = [r.integers(0, 4, n).astype(np.uint64) for n in (1, 300, 1, 2, 40, 3, 500)]
+    together = guesses(np.concatenate(texts), np.repeat(np.arange(len(texts)), [len(t) for t in texts]))
+    for got, alone in zip(together, zip(*map(guesses, texts))):
+        assert np.array_equal(got, np.concatenate(alone))
+
+
 def test_a_text_scores_better_than_its_words_shuffled(spark):
     # Made up: twelve lines, written twice, and the same words in another order.
     words = [f"w{k * k % 97}" for k in range(120)] * 2
